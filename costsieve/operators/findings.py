@@ -13,12 +13,12 @@ FINDING_COLUMNS = FINDING.fieldNames()
 
 
 def to_findings(rows: DataFrame, policy_name: str, severity: str, detected_at: Column,
-                action: str | None = None) -> DataFrame:
+                action: str | None = None, impact: str = "billed_cost") -> DataFrame:
     """One stored finding per check row.
 
     ``provider`` defaults to 'unknown' when the rows have no such column; a null
     provider fails the run. ``evidence`` is the JSON object of all row columns,
-    nulls included; ``estimated_impact`` is ``billed_cost`` (0.0 when absent).
+    nulls included; ``estimated_impact`` is the ``impact`` column (0.0 when absent).
     """
     cols = rows.columns
     provider = F.col("provider") if "provider" in cols else F.lit("unknown")
@@ -36,7 +36,7 @@ def to_findings(rows: DataFrame, policy_name: str, severity: str, detected_at: C
         F.lit("open").alias("status"),
         detected_at.cast("timestamp").alias("detected_at"),
         evidence.alias("evidence"),
-        (F.col("billed_cost") if "billed_cost" in cols else F.lit(0.0)).cast("double").alias("estimated_impact"),
+        (F.col(impact) if impact in cols else F.lit(0.0)).cast("double").alias("estimated_impact"),
         F.lit(action or f"Review findings for {policy_name}").alias("recommended_action"),
     )
 

@@ -53,6 +53,8 @@ class Check:
     severity: str
     family: str
     build: Callable[[Tables, RunContext], DataFrame]
+    # Column holding the cost at risk of a flagged row.
+    impact: str = "billed_cost"
 
     def __call__(self, tables: Tables, ctx: RunContext) -> DataFrame:
         return self.build(tables, ctx)
@@ -61,9 +63,9 @@ class Check:
 CHECKS: dict[str, Check] = {}
 
 
-def check(name: str, severity: str, family: str):
+def check(name: str, severity: str, family: str, impact: str = "billed_cost"):
     def register(fn):
-        CHECKS[name] = Check(name, severity, family, fn)
+        CHECKS[name] = Check(name, severity, family, fn, impact)
         return fn
     return register
 
@@ -741,13 +743,12 @@ def sql_dtu_underutilized(t, ctx):
 
 # ----------------------------------------------------------------------- recommendations
 
-@check("vm_sizing_recommendation", "low", "recommendation")
+@check("vm_sizing_recommendation", "low", "recommendation", impact="estimated_monthly_savings_usd")
 def vm_sizing_recommendation(t, ctx):
     machines = (of_type(t.resources, "Microsoft.Compute/virtualMachines")
                 .withColumn("current_size", P["vm_size"])
                 .select("rid", "resource_id", "resource_name", "location", "current_size"))
-    out = vm_rightsize(machines, t.vm_sizes, vm_hour_price_book(t.price_items))
-    return out.withColumn("billed_cost", F.col("estimated_monthly_savings_usd"))
+    return vm_rightsize(machines, t.vm_sizes, vm_hour_price_book(t.price_items))
 
 
 @check("premium_disk_downsize", "low", "recommendation")

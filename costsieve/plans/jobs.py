@@ -202,7 +202,8 @@ def inventory_cost_join(spark: SparkSession, data_dir: str, keys: str | list[str
                                     F.col("pre_tax_cost").alias("billed_cost"))
     right = tables.resources.select("resource_id", "resource_type", "location",
                                     F.col("resource_group").alias("resource_group_inv"))
-    return join_inputs([left, right], keys, strategy)
+    joined = join_inputs([left, right], keys, strategy)
+    return joined.select("line_id", "resource_id", "billed_cost", "resource_type", "location", "resource_group_inv")
 
 
 def tagged_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,14 @@ from costsieve.schemas import COST_LINES, COST_LINES_CSV
 # Microsecond timestamps survive a CSV round trip only with an explicit pattern.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-# How CSV text maps to null versus empty text: a missing field is null,
-# a quoted empty field ("") is the empty string.
+# Landed CSV files write a missing value as \N and empty text as "", so the two
+# stay distinct when read back (a bare empty field would read as null).
+CSV_NULL = "\\N"
+
 CSV_OPTIONS = {
     "header": "true",
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
-    "nullValue": None,
-    "emptyValue": "",
+    "nullValue": CSV_NULL,
     "mode": "FAILFAST",
 }
 
@@ -47,7 +48,7 @@ def scan_exports(spark: SparkSession, prefix: str, fmt: str = "csv", suffix: str
 
 
 def write_csv_exports(df: DataFrame, path: str) -> None:
-    """Land a DataFrame as CSV export files with a header (empty text quoted)."""
+    """Land a DataFrame as CSV export files with a header, nulls as \\N and empty text as ""."""
     writer = df.write.mode("errorifexists").option("header", "true") \
-        .option("timestampFormat", CSV_TIMESTAMP_FORMAT).option("emptyValue", '""')
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT).option("nullValue", CSV_NULL)
     writer.csv(path)
