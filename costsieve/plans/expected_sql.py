@@ -787,3 +787,21 @@ WITH inst AS (
 SELECT f.finding_id, f.resource_id, f.policy_name, a.terraform_address, 'exact_state_id' AS mapping_confidence
 FROM findings_store f JOIN addr a ON a.cloud_id = f.resource_id
 """
+
+# ----------------------------------------------------------------------------- streams
+
+COST_EXPORT_STREAM = """
+SELECT DISTINCT line_id, export_file, instance_id AS resource_id, pre_tax_cost AS billed_cost,
+       usage_date_time AS usage_date
+FROM cost_lines
+"""
+
+METRIC_STREAM_DAILY = """
+WITH p AS (
+  SELECT DISTINCT point_id, lower(resource_id) AS resource_id, metric, ts, total FROM metric_points
+  WHERE received_at <= ts + INTERVAL 24 HOUR
+)
+SELECT resource_id, metric, CAST(ts AS DATE) AS day, count(DISTINCT point_id)::BIGINT AS points,
+       sum(coalesce(total, 0)) AS sum_total
+FROM p GROUP BY ALL
+"""

@@ -362,3 +362,27 @@ def table_preview(spark: SparkSession, data_dir: str, table: str = "findings_sto
     """Up to ``n`` rows of one loaded table, for browsing."""
     prepare(spark)
     return Tables(spark, data_dir)[table].limit(n)
+
+
+# ---------------------------------------------------------------------- streaming jobs
+
+def cost_export_stream(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
+    """Ingest landed billing export files incrementally into the cost fact table and return
+    the table once the stream has drained; rerunning with the same checkpoint adds nothing twice."""
+    from costsieve.streaming.exports_stream import drain, start_export_ingest
+    prepare(spark)
+    root = run_dir(spark, "cost_stream")
+    source = landing or f"{data_dir.rstrip('/')}/cost_lines*.parquet"
+    drain(start_export_ingest(spark, source, f"{root}/table", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/table")
+
+
+def metric_stream_daily(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
+    """Stream metric points into daily per-resource totals, dropping points more than a day late."""
+    from costsieve.streaming.metrics_stream import read_daily_totals, start_daily_totals
+    from costsieve.streaming.exports_stream import drain
+    prepare(spark)
+    root = run_dir(spark, "metric_stream")
+    source = landing or f"{data_dir.rstrip('/')}/metric_points*.parquet"
+    drain(start_daily_totals(spark, source, f"{root}/table", f"{root}/checkpoint"))
+    return read_daily_totals(spark, f"{root}/table")

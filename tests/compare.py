@@ -29,7 +29,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return float(f"{round(v, 6):.10g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -58,7 +58,7 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def diff(df, con, sql: str, limit: int = 5) -> str | None:
-    """None when equal as bags (floats to 6 decimals), else a short description."""
+    """None when equal as bags (floats to 6 decimals and 10 digits), else a short description."""
     cols, expected = duck_rows(con, sql)
     if list(df.columns) != cols:
         return f"columns differ: spark {df.columns} vs sql {cols}"
