@@ -44,7 +44,11 @@ from costsieve.operators.recommend import disk_downsize, vm_rightsize
 from costsieve.plans.context import RunContext
 from costsieve.sources.tables import Tables
 
-P = F.col("props")
+
+
+def prop(name: str) -> Column:
+    """A type-specific field of the inventory record."""
+    return F.col("props")[name]
 
 
 @dataclass(frozen=True)
@@ -96,40 +100,40 @@ def _vm_price(df: DataFrame, t: Tables, size_col: str, out: str, *, fixed_region
 
 @check("unattached_disks", "medium", "inventory")
 def unattached_disks(t: Tables, ctx: RunContext) -> DataFrame:
-    d = of_type(t.resources, "Microsoft.Compute/disks").filter(P["disk_state"] == "Unattached")
-    return d.select(_rid_out(), "resource_name", "resource_group", P["size_gb"].alias("size_gb"),
+    d = of_type(t.resources, "Microsoft.Compute/disks").filter(prop("disk_state") == "Unattached")
+    return d.select(_rid_out(), "resource_name", "resource_group", prop("size_gb").alias("size_gb"),
                     F.col("sku_name").alias("sku"), "location",
-                    money_round(P["size_gb"] * F.lit(0.045), 2).alias("billed_cost"))
+                    money_round(prop("size_gb") * F.lit(0.045), 2).alias("billed_cost"))
 
 
 @check("old_snapshots", "low", "inventory")
 def old_snapshots(t: Tables, ctx: RunContext) -> DataFrame:
     s = (of_type(t.resources, "Microsoft.Compute/snapshots")
-         .withColumn("age_days", age_days(P["time_created"], ctx.ts))
+         .withColumn("age_days", age_days(prop("time_created"), ctx.ts))
          .filter(F.col("age_days") > 30))
-    return s.select(_rid_out(), "resource_name", "resource_group", P["size_gb"].alias("size_gb"),
+    return s.select(_rid_out(), "resource_name", "resource_group", prop("size_gb").alias("size_gb"),
                     F.col("sku_name").alias("sku"), "age_days", "location",
-                    money_round(P["size_gb"] * F.lit(0.05), 2).alias("billed_cost"))
+                    money_round(prop("size_gb") * F.lit(0.05), 2).alias("billed_cost"))
 
 
 @check("unassociated_public_ips", "medium", "inventory")
 def unassociated_public_ips(t: Tables, ctx: RunContext) -> DataFrame:
-    ips = of_type(t.resources, "Microsoft.Network/publicIPAddresses").filter(P["ip_configuration_id"].isNull())
+    ips = of_type(t.resources, "Microsoft.Network/publicIPAddresses").filter(prop("ip_configuration_id").isNull())
     return ips.select(_rid_out(), "resource_name", "resource_group", F.col("sku_name").alias("sku"),
-                      P["allocation_method"].alias("allocation_method"), "location",
+                      prop("allocation_method").alias("allocation_method"), "location",
                       F.lit(3.65).alias("billed_cost"))
 
 
 @check("orphaned_nsgs", "low", "inventory")
 def orphaned_nsgs(t: Tables, ctx: RunContext) -> DataFrame:
     n = (of_type(t.resources, "Microsoft.Network/networkSecurityGroups")
-         .filter(empty_or_null(P["subnet_ids"]) & empty_or_null(P["nic_ids"])))
+         .filter(empty_or_null(prop("subnet_ids")) & empty_or_null(prop("nic_ids"))))
     return n.select(_rid_out(), "resource_name", "resource_group", "location", F.lit(0.0).alias("billed_cost"))
 
 
 @check("idle_nat_gateways", "medium", "inventory")
 def idle_nat_gateways(t: Tables, ctx: RunContext) -> DataFrame:
-    n = of_type(t.resources, "Microsoft.Network/natGateways").filter(empty_or_null(P["subnet_ids"]))
+    n = of_type(t.resources, "Microsoft.Network/natGateways").filter(empty_or_null(prop("subnet_ids")))
     return n.select(_rid_out(), "resource_name", "resource_group", F.col("sku_name").alias("sku"), "location",
                     _monthly(0.045).alias("billed_cost"))
 
@@ -140,7 +144,7 @@ def _zero(c: Column) -> Column:
 
 @check("idle_load_balancers", "medium", "inventory")
 def idle_load_balancers(t: Tables, ctx: RunContext) -> DataFrame:
-    pools = P["backend_pools"]
+    pools = prop("backend_pools")
     lb = (of_type(t.resources, "Microsoft.Network/loadBalancers")
           .filter((F.coalesce(F.size(pools), F.lit(0)) > 0)
                   & F.forall(pools, lambda p: _zero(p["ip_config_count"]))))
@@ -150,7 +154,7 @@ def idle_load_balancers(t: Tables, ctx: RunContext) -> DataFrame:
 
 @check("idle_app_gateways", "medium", "inventory")
 def idle_app_gateways(t: Tables, ctx: RunContext) -> DataFrame:
-    pools = P["backend_pools"]
+    pools = prop("backend_pools")
     gw = (of_type(t.resources, "Microsoft.Network/applicationGateways")
           .filter((F.coalesce(F.size(pools), F.lit(0)) > 0)
                   & F.forall(pools, lambda p: _zero(p["address_count"]) & _zero(p["ip_config_count"]))))
@@ -161,14 +165,14 @@ def idle_app_gateways(t: Tables, ctx: RunContext) -> DataFrame:
 @check("idle_dns_zone", "low", "inventory")
 def idle_dns_zone(t: Tables, ctx: RunContext) -> DataFrame:
     z = (of_type(t.resources, "Microsoft.Network/dnszones")
-         .withColumn("record_set_count", F.coalesce(P["record_set_count"], F.lit(2)).cast("bigint"))
+         .withColumn("record_set_count", F.coalesce(prop("record_set_count"), F.lit(2)).cast("bigint"))
          .filter(F.col("record_set_count") <= 2))
     return z.select(_rid_out(), "resource_name", "record_set_count", F.lit(0.50).alias("billed_cost"))
 
 
 @check("idle_app_service_plans", "medium", "inventory")
 def idle_app_service_plans(t: Tables, ctx: RunContext) -> DataFrame:
-    p = of_type(t.resources, "Microsoft.Web/serverFarms").filter(_zero(P["number_of_sites"]))
+    p = of_type(t.resources, "Microsoft.Web/serverFarms").filter(_zero(prop("number_of_sites")))
     cost = F.when(F.col("sku_name") == "F1", F.lit(0.0)).otherwise(F.lit(13.14))
     return p.select(_rid_out(), "resource_name", "resource_group", F.col("sku_name").alias("sku"), "location",
                     cost.alias("billed_cost"))
@@ -177,9 +181,9 @@ def idle_app_service_plans(t: Tables, ctx: RunContext) -> DataFrame:
 @check("idle_premiumv2_disk_overage", "low", "inventory")
 def idle_premiumv2_disk_overage(t: Tables, ctx: RunContext) -> DataFrame:
     d = (of_type(t.resources, "Microsoft.Compute/disks")
-         .filter(F.col("sku_name").isin("PremiumV2_LRS", "UltraSSD_LRS") & (P["disk_state"] == "Unattached"))
-         .withColumn("overage_iops", F.greatest(F.lit(0), F.coalesce(P["iops"], F.lit(0)) - 3000).cast("bigint"))
-         .withColumn("overage_mbps", F.greatest(F.lit(0), F.coalesce(P["mbps"], F.lit(0)) - 125).cast("bigint"))
+         .filter(F.col("sku_name").isin("PremiumV2_LRS", "UltraSSD_LRS") & (prop("disk_state") == "Unattached"))
+         .withColumn("overage_iops", F.greatest(F.lit(0), F.coalesce(prop("iops"), F.lit(0)) - 3000).cast("bigint"))
+         .withColumn("overage_mbps", F.greatest(F.lit(0), F.coalesce(prop("mbps"), F.lit(0)) - 125).cast("bigint"))
          .filter((F.col("overage_iops") > 0) | (F.col("overage_mbps") > 0)))
     cost = (F.col("overage_iops") * F.lit(0.000007) + F.col("overage_mbps") * F.lit(0.000055)) * HOURS_PER_MONTH
     return d.select(_rid_out(), "resource_name", F.col("sku_name").alias("sku"), "overage_iops", "overage_mbps",
@@ -187,7 +191,7 @@ def idle_premiumv2_disk_overage(t: Tables, ctx: RunContext) -> DataFrame:
 
 
 def _listing_ok() -> Column:
-    return F.coalesce(P["listing_failed"], F.lit(False)) == F.lit(False)
+    return F.coalesce(prop("listing_failed"), F.lit(False)) == F.lit(False)
 
 
 @check("empty_storage_accounts", "low", "inventory")
@@ -211,7 +215,7 @@ def idle_container_registries(t: Tables, ctx: RunContext) -> DataFrame:
 @check("idle_acr_geo_replication", "medium", "inventory")
 def idle_acr_geo_replication(t: Tables, ctx: RunContext) -> DataFrame:
     home = region_key("location")
-    extra = F.size(F.filter(F.coalesce(P["replica_locations"], F.array().cast("array<string>")),
+    extra = F.size(F.filter(F.coalesce(prop("replica_locations"), F.array().cast("array<string>")),
                             lambda r: F.lower(F.translate(r, " ", "")) != home))
     regs = (of_type(t.resources, "Microsoft.ContainerRegistry/registries")
             .filter(F.col("sku_name") == "Premium")
@@ -227,8 +231,8 @@ def idle_acr_geo_replication(t: Tables, ctx: RunContext) -> DataFrame:
 def idle_public_ip_prefix(t: Tables, ctx: RunContext) -> DataFrame:
     prefixes = of_type(t.resources, "Microsoft.Network/publicIPPrefixes")
     refs = (of_type(t.resources, "Microsoft.Network/publicIPAddresses")
-            .filter(P["public_ip_prefix_id"].isNotNull())
-            .groupBy(lower_id(P["public_ip_prefix_id"]).alias("rid")).agg(F.count(F.lit(1)).alias("allocated_count")))
+            .filter(prop("public_ip_prefix_id").isNotNull())
+            .groupBy(lower_id(prop("public_ip_prefix_id")).alias("rid")).agg(F.count(F.lit(1)).alias("allocated_count")))
     out = (prefixes.join(refs, "rid", "left")
            .withColumn("allocated_count", F.coalesce(F.col("allocated_count"), F.lit(0)).cast("bigint"))
            .withColumn("reserved_addresses", F.expr("shiftleft(1L, 32 - props.prefix_length)"))
@@ -242,7 +246,7 @@ def idle_container_apps_dedicated(t: Tables, ctx: RunContext) -> DataFrame:
     envs = with_child_count(of_type(t.resources, "Microsoft.App/managedEnvironments"), t.resources, "app_count",
                             child_type="Microsoft.App/containerApps")
     profiles = (envs.filter(F.col("app_count") == 0)
-                .select("rid", "resource_name", "app_count", F.explode(P["workload_profiles"]).alias("wp"))
+                .select("rid", "resource_name", "app_count", F.explode(prop("workload_profiles")).alias("wp"))
                 .filter(~F.coalesce(F.col("wp.profile_type") == "Consumption", F.lit(False)))
                 .withColumn("min_nodes", F.coalesce(F.col("wp.min_count"), F.lit(0)).cast("bigint")))
     cost = (F.lit(0.10) + F.col("min_nodes") * 4 * F.lit(0.057077)) * HOURS_PER_MONTH
@@ -256,7 +260,7 @@ def idle_container_apps_dedicated(t: Tables, ctx: RunContext) -> DataFrame:
 @check("idle_fleet_manager", "medium", "inventory+price")
 def idle_fleet_manager(t: Tables, ctx: RunContext) -> DataFrame:
     fleets = (with_child_count(of_type(t.resources, "Microsoft.ContainerService/fleets")
-                               .filter(P["has_hub"] == F.lit(True)),
+                               .filter(prop("has_hub") == F.lit(True)),
                                t.resources, "member_cluster_count",
                                child_type="Microsoft.ContainerService/fleets/members")
               .withColumn("hub_vm_size", F.lit("Standard_DS3_v2")))
@@ -268,12 +272,12 @@ def idle_fleet_manager(t: Tables, ctx: RunContext) -> DataFrame:
 
 def _ml_computes(t: Tables, kind: str) -> DataFrame:
     return (of_type(t.resources, "Microsoft.MachineLearningServices/workspaces/computes")
-            .filter(F.col("kind") == kind).withColumn("vm_size", P["vm_size"]))
+            .filter(F.col("kind") == kind).withColumn("vm_size", prop("vm_size")))
 
 
 @check("idle_aml_compute_cluster", "high", "inventory+price")
 def idle_aml_compute_cluster(t: Tables, ctx: RunContext) -> DataFrame:
-    c = _ml_computes(t, "AmlCompute").withColumn("min_instances", P["min_instances"])
+    c = _ml_computes(t, "AmlCompute").withColumn("min_instances", prop("min_instances"))
     priced = _vm_price(c, t, "vm_size", "hourly_price_per_node")
     kept = priced.filter((F.col("min_instances") > 0) & (F.col("hourly_price_per_node") > 0))
     return kept.select("resource_id", "resource_name", "vm_size", "min_instances", "hourly_price_per_node",
@@ -282,8 +286,8 @@ def idle_aml_compute_cluster(t: Tables, ctx: RunContext) -> DataFrame:
 
 @check("idle_aml_compute_instance", "medium", "inventory+price")
 def idle_aml_compute_instance(t: Tables, ctx: RunContext) -> DataFrame:
-    c = (_ml_computes(t, "ComputeInstance").filter(P["state"] == "Running")
-         .filter(_zero(P["idle_shutdown_minutes"])).withColumn("state", P["state"]))
+    c = (_ml_computes(t, "ComputeInstance").filter(prop("state") == "Running")
+         .filter(_zero(prop("idle_shutdown_minutes"))).withColumn("state", prop("state")))
     priced = _vm_price(c, t, "vm_size", "hourly_price").filter(F.col("hourly_price") > 0)
     return priced.select("resource_id", "resource_name", "vm_size", "state", "hourly_price",
                          _monthly(F.col("hourly_price")).alias("billed_cost"))
@@ -293,8 +297,8 @@ def idle_aml_compute_instance(t: Tables, ctx: RunContext) -> DataFrame:
 def idle_batch_pool(t: Tables, ctx: RunContext) -> DataFrame:
     pools = of_type(t.resources, "Microsoft.Batch/batchAccounts/pools")
     # The active job count is account-wide: one scalar over every pool read.
-    active = pools.agg(F.coalesce(F.sum(P["active_job_count"]), F.lit(0)).cast("bigint")).scalar()
-    p = (pools.withColumn("vm_size", P["vm_size"]).withColumn("dedicated_nodes", P["dedicated_nodes"])
+    active = pools.agg(F.coalesce(F.sum(prop("active_job_count")), F.lit(0)).cast("bigint")).scalar()
+    p = (pools.withColumn("vm_size", prop("vm_size")).withColumn("dedicated_nodes", prop("dedicated_nodes"))
          .withColumn("active_job_count", active))
     priced = _vm_price(p, t, "vm_size", "hourly_price_per_node", ignore_case=True)
     kept = priced.filter((F.col("dedicated_nodes") > 0) & (F.col("active_job_count") == 0)
@@ -306,8 +310,8 @@ def idle_batch_pool(t: Tables, ctx: RunContext) -> DataFrame:
 
 @check("stopped_not_deallocated_vms", "high", "inventory+price")
 def stopped_not_deallocated_vms(t: Tables, ctx: RunContext) -> DataFrame:
-    vms = (of_type(t.resources, "Microsoft.Compute/virtualMachines").filter(P["power_state"] == "VM stopped")
-           .withColumn("vm_size", P["vm_size"]))
+    vms = (of_type(t.resources, "Microsoft.Compute/virtualMachines").filter(prop("power_state") == "VM stopped")
+           .withColumn("vm_size", prop("vm_size")))
     priced = _vm_price(vms, t, "vm_size", "hourly_price").filter(F.col("hourly_price") > 0)
     return priced.select(_rid_out(), "resource_name", "resource_group", "vm_size", "hourly_price",
                          _monthly(F.col("hourly_price")).alias("billed_cost"))
@@ -316,12 +320,12 @@ def stopped_not_deallocated_vms(t: Tables, ctx: RunContext) -> DataFrame:
 # ------------------------------------------------------------------------ metric rollups
 
 def _cosmos(t: Tables, ctx: RunContext, account_filter: Column, child_kinds: tuple[str, ...]) -> DataFrame:
-    caps = F.coalesce(P["capabilities"], F.array().cast("array<string>"))
+    caps = F.coalesce(prop("capabilities"), F.array().cast("array<string>"))
     accounts = (of_type(t.resources, "Microsoft.DocumentDB/databaseAccounts")
                 .filter(~F.array_contains(caps, "EnableServerless")).filter(account_filter))
     throughput = (t.resources.filter(F.col("kind").isin(*child_kinds) & F.col("parent_id").isNotNull())
                   .groupBy(lower_id("parent_id").alias("rid"))
-                  .agg(F.sum(whole_number(P["throughput"])).alias("provisioned_ru")))
+                  .agg(F.sum(whole_number(prop("throughput"))).alias("provisioned_ru")))
     acc = accounts.join(throughput, "rid", "left")
     acc = _with_rollup(acc, t, ctx, ["TotalRequestUnits"], "total", "total_ru_consumed")
     kept = acc.filter((F.col("provisioned_ru") > 0)
@@ -332,7 +336,7 @@ def _cosmos(t: Tables, ctx: RunContext, account_filter: Column, child_kinds: tup
 
 
 def _has_cap(name: str) -> Column:
-    return F.array_contains(F.coalesce(P["capabilities"], F.array().cast("array<string>")), name)
+    return F.array_contains(F.coalesce(prop("capabilities"), F.array().cast("array<string>")), name)
 
 
 @check("cosmosdb_idle_ru", "medium", "metric")
@@ -502,7 +506,7 @@ def idle_health_data_fhir(t, ctx):
 
 @check("idle_traffic_manager", "low", "metric")
 def idle_traffic_manager(t, ctx):
-    eps = P["endpoints"]
+    eps = prop("endpoints")
 
     def prepare(r):
         azure = F.size(F.filter(eps, lambda e: F.coalesce(e["endpoint_type"].endswith("azureEndpoints"),
@@ -523,7 +527,7 @@ def log_analytics_idle_commitment(t, ctx):
     rate = F.when(reserved == 1000, F.lit(1700.0)).when(reserved == 10000, F.lit(15640.0)).otherwise(F.lit(196.0))
     res = (of_type(t.resources, "Microsoft.OperationalInsights/workspaces")
            .filter(F.col("sku_name") == "CapacityReservation")
-           .withColumn("reserved_gb_per_day", F.coalesce(P["reserved_gb_per_day"], F.lit(100)).cast("bigint")))
+           .withColumn("reserved_gb_per_day", F.coalesce(prop("reserved_gb_per_day"), F.lit(100)).cast("bigint")))
     res = _with_rollup(res, t, ctx, ["Ingestion Volume"], "total", "total_bytes")
     res = res.withColumn("total_gb_ingested", F.col("total_bytes") / F.lit(float(1024 ** 3)))
     kept = res.filter(F.col("total_gb_ingested") / F.lit(float(ctx.lookback_days)) < reserved * F.lit(0.2))
@@ -540,7 +544,7 @@ def _idle_mean(res: DataFrame, t: Tables, ctx: RunContext, metrics, mean_name: s
 @check("idle_vmss", "medium", "metric+price")
 def idle_vmss(t, ctx):
     res = (of_type(t.resources, "Microsoft.Compute/virtualMachineScaleSets")
-           .withColumn("vm_size", P["vm_size"])
+           .withColumn("vm_size", prop("vm_size"))
            .withColumn("instance_count", F.coalesce(F.col("sku_capacity"), F.lit(1)).cast("bigint")))
     res = _vm_price(res, t, "vm_size", "hourly_price_per_instance", fixed_region="eastus")
     return _idle_mean(res, t, ctx, ["Percentage CPU"], "avg_cpu_percent",
@@ -552,7 +556,7 @@ def idle_vmss(t, ctx):
 @check("aks_idle_nodepool", "medium", "metric+price")
 def aks_idle_nodepool(t, ctx):
     clusters = (of_type(t.resources, "Microsoft.ContainerService/managedClusters")
-                .select(F.col("rid").alias("cluster_rid"), P["agent_pools"].alias("agent_pools")))
+                .select(F.col("rid").alias("cluster_rid"), prop("agent_pools").alias("agent_pools")))
     sets = (t.resources.filter(F.lower(F.col("resource_type")) == "microsoft.compute/virtualmachinescalesets")
             .withColumn("rid", lower_id("resource_id"))
             .withColumn("cluster_rid", lower_id("parent_id")))
@@ -561,7 +565,7 @@ def aks_idle_nodepool(t, ctx):
     pool = F.get(F.filter(F.coalesce(F.col("agent_pools"), F.array()),
                           lambda p: F.instr(F.col("resource_name"), p["name"]) > 0), 0)
     res = (joined.withColumn("pool", pool)
-           .withColumn("vm_size", F.when(F.col("pool").isNotNull(), F.col("pool.vm_size")).otherwise(P["vm_size"]))
+           .withColumn("vm_size", F.when(F.col("pool").isNotNull(), F.col("pool.vm_size")).otherwise(prop("vm_size")))
            .withColumn("node_count", F.coalesce(F.col("pool.node_count"), F.lit(1)).cast("bigint")))
     res = _vm_price(res, t, "vm_size", "hourly_price_per_node", fixed_region="eastus")
     return _idle_mean(res, t, ctx, ["Percentage CPU"], "avg_cpu_percent",
@@ -581,8 +585,8 @@ def idle_ai_search(t, ctx):
            .withColumn("tier", F.col("sku_name"))
            .withColumn("hourly_price_per_unit", F.try_element_at(rates, F.col("sku_name")))
            .filter(F.col("hourly_price_per_unit").isNotNull())
-           .withColumn("replicas", F.coalesce(F.nullif(P["replicas"], F.lit(0)), F.lit(1)).cast("bigint"))
-           .withColumn("partitions", F.coalesce(F.nullif(P["partitions"], F.lit(0)), F.lit(1)).cast("bigint")))
+           .withColumn("replicas", F.coalesce(F.nullif(prop("replicas"), F.lit(0)), F.lit(1)).cast("bigint"))
+           .withColumn("partitions", F.coalesce(F.nullif(prop("partitions"), F.lit(0)), F.lit(1)).cast("bigint")))
     return _idle_mean(res, t, ctx, ["SearchQueriesPerSecond"], "avg_queries_per_second",
                       F.col("avg_queries_per_second") == 0,
                       ["resource_name", "tier", "replicas", "partitions", "hourly_price_per_unit",
@@ -592,9 +596,9 @@ def idle_ai_search(t, ctx):
 
 @check("idle_container_instances", "medium", "metric")
 def idle_container_instances(t, ctx):
-    first = F.get(P["containers"], 0)
+    first = F.get(prop("containers"), 0)
     res = (of_type(t.resources, "Microsoft.ContainerInstance/containerGroups")
-           .filter(P["restart_policy"] == "Always")
+           .filter(prop("restart_policy") == "Always")
            .withColumn("requested_cpu", F.coalesce(first["cpu"], F.lit(1.0)).cast("double"))
            .withColumn("requested_memory_gb", F.coalesce(first["memory_gb"], F.lit(1.5)).cast("double")))
     return _idle_mean(res, t, ctx, ["CpuUsage"], "avg_cpu_millicores",
@@ -607,7 +611,7 @@ def idle_container_instances(t, ctx):
 @check("idle_vpn_gateway", "medium", "metric+price")
 def idle_vpn_gateway(t, ctx):
     res = (of_type(t.resources, "Microsoft.Network/virtualNetworkGateways")
-           .filter(P["gateway_type"] == "Vpn").withColumn("sku", F.col("sku_name")))
+           .filter(prop("gateway_type") == "Vpn").withColumn("sku", F.col("sku_name")))
     res = match_first_price(res, t.price_items, region_col="location",
                             keys={"sku_name": F.col("sku_name"), "meter_name": F.col("sku_name")},
                             out="hourly_price")
@@ -646,7 +650,7 @@ PTU_SKUS = ("GlobalProvisionedManaged", "DataZoneProvisionedManaged", "Provision
 def idle_openai_ptu(t, ctx):
     deployments = (of_type(t.resources, "Microsoft.CognitiveServices/accounts")
                    .filter(F.col("kind") == "OpenAI")
-                   .select("rid", F.explode(P["deployments"]).alias("d"))
+                   .select("rid", F.explode(prop("deployments")).alias("d"))
                    .filter(F.col("d.sku").isin(*PTU_SKUS))
                    .select("rid", F.col("d.name").alias("deployment"), F.col("d.model").alias("model"),
                            F.col("d.sku").alias("sku"),
@@ -689,8 +693,8 @@ def idle_functions_premium_min_instances(t, ctx):
         vcpu = F.when(F.col("sku_name") == sku, F.lit(c)).otherwise(vcpu)
         mem = F.when(F.col("sku_name") == sku, F.lit(m)).otherwise(mem)
     plans = (of_type(t.resources, "Microsoft.Web/serverFarms")
-             .filter((F.col("sku_tier") == "ElasticPremium") & (P["min_instances"] > 0))
-             .withColumn("sku", F.col("sku_name")).withColumn("min_instances", P["min_instances"])
+             .filter((F.col("sku_tier") == "ElasticPremium") & (prop("min_instances") > 0))
+             .withColumn("sku", F.col("sku_name")).withColumn("min_instances", prop("min_instances"))
              .withColumn("hourly_price_per_instance", vcpu * F.lit(0.173) + mem * F.lit(0.0123)))
     plans = _plan_site_rollup(t, ctx, plans, "FunctionExecutionCount", "total_executions")
     kept = plans.filter(F.col("total_executions") < 10)
@@ -734,7 +738,7 @@ def redis_idle(t, ctx):
 @check("sql_dtu_underutilized", "low", "per-point")
 def sql_dtu_underutilized(t, ctx):
     dbs = (of_type(t.resources, "Microsoft.Sql/servers/databases")
-           .filter((F.col("resource_name") != "master") & P["edition"].isin("Basic", "Standard", "Premium")))
+           .filter((F.col("resource_name") != "master") & prop("edition").isin("Basic", "Standard", "Premium")))
     points = metric_points_in_window(t.metric_points, ["dtu_consumption_percent"], ctx.ts, ctx.lookback_days)
     per_db = points.groupBy("rid").agg(F.avg("average").alias("avg_dtu_percent"))
     kept = dbs.join(per_db, "rid", "inner").filter(F.col("avg_dtu_percent") < 10.0)
@@ -746,7 +750,7 @@ def sql_dtu_underutilized(t, ctx):
 @check("vm_sizing_recommendation", "low", "recommendation", impact="estimated_monthly_savings_usd")
 def vm_sizing_recommendation(t, ctx):
     machines = (of_type(t.resources, "Microsoft.Compute/virtualMachines")
-                .withColumn("current_size", P["vm_size"])
+                .withColumn("current_size", prop("vm_size"))
                 .select("rid", "resource_id", "resource_name", "location", "current_size"))
     return vm_rightsize(machines, t.vm_sizes, vm_hour_price_book(t.price_items))
 

@@ -767,6 +767,28 @@ _RULES = """(VALUES
   ('old_snapshots', 'delete', 'medium', ['az', 'snapshot', 'delete', '--ids', '{id}', '--yes'])
 ) AS rules(policy, action, risk, command)"""
 
+REMEDIATION_PLAN = """
+SELECT f.finding_id, f.resource_id, f.policy_name,
+       (r.policy IS NOT NULL AND coalesce(f.resource_id, '') <> '') AS supported,
+       CASE WHEN r.policy IS NULL THEN 'not on the auto-remediation allow-list'
+            WHEN coalesce(f.resource_id, '') = '' THEN 'finding has no resource_id to act on' END AS reason,
+       CASE WHEN r.policy IS NOT NULL AND coalesce(f.resource_id, '') <> '' THEN r.action END AS action,
+       CASE WHEN r.policy IS NOT NULL AND coalesce(f.resource_id, '') <> '' THEN r.risk END AS risk,
+       CASE WHEN r.policy IS NOT NULL AND coalesce(f.resource_id, '') <> '' THEN r.description END AS description,
+       CASE WHEN r.policy IS NOT NULL AND coalesce(f.resource_id, '') <> ''
+            THEN list_transform(r.command, lambda c: replace(c, '{id}', f.resource_id)) END AS command
+FROM findings_store f LEFT JOIN (VALUES
+  ('stopped_not_deallocated_vms', 'deallocate', 'low', ['az', 'vm', 'deallocate', '--ids', '{id}'],
+   'Deallocate the stopped VM so compute is no longer billed'),
+  ('unattached_disks', 'delete', 'medium', ['az', 'disk', 'delete', '--ids', '{id}', '--yes'],
+   'Delete the unattached managed disk'),
+  ('unassociated_public_ips', 'delete', 'medium', ['az', 'network', 'public-ip', 'delete', '--ids', '{id}'],
+   'Delete the unassociated public IP address'),
+  ('old_snapshots', 'delete', 'medium', ['az', 'snapshot', 'delete', '--ids', '{id}', '--yes'],
+   'Delete the old disk snapshot')
+) AS r(policy, action, risk, command, description) ON r.policy = f.policy_name
+"""
+
 REMEDIATION_PLAN_COUNTS = f"""
 SELECT (r.policy IS NOT NULL AND coalesce(f.resource_id, '') <> '') AS supported, count(*)::BIGINT AS entries
 FROM findings_store f LEFT JOIN {_RULES} ON r.policy = f.policy_name

@@ -386,3 +386,38 @@ def metric_stream_daily(spark: SparkSession, data_dir: str, landing: str | None
     source = landing or f"{data_dir.rstrip('/')}/metric_points*.parquet"
     drain(start_daily_totals(spark, source, f"{root}/table", f"{root}/checkpoint"))
     return read_daily_totals(spark, f"{root}/table")
+
+
+# ------------------------------------------------------------------ spec runs and SQL
+
+def spec_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the shipped spec over ``data_dir``: load the ledger, run every check and
+    merge all findings into the findings store; returns the merged store."""
+    from costsieve.plans.spec import default_spec, run_spec
+    tables, ctx = _open(spark, data_dir)
+    out = run_spec(spark, default_spec(data_dir), ctx, run_dir(spark, "warehouse"))
+    return out["findings"]
+
+
+# Ad-hoc question asked when none is given: spend per service.
+DEFAULT_ADHOC_SQL = """
+SELECT service_name, count(*) AS lines, sum(pre_tax_cost) AS billed_cost
+FROM cost_lines GROUP BY service_name
+"""
+
+
+def adhoc_sql(spark: SparkSession, data_dir: str, sql: str = DEFAULT_ADHOC_SQL) -> DataFrame:
+    """Register the landed tables as views and run SQL text over them."""
+    from costsieve.plans import spec
+    prepare(spark)
+    tables = Tables(spark, data_dir)
+    names = ["cost_lines", "resources", "metric_points", "findings_store"]
+    spec.register_views(spark, {n: tables[n] for n in names})
+    return spec.adhoc_sql(spark, sql)
+
+
+def available_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables ad-hoc SQL can read after ``adhoc_sql`` registered them."""
+    from costsieve.plans import spec
+    adhoc_sql(spark, data_dir, "SELECT 1")
+    return spec.list_tables(spark)

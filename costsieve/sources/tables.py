@@ -28,13 +28,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazily opened tables of one data folder (nothing is read until an action)."""
+    """Lazily opened tables of one data folder (nothing is read until an action).
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``frames`` supplies DataFrames by name in place of files, e.g. the outputs
+    of a spec's sources and transforms.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.frames = dict(frames or {})
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
+        if self.data_dir is None:
+            raise KeyError(f"no table named {name!r}")
         return read_table(self.spark, self.data_dir, name)
 
     @cached_property
