@@ -18,16 +18,17 @@ VM_MEASURES = {
 }
 
 
-def window_points(points: DataFrame, metrics: list[str] | tuple[str, ...], as_of: Column,
+def window_points(points: DataFrame, metrics: list[str] | tuple[str, ...] | None, as_of: Column,
                   lookback_days: int) -> DataFrame:
-    """Points of the given metrics with ``as_of - lookback <= ts < as_of``.
+    """Points of the given metrics (all when None) with ``as_of - lookback <= ts < as_of``.
 
     Metric names are exact. Both predicates reach the parquet scan as pushed
     filters, so only the window's row groups are read.
     """
     start = as_of - F.make_interval(days=F.lit(lookback_days))
+    if metrics is not None:
+        points = points.filter(F.col("metric").isin(list(metrics)))
     return (points
-            .filter(F.col("metric").isin(list(metrics)))
             .filter((F.col("ts") >= start) & (F.col("ts") < as_of))
             .withColumn("rid", lower_id("resource_id")))
 
@@ -52,21 +53,42 @@ def metric_points_in_window(points: DataFrame, metrics, as_of: Column, lookback_
     return latest_points(window_points(points, metrics, as_of, lookback_days))
 
 
-def rollup(points: DataFrame, metrics, as_of: Column, lookback_days: int, *, how: str,
-           name: str, keys: tuple[str, ...] = ("rid",)) -> DataFrame:
-    """Per-resource rollup of the window: ``how='total'`` sums totals (null as 0),
-    ``how='mean'`` averages the non-null hourly averages.
+def window_rollup(points: DataFrame, metrics, as_of: Column, lookback_days: int) -> DataFrame:
+    """Per (resource, metric, dimension) sums of the window's latest points: ``total``
+    (null totals as 0), ``avg_sum`` and ``avg_count`` of the non-null averages.
 
-    Resources without points are absent here; callers left-join and default.
+    Every per-resource rollup derives from this one table, so a run of many
+    checks reads and de-duplicates the window's points once.
     """
     latest = metric_points_in_window(points, metrics, as_of, lookback_days)
+    return (latest.groupBy("rid", "metric", "dimension")
+            .agg(F.sum(F.coalesce(F.col("total"), F.lit(0.0))).alias("total"),
+                 F.sum("average").alias("avg_sum"),
+                 F.count("average").alias("avg_count")))
+
+
+def rollup_of(window: DataFrame, metrics, *, how: str, name: str, keys: tuple[str, ...] = ("rid",)) -> DataFrame:
+    """Per-key rollup of a window table: ``how='total'`` sums totals, ``how='mean'`` is
+    the mean of the non-null hourly averages (null when there are none)."""
+    rows = window.filter(F.col("metric").isin(list(metrics)))
     if how == "total":
-        agg = F.sum(F.coalesce(F.col("total"), F.lit(0.0)))
+        agg = F.sum("total")
     elif how == "mean":
-        agg = F.avg("average")
+        agg = F.try_divide(F.sum("avg_sum"), F.sum("avg_count"))
     else:
         raise ValueError(f"unknown rollup {how!r}")
-    return latest.groupBy(*keys).agg(agg.alias(name))
+    return rows.groupBy(*keys).agg(agg.alias(name))
+
+
+def rollup(points: DataFrame, metrics, as_of: Column, lookback_days: int, *, how: str,
+           name: str, keys: tuple[str, ...] = ("rid",), window: DataFrame | None = None) -> DataFrame:
+    """Per-resource rollup of the window (from ``window`` when a shared window table is given).
+
+    Resources without points are absent here; callers left-join and default.
+    """
+    if window is None:
+        window = window_rollup(points, metrics, as_of, lookback_days)
+    return rollup_of(window, metrics, how=how, name=name, keys=keys)
 
 
 def hourly_utilisation(points: DataFrame, machines: DataFrame, as_of: Column, lookback_days: int) -> DataFrame:

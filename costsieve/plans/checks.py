@@ -38,7 +38,7 @@ from costsieve.functions import (
 )
 from costsieve.operators import ledger as led
 from costsieve.operators.inventory import empty_or_null, of_type, untagged, with_child_count
-from costsieve.operators.metrics import metric_points_in_window, rollup
+from costsieve.operators.metrics import rollup
 from costsieve.operators.prices import match_first_price, vm_hour_price_book, vm_price_lookup
 from costsieve.operators.recommend import disk_downsize, vm_rightsize
 from costsieve.plans.context import RunContext
@@ -84,9 +84,15 @@ def _monthly(rate: float | Column) -> Column:
     return money_round(rate * F.lit(HOURS_PER_MONTH), 2)
 
 
+def _rollup(t: Tables, ctx: RunContext, metrics, how: str, name: str, keys=("rid",)) -> DataFrame:
+    """Per-key rollup of the lookback window, from the run's shared window table when present."""
+    return rollup(t.metric_points if "metric_window" not in t.frames else None, metrics, ctx.ts,
+                  ctx.lookback_days, how=how, name=name, keys=keys, window=t.frames.get("metric_window"))
+
+
 def _with_rollup(res: DataFrame, t: Tables, ctx: RunContext, metrics, how: str, name: str) -> DataFrame:
     """Left-join the per-resource rollup of the window; resources without points get 0."""
-    r = rollup(t.metric_points, metrics, ctx.ts, ctx.lookback_days, how=how, name=name)
+    r = _rollup(t, ctx, metrics, how, name)
     return res.join(r, "rid", "left").withColumn(name, F.coalesce(F.col(name), F.lit(0.0)))
 
 
@@ -655,8 +661,7 @@ def idle_openai_ptu(t, ctx):
                    .select("rid", F.col("d.name").alias("deployment"), F.col("d.model").alias("model"),
                            F.col("d.sku").alias("sku"),
                            F.coalesce(F.col("d.capacity"), F.lit(0)).cast("bigint").alias("ptu_capacity")))
-    tokens = rollup(t.metric_points, ["TotalTokens"], ctx.ts, ctx.lookback_days, how="total",
-                    name="total_tokens", keys=("rid", "dimension"))
+    tokens = _rollup(t, ctx, ["TotalTokens"], "total", "total_tokens", keys=("rid", "dimension"))
     joined = (deployments.join(tokens.withColumnRenamed("dimension", "deployment"), ["rid", "deployment"], "left")
               .withColumn("total_tokens", F.coalesce(F.col("total_tokens"), F.lit(0.0)))
               .filter(F.col("total_tokens") == 0))
@@ -672,8 +677,7 @@ def _plan_site_rollup(t: Tables, ctx: RunContext, plans: DataFrame, metric: str,
     sites = (t.resources.filter(F.lower(F.col("resource_type")) == "microsoft.web/sites")
              .filter(F.col("parent_id").isNotNull())
              .select(lower_id("resource_id").alias("site_rid"), lower_id("parent_id").alias("rid")))
-    per_site = rollup(t.metric_points, [metric], ctx.ts, ctx.lookback_days, how="total", name="site_total") \
-        .withColumnRenamed("rid", "site_rid")
+    per_site = _rollup(t, ctx, [metric], "total", "site_total").withColumnRenamed("rid", "site_rid")
     per_plan = (sites.join(per_site, "site_rid", "left")
                 .groupBy("rid").agg(F.count(F.lit(1)).alias("app_count"), F.sum("site_total").alias(name)))
     return (plans.join(per_plan, "rid", "left")
@@ -728,8 +732,8 @@ def redis_idle(t, ctx):
                                condition=lambda m: F.instr(m["product_name"], m["t_tier"]) > 0,
                                out="hourly_price", default=None)
     caches = caches.filter(F.col("hourly_price") > 0)
-    points = metric_points_in_window(t.metric_points, ["connectedclients"], ctx.ts, ctx.lookback_days)
-    per_cache = points.groupBy("rid").agg(F.avg("average").alias("avg_connected_clients"))
+    # Caches without points have no row here (inner join below): no points, no finding.
+    per_cache = _rollup(t, ctx, ["connectedclients"], "mean", "avg_connected_clients")
     kept = caches.join(per_cache, "rid", "inner").filter(F.col("avg_connected_clients") < 1.0)
     return kept.select(_rid_out(), "resource_name", "avg_connected_clients",
                        _monthly(F.col("hourly_price")).alias("billed_cost"))
@@ -739,8 +743,7 @@ def redis_idle(t, ctx):
 def sql_dtu_underutilized(t, ctx):
     dbs = (of_type(t.resources, "Microsoft.Sql/servers/databases")
            .filter((F.col("resource_name") != "master") & prop("edition").isin("Basic", "Standard", "Premium")))
-    points = metric_points_in_window(t.metric_points, ["dtu_consumption_percent"], ctx.ts, ctx.lookback_days)
-    per_db = points.groupBy("rid").agg(F.avg("average").alias("avg_dtu_percent"))
+    per_db = _rollup(t, ctx, ["dtu_consumption_percent"], "mean", "avg_dtu_percent")
     kept = dbs.join(per_db, "rid", "inner").filter(F.col("avg_dtu_percent") < 10.0)
     return kept.select(_rid_out(), "resource_name", "avg_dtu_percent", F.lit(4.90).alias("billed_cost"))
 

@@ -54,12 +54,40 @@ def observed_until(resources: DataFrame) -> dt.datetime:
     return day + dt.timedelta(days=1)
 
 
+# Clocks derived from inventory files, keyed by the files' paths, sizes and modification times.
+_DERIVED: dict[tuple, dt.datetime] = {}
+
+
+def _file_stamp(spark: SparkSession, df: DataFrame) -> tuple | None:
+    files = df.inputFiles()
+    if not files:
+        return None
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamp = []
+    for name in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        stamp.append((name, status.getLen(), status.getModificationTime()))
+    return tuple(stamp)
+
+
 def run_context(spark: SparkSession, resources: DataFrame | None = None) -> RunContext:
-    """Clock and lookback from the session settings, else from the inventory snapshot."""
+    """Clock and lookback from the session settings, else from the inventory snapshot.
+
+    The derived clock is remembered per inventory file version, so jobs over the
+    same snapshot do not re-scan it.
+    """
     lookback = int(spark.conf.get(LOOKBACK_SETTING, "1"))
     text = spark.conf.get(AS_OF_SETTING, None)
     if text:
         return RunContext(parse_as_of(text), lookback)
     if resources is None:
         raise ValueError(f"set {AS_OF_SETTING} or pass the inventory to derive the run clock")
-    return RunContext(observed_until(resources), lookback)
+    stamp = _file_stamp(spark, resources)
+    if stamp is None or stamp not in _DERIVED:
+        clock = observed_until(resources)
+        if stamp is None:
+            return RunContext(clock, lookback)
+        _DERIVED[stamp] = clock
+    return RunContext(_DERIVED[stamp], lookback)

@@ -20,14 +20,18 @@ Check roles are the table names the checks read (``resources``, ``metric_points`
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from costsieve.operators.findings import merge_findings, to_findings
 from costsieve.operators.joins import join_inputs
 from costsieve.operators.ledger import normalize_ledger
+from costsieve.operators.metrics import window_rollup
 from costsieve.plans.checks import CHECKS
 from costsieve.plans.context import RunContext
+from costsieve.schemas import FINDING
 from costsieve.sinks import tables as sink
 from costsieve.sources.tables import Tables
 
@@ -77,21 +81,53 @@ def _load(spark: SparkSession, warehouse: str, table: str, conf: dict, df: DataF
 
 def check_findings(tables: Tables, ctx: RunContext, enabled, severity: dict | None = None) -> DataFrame:
     """Findings of all enabled checks as one DataFrame (one union, one job)."""
-    names = list(CHECKS) if enabled == "all" else list(enabled)
-    unknown = [n for n in names if n not in CHECKS]
-    if unknown:
-        raise KeyError(f"unknown checks: {unknown}")
-    parts = []
-    for name in names:
-        chk = CHECKS[name]
-        rows = chk(tables, ctx)
-        parts.append(to_findings(rows, name, (severity or {}).get(name, chk.severity), ctx.ts, impact=chk.impact))
+    names = _enabled(enabled)
+    parts = [_findings_of(tables, ctx, name, severity) for name in names]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
+def _enabled(enabled) -> list[str]:
+    names = list(CHECKS) if enabled == "all" else list(enabled)
+    unknown = [n for n in names if n not in CHECKS]
+    if unknown:
+        raise KeyError(f"unknown checks: {unknown}")
+    return names
+
+
+def _findings_of(tables: Tables, ctx: RunContext, name: str, severity: dict | None) -> DataFrame:
+    chk = CHECKS[name]
+    return to_findings(chk(tables, ctx), name, (severity or {}).get(name, chk.severity), ctx.ts, impact=chk.impact)
+
+
+def write_check_findings(spark: SparkSession, tables: Tables, ctx: RunContext, enabled, staging: str,
+                         severity: dict | None = None, parallelism: int = 8) -> DataFrame:
+    """Run each enabled check as its own job, writing its findings to ``staging/<check>``.
+
+    Checks are independent, so their jobs are planned and submitted from several
+    threads at once and share the cluster; a failed check fails the run. Each
+    check's output is one committed folder, so a retried run rewrites it whole.
+    """
+    names = _enabled(enabled)
+
+    def run_one(name: str) -> str:
+        path = f"{staging}/{name}"
+        _findings_of(tables, ctx, name, severity).write.mode("overwrite").parquet(path)
+        return path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        paths = list(pool.map(run_one, names))
+    return spark.read.schema(FINDING).parquet(*paths)
+
+
+def shared_metric_window(spark: SparkSession, tables: Tables, ctx: RunContext, path: str) -> DataFrame:
+    """Write the window's per-(resource, metric, dimension) rollup once for all checks."""
+    window_rollup(tables.metric_points, None, ctx.ts, ctx.lookback_days).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_spec(spark: SparkSession, spec: dict, ctx: RunContext, warehouse: str) -> dict[str, DataFrame]:
     """Run a spec; returns the datasets by name plus ``findings`` (the merged store)."""
     datasets: dict[str, DataFrame] = {}
@@ -112,7 +148,11 @@ def run_spec(spark: SparkSession, spec: dict, ctx: RunContext, warehouse: str) -
     if checks:
         roles = {role: _lookup(datasets, name, "checks") for role, name in checks.get("tables", {}).items()}
         tables = Tables(spark, None, roles)
-        found = check_findings(tables, ctx, checks.get("enabled", "all"), checks.get("severity"))
+        if "metric_points" in roles:
+            roles["metric_window"] = shared_metric_window(spark, tables, ctx, f"{warehouse}/_metric_window")
+            tables = Tables(spark, None, roles)
+        found = write_check_findings(spark, tables, ctx, checks.get("enabled", "all"), f"{warehouse}/_findings",
+                                     checks.get("severity"), checks.get("parallelism", 8))
         store_name = spec.get("findings", {}).get("store")
         root = f"{warehouse}/findings_store"
         existing = _lookup(datasets, store_name, "findings") if store_name else found.limit(0)
