@@ -81,15 +81,25 @@ def findings_totals(findings: DataFrame) -> DataFrame:
 
 def findings_summary(findings: DataFrame, min_findings: int = 1) -> DataFrame:
     """Per resource: number of findings, sorted policy names (repeats kept), combined
-    impact, position by impact, and the grand total of the listed resources."""
-    per = (findings.filter(F.col("resource_id").isNotNull() & (F.col("resource_id") != ""))
-           .groupBy("resource_id")
-           .agg(F.count(F.lit(1)).alias("findings"),
-                F.array_sort(F.collect_list("policy_name")).alias("policies"),
-                F.sum(_impact()).alias("impact"))
-           .filter(F.col("findings") >= min_findings))
-    total = per.agg(F.coalesce(F.sum("impact"), F.lit(0.0))).scalar()
-    ranked = with_position(per, [F.col("impact").desc(), F.col("resource_id").asc()])
+    impact, position by impact, and the grand total of the listed resources.
+
+    Findings are first counted per (resource, policy) on the map side, so the
+    shuffle and the aggregation buffers carry at most one entry per policy of a
+    resource, however many findings one resource holds.
+    """
+    valid = findings.filter(F.col("resource_id").isNotNull() & (F.col("resource_id") != ""))
+    per_policy = (valid.groupBy("resource_id", "policy_name")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum(_impact()).alias("impact")))
+    per = (per_policy.groupBy("resource_id")
+           .agg(F.sum("n").alias("findings"),
+                F.array_sort(F.collect_list(F.struct("policy_name", "n"))).alias("_policies"),
+                F.sum("impact").alias("impact"))
+           .filter(F.col("findings") >= min_findings)
+           .withColumn("policies", F.flatten(F.transform(
+               "_policies", lambda p: F.array_repeat(p["policy_name"], p["n"].cast("int"))))))
+    ranked = with_position(per.select("resource_id", "findings", "policies", "impact"),
+                           [F.col("impact").desc(), F.col("resource_id").asc()])
+    total = ranked.agg(F.coalesce(F.sum("impact"), F.lit(0.0))).scalar()
     return ranked.select("resource_id", "findings", "policies", "impact", "rank", total.alias("total_impact"))
 
 
@@ -109,8 +119,8 @@ def findings_report(findings: DataFrame) -> DataFrame:
     rows = findings.select("finding_id", _na("policy_name"), _na("provider"), _na("service_name"),
                            F.coalesce(F.upper("severity"), F.lit("UNKNOWN")).alias("severity"),
                            _impact().alias("impact"))
-    total = findings.agg(F.coalesce(F.sum(_impact()), F.lit(0.0))).scalar()
     ranked = with_position(rows, [F.col("impact").desc(), F.col("finding_id").asc()])
+    total = ranked.agg(F.coalesce(F.sum("impact"), F.lit(0.0))).scalar()
     return ranked.select("finding_id", "policy_name", "provider", "service_name", "severity", "impact", "rank",
                          total.alias("total_impact"))
 

@@ -43,10 +43,9 @@ def latest_points(points: DataFrame) -> DataFrame:
     """
     order = F.struct("received_at", "point_id")
     return (points.groupBy("rid", "metric", "dimension", "ts")
-            .agg(F.max_by(F.struct("average", "total", "point_id", "resource_id"), order).alias("p"))
+            .agg(F.max_by(F.struct("average", "total"), order).alias("p"))
             .select("rid", "metric", "dimension", "ts",
-                    F.col("p.average").alias("average"), F.col("p.total").alias("total"),
-                    F.col("p.point_id").alias("point_id"), F.col("p.resource_id").alias("resource_id")))
+                    F.col("p.average").alias("average"), F.col("p.total").alias("total")))
 
 
 def metric_points_in_window(points: DataFrame, metrics, as_of: Column, lookback_days: int) -> DataFrame:

@@ -38,6 +38,21 @@ def vm_hour_price_book(prices: DataFrame) -> DataFrame:
                  F.min("ordinal").alias("ordinal")))
 
 
+def vm_sizing_price_book(prices: DataFrame) -> DataFrame:
+    """First Virtual Machines item per (region, size) that is not a Windows product, with
+    no unit, price-type or spot filter.
+
+    This looser book can pick a spot, low-priority, reservation or dev/test item
+    that precedes the pay-as-you-go one; it is kept for comparison with runs that
+    priced recommendations this way. ``vm_hour_price_book`` is the default.
+    """
+    eligible = prices.filter((F.col("service_name") == "Virtual Machines")
+                             & ~F.col("product_name").contains("Windows") & F.col("arm_sku_name").isNotNull())
+    return (eligible.groupBy(region_key("region").alias("region"), F.col("arm_sku_name").alias("vm_size"))
+            .agg(F.min_by("retail_price", "ordinal").alias("hourly_price"),
+                 F.min("ordinal").alias("ordinal")))
+
+
 def vm_price_lookup(book: DataFrame, targets: DataFrame, *, region_col: str | None, size_col: str,
                     out: str, fixed_region: str | None = None, ignore_case: bool = False,
                     default: float | None = 0.0) -> DataFrame:

@@ -213,17 +213,23 @@ def tagged_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Billed cost and line count per owner and environment (ids compared ignoring case)."""
+    """Billed cost and line count per owner and environment (ids compared ignoring case).
+
+    Lines are summed per resource before the join, so a resource carrying a large
+    share of all lines reaches the join as one row.
+    """
     prepare(spark)
     tables = Tables(spark, data_dir)
     owners = (tagged_rows(tables.resources)
               .groupBy(F.lower("resource_id").alias("rid"))
               .agg(F.min_by(F.struct("owner", "environment"), "resource_id").alias("o")))
-    lines = tables.cost_lines.select(F.lower(F.nullif("instance_id", F.lit(""))).alias("rid"), "pre_tax_cost")
-    joined = lines.join(owners, "rid", "left")
+    per_resource = (tables.cost_lines
+                    .groupBy(F.lower(F.nullif("instance_id", F.lit(""))).alias("rid"))
+                    .agg(F.sum("pre_tax_cost").alias("cost"), F.count(F.lit(1)).alias("n")))
+    joined = per_resource.join(owners, "rid", "left")
     return (joined.groupBy(F.coalesce(F.col("o.owner"), F.lit("unknown")).alias("owner"),
                            F.coalesce(F.col("o.environment"), F.lit("unknown")).alias("environment"))
-            .agg(F.sum("pre_tax_cost").alias("billed_cost"), F.count(F.lit(1)).alias("lines")))
+            .agg(F.sum("cost").alias("billed_cost"), F.sum("n").alias("lines")))
 
 
 def vm_hour_price_book(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -218,3 +218,11 @@ def test_cost_anomaly_rules(spark):
     assert out["spike"]["spike_multiplier"] == 3.0 and out["spike"]["billed_cost"] == 3.01
     assert out["unknown"]["billed_cost"] == 150.0 and out["unknown"]["trailing_avg_7d"] == 1.0
     assert run(spark, "cost_anomaly", cost_lines=[]) == []
+
+
+def test_sizing_price_book_variant_takes_spot_items(spark):
+    from costsieve.operators.prices import vm_hour_price_book, vm_sizing_price_book
+    prices = table(spark, "price_items", [vm_price("eastus", "Standard_D4s_v3", 0.01, 1, sku="D4s v3 Spot"),
+                                          vm_price("eastus", "Standard_D4s_v3", 0.20, 2)])
+    assert vm_sizing_price_book(prices).first()["hourly_price"] == 0.01
+    assert vm_hour_price_book(prices).first()["hourly_price"] == 0.20
