@@ -98,7 +98,9 @@ def _with_rollup(res: DataFrame, t: Tables, ctx: RunContext, metrics, how: str,
 
 def _vm_price(df: DataFrame, t: Tables, size_col: str, out: str, *, fixed_region: str | None = None,
               ignore_case: bool = False) -> DataFrame:
-    return vm_price_lookup(vm_hour_price_book(t.price_items), df, region_col="location", size_col=size_col,
+    book = t.frames.get("vm_price_book")
+    book = vm_hour_price_book(t.price_items) if book is None else book
+    return vm_price_lookup(book, df, region_col="location", size_col=size_col,
                            out=out, fixed_region=fixed_region, ignore_case=ignore_case)
 
 
@@ -196,6 +198,12 @@ def idle_premiumv2_disk_overage(t: Tables, ctx: RunContext) -> DataFrame:
                     money_round(cost, 2).alias("billed_cost"))
 
 
+def _parents(t: Tables) -> DataFrame:
+    """Distinct parent ids (lower case): a parent with millions of children is one row."""
+    return (t.resources.filter(F.col("parent_id").isNotNull())
+            .select(lower_id("parent_id").alias("rid")).distinct())
+
+
 def _listing_ok() -> Column:
     return F.coalesce(prop("listing_failed"), F.lit(False)) == F.lit(False)
 
@@ -203,7 +211,7 @@ def _listing_ok() -> Column:
 @check("empty_storage_accounts", "low", "inventory")
 def empty_storage_accounts(t: Tables, ctx: RunContext) -> DataFrame:
     accounts = of_type(t.resources, "Microsoft.Storage/storageAccounts").filter(_listing_ok())
-    empty = accounts.join(t.resources.select(lower_id("parent_id").alias("rid")), "rid", "left_anti")
+    empty = accounts.join(_parents(t), "rid", "left_anti")
     return empty.select(_rid_out(), "resource_name", "resource_group", F.col("sku_name").alias("sku"), "location",
                         F.lit(0.0).alias("billed_cost"))
 
@@ -212,7 +220,7 @@ def empty_storage_accounts(t: Tables, ctx: RunContext) -> DataFrame:
 def idle_container_registries(t: Tables, ctx: RunContext) -> DataFrame:
     regs = (of_type(t.resources, "Microsoft.ContainerRegistry/registries")
             .filter(F.col("sku_name").isin("Standard", "Premium") & _listing_ok()))
-    empty = regs.join(t.resources.select(lower_id("parent_id").alias("rid")), "rid", "left_anti")
+    empty = regs.join(_parents(t), "rid", "left_anti")
     rate = F.when(F.col("sku_name") == "Standard", F.lit(0.6666)).otherwise(F.lit(1.6666))
     return empty.select(_rid_out(), "resource_name", "resource_group", F.col("sku_name").alias("sku"), "location",
                         money_round(rate * DAYS_PER_MONTH, 2).alias("billed_cost"))
@@ -755,7 +763,8 @@ def vm_sizing_recommendation(t, ctx):
     machines = (of_type(t.resources, "Microsoft.Compute/virtualMachines")
                 .withColumn("current_size", prop("vm_size"))
                 .select("rid", "resource_id", "resource_name", "location", "current_size"))
-    return vm_rightsize(machines, t.vm_sizes, vm_hour_price_book(t.price_items))
+    book = t.frames.get("vm_price_book")
+    return vm_rightsize(machines, t.vm_sizes, vm_hour_price_book(t.price_items) if book is None else book)
 
 
 @check("premium_disk_downsize", "low", "recommendation")

@@ -29,6 +29,7 @@ from costsieve.operators.findings import merge_findings, to_findings
 from costsieve.operators.joins import join_inputs
 from costsieve.operators.ledger import normalize_ledger
 from costsieve.operators.metrics import window_rollup
+from costsieve.operators.prices import vm_hour_price_book
 from costsieve.plans.checks import CHECKS
 from costsieve.plans.context import RunContext
 from costsieve.schemas import FINDING
@@ -150,7 +151,10 @@ def run_spec(spark: SparkSession, spec: dict, ctx: RunContext, warehouse: str) -
         tables = Tables(spark, None, roles)
         if "metric_points" in roles:
             roles["metric_window"] = shared_metric_window(spark, tables, ctx, f"{warehouse}/_metric_window")
-            tables = Tables(spark, None, roles)
+        if "price_items" in roles:
+            vm_hour_price_book(roles["price_items"]).write.mode("overwrite").parquet(f"{warehouse}/_vm_price_book")
+            roles["vm_price_book"] = spark.read.parquet(f"{warehouse}/_vm_price_book")
+        tables = Tables(spark, None, roles)
         found = write_check_findings(spark, tables, ctx, checks.get("enabled", "all"), f"{warehouse}/_findings",
                                      checks.get("severity"), checks.get("parallelism", 8))
         store_name = spec.get("findings", {}).get("store")
