@@ -140,11 +140,13 @@ def run_spec(spark: SparkSession, spec: dict, ctx: RunContext, warehouse: str) -
     uses: dict[str, int] = {}
     for conf in spec.get("loads", {}).values():
         uses[conf["input"]] = uses.get(conf["input"], 0) + 1
-    for name, count in uses.items():
-        if count > 1:
-            datasets[name] = _lookup(datasets, name, "loads").persist(StorageLevel.MEMORY_AND_DISK)
+    shared = [name for name, count in uses.items() if count > 1]
+    for name in shared:
+        datasets[name] = _lookup(datasets, name, "loads").persist(StorageLevel.MEMORY_AND_DISK)
     for table, conf in spec.get("loads", {}).items():
         _load(spark, warehouse, table, conf, _lookup(datasets, conf["input"], f"load {table}"))
+    for name in shared:
+        datasets[name].unpersist()
     checks = spec.get("checks")
     if checks:
         roles = {role: _lookup(datasets, name, "checks") for role, name in checks.get("tables", {}).items()}
