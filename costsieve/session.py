@@ -20,6 +20,15 @@ JOB_SETTINGS = {
 }
 
 
+# Defaults for sessions this package creates (not forced on an existing session):
+# let adaptive execution size post-shuffle partitions by data volume rather than
+# by the default parallelism, which keeps small stages from fanning out into
+# many near-empty tasks on a shared cluster.
+SESSION_DEFAULTS = {
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "costsieve",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured for the cost jobs."""
@@ -28,6 +37,8 @@ def build_session(master: str | None = None, app_name: str = "costsieve",
         builder = builder.master(master)
     for key, value in JOB_SETTINGS.items():
         builder = builder.config(key, value)
+    for key, value in SESSION_DEFAULTS.items():
+        builder = builder.config(key, value)
     builder = builder.config("spark.ui.enabled", "false")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
