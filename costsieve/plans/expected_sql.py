@@ -611,6 +611,11 @@ FROM cost_lines WHERE {_DAY} IS NOT NULL
 GROUP BY ALL
 """
 
+USAGE_DATE_REJECTS = f"""
+SELECT count(*) FILTER (WHERE ({_DAY}) IS NULL)::BIGINT AS rejected_rows, count(*)::BIGINT AS rows
+FROM cost_lines
+"""
+
 COST_ANOMALY = f"""
 WITH d AS ({COST_DAILY}), w AS (
   SELECT *, avg(daily_cost) OVER s AS a, count(daily_cost) OVER s AS n
