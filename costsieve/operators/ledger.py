@@ -62,6 +62,22 @@ def daily_cost(ledger: DataFrame) -> DataFrame:
             .agg(F.sum("billed_cost").alias("daily_cost")))
 
 
+def cost_by_service(ledger: DataFrame) -> DataFrame:
+    """Billed cost and line count per service with its share of the total spend
+    (how concentrated spend is, e.g. one always-on service at half of the bill)."""
+    per = (ledger.groupBy("provider", "service_name")
+           .agg(F.sum("billed_cost").alias("billed_cost"), F.count(F.lit(1)).alias("lines")))
+    total = per.agg(F.sum("billed_cost")).scalar()
+    return per.withColumn("share_of_total", F.try_divide(F.col("billed_cost"), total))
+
+
+def cost_by_day(ledger: DataFrame) -> DataFrame:
+    """Billed cost per provider and usage day (rows with unreadable dates left out)."""
+    days = with_usage_day(ledger).filter(F.col("usage_day").isNotNull())
+    return (days.groupBy("provider", F.col("usage_day").alias("usage_date"))
+            .agg(F.sum("billed_cost").alias("billed_cost"), F.count(F.lit(1)).alias("lines")))
+
+
 def usage_date_rejects(ledger: DataFrame) -> DataFrame:
     """Count of ledger rows whose usage date is missing or in an unsupported layout."""
     return (with_usage_day(ledger)

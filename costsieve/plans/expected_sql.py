@@ -611,6 +611,19 @@ FROM cost_lines WHERE {_DAY} IS NOT NULL
 GROUP BY ALL
 """
 
+COST_BY_SERVICE = """
+WITH per AS (
+  SELECT 'azure' AS provider, service_name, sum(pre_tax_cost) AS billed_cost, count(*)::BIGINT AS lines
+  FROM cost_lines GROUP BY ALL
+)
+SELECT *, billed_cost / nullif((SELECT sum(billed_cost) FROM per), 0) AS share_of_total FROM per
+"""
+
+COST_BY_DAY = f"""
+SELECT 'azure' AS provider, {_DAY} AS usage_date, sum(pre_tax_cost) AS billed_cost, count(*)::BIGINT AS lines
+FROM cost_lines WHERE {_DAY} IS NOT NULL GROUP BY ALL
+"""
+
 USAGE_DATE_REJECTS = f"""
 SELECT count(*) FILTER (WHERE ({_DAY}) IS NULL)::BIGINT AS rejected_rows, count(*)::BIGINT AS rows
 FROM cost_lines

@@ -176,6 +176,18 @@ def cost_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return led.daily_cost(_ledger(tables, ctx))
 
 
+def cost_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed cost per service with its share of total spend."""
+    tables, ctx = _open(spark, data_dir)
+    return led.cost_by_service(_ledger(tables, ctx))
+
+
+def cost_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed cost per usage day."""
+    tables, ctx = _open(spark, data_dir)
+    return led.cost_by_day(_ledger(tables, ctx))
+
+
 def usage_date_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ledger rows carry a usage date that cannot be read."""
     tables, ctx = _open(spark, data_dir)
