@@ -258,8 +258,9 @@ def metrics_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     machines = of_type(tables.resources, "Microsoft.Compute/virtualMachines").select("rid", "resource_name")
     wide = hourly_utilisation(tables.metric_points, machines, ctx.ts, ctx.lookback_days)
     path = f"{run_dir(spark, 'metrics_fact')}/table"
-    sink.overwrite(wide, path)
-    return spark.read.parquet(path)
+    # Partitioned by day so readers of a window prune whole days.
+    wide.withColumn("day", F.to_date("timestamp")).write.mode("overwrite").partitionBy("day").parquet(path)
+    return spark.read.parquet(path).select(*wide.columns)
 
 
 # Grades of the right-sizing check.
@@ -391,7 +392,7 @@ def cost_export_stream(spark: SparkSession, data_dir: str, landing: str | None =
     prepare(spark)
     root = run_dir(spark, "cost_stream")
     source = landing or f"{data_dir.rstrip('/')}/cost_lines*.parquet"
-    drain(start_export_ingest(spark, source, f"{root}/table", f"{root}/checkpoint"))
+    drain(start_export_ingest(spark, source, f"{root}/table", f"{root}/checkpoint", max_files_per_trigger=1000))
     return spark.read.parquet(f"{root}/table")
 
 
@@ -402,7 +403,7 @@ def metric_stream_daily(spark: SparkSession, data_dir: str, landing: str | None
     prepare(spark)
     root = run_dir(spark, "metric_stream")
     source = landing or f"{data_dir.rstrip('/')}/metric_points*.parquet"
-    drain(start_daily_totals(spark, source, f"{root}/table", f"{root}/checkpoint"))
+    drain(start_daily_totals(spark, source, f"{root}/table", f"{root}/checkpoint", max_files_per_trigger=1000))
     return read_daily_totals(spark, f"{root}/table")
 
 

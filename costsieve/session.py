@@ -26,6 +26,10 @@ JOB_SETTINGS = {
 # many near-empty tasks on a shared cluster.
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    # Streaming state (de-duplication keys, open daily totals) lives in RocksDB on
+    # local disk and in checkpoints, not on the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
