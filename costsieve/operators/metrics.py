@@ -81,13 +81,23 @@ def rollup_of(window: DataFrame, metrics, *, how: str, name: str, keys: tuple[st
 
 def rollup(points: DataFrame, metrics, as_of: Column, lookback_days: int, *, how: str,
            name: str, keys: tuple[str, ...] = ("rid",), window: DataFrame | None = None) -> DataFrame:
-    """Per-resource rollup of the window (from ``window`` when a shared window table is given).
+    """Per-resource rollup of the window: ``how='total'`` sums totals (null as 0),
+    ``how='mean'`` averages the non-null hourly averages.
 
-    Resources without points are absent here; callers left-join and default.
+    With a shared ``window`` table (see ``window_rollup``) the rollup reads it;
+    otherwise it aggregates the de-duplicated points directly. Resources without
+    points are absent here; callers left-join and default.
     """
-    if window is None:
-        window = window_rollup(points, metrics, as_of, lookback_days)
-    return rollup_of(window, metrics, how=how, name=name, keys=keys)
+    if window is not None:
+        return rollup_of(window, metrics, how=how, name=name, keys=keys)
+    latest = metric_points_in_window(points, metrics, as_of, lookback_days)
+    if how == "total":
+        agg = F.sum(F.coalesce(F.col("total"), F.lit(0.0)))
+    elif how == "mean":
+        agg = F.avg("average")
+    else:
+        raise ValueError(f"unknown rollup {how!r}")
+    return latest.groupBy(*keys).agg(agg.alias(name))
 
 
 def hourly_utilisation(points: DataFrame, machines: DataFrame, as_of: Column, lookback_days: int) -> DataFrame:
