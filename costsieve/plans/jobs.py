@@ -13,21 +13,24 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costsieve.functions import timestamp_lit
+from costsieve.functions import money_round, timestamp_lit
 from costsieve.operators import findings as fnd
 from costsieve.operators import ledger as led
+from costsieve.operators.inventory import of_type
 from costsieve.operators.inventory import tagged_inventory as tagged_rows
 from costsieve.operators.joins import join_inputs
 from costsieve.operators.metrics import hourly_utilisation
 from costsieve.operators.prices import vm_hour_price_book as price_book
-from costsieve.operators.inventory import of_type
+from costsieve.plans import spec
 from costsieve.plans.checks import CHECKS
 from costsieve.plans.context import RunContext, run_context
-from costsieve.schemas import COST_LINES, LEDGER
+from costsieve.schemas import COST_LINES
 from costsieve.session import prepare, run_dir
 from costsieve.sinks import tables as sink
-from costsieve.sources.exports import scan_exports
+from costsieve.sources.exports import scan_exports, write_csv_exports
 from costsieve.sources.tables import Tables
+from costsieve.streaming.exports_stream import drain, start_export_ingest
+from costsieve.streaming.metrics_stream import read_daily_totals, start_daily_totals
 
 
 def _open(spark: SparkSession, data_dir: str) -> tuple[Tables, RunContext]:
@@ -197,7 +200,6 @@ def usage_date_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_export_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the billing lines as CSV export files, then scan them back with the declared
     schema: '' stays '', null stays null, timestamps keep microseconds."""
-    from costsieve.sources.exports import write_csv_exports
     prepare(spark)
     lines = Tables(spark, data_dir).cost_lines.drop("tags")
     landing = f"{run_dir(spark, 'csv_exports')}/exports"
@@ -292,7 +294,6 @@ def rightsizing_grades(cost_lines: DataFrame, hourly: DataFrame) -> DataFrame:
     idle = ((F.col("avg_cpu_percent") < 5.0) & (F.col("avg_network_in_bytes") < 50000)
             & (F.col("avg_network_out_bytes") < 50000) & (F.col("avg_disk_read_ops") < 5)
             & (F.col("avg_disk_write_ops") < 5))
-    from costsieve.functions import money_round
     return joined.select(F.lit("azure").alias("provider"), F.col("instance_id").alias("resource_id"),
                          F.lit("Virtual Machines").alias("service_name"), "billed_cost",
                          money_round("avg_cpu_percent", 2).alias("avg_cpu_percent"),
@@ -388,7 +389,6 @@ def table_preview(spark: SparkSession, data_dir: str, table: str = "findings_sto
 def cost_export_stream(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
     """Ingest landed billing export files incrementally into the cost fact table and return
     the table once the stream has drained; rerunning with the same checkpoint adds nothing twice."""
-    from costsieve.streaming.exports_stream import drain, start_export_ingest
     prepare(spark)
     root = run_dir(spark, "cost_stream")
     source = landing or f"{data_dir.rstrip('/')}/cost_lines*.parquet"
@@ -398,8 +398,6 @@ def cost_export_stream(spark: SparkSession, data_dir: str, landing: str | None =
 
 def metric_stream_daily(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
     """Stream metric points into daily per-resource totals, dropping points more than a day late."""
-    from costsieve.streaming.metrics_stream import read_daily_totals, start_daily_totals
-    from costsieve.streaming.exports_stream import drain
     prepare(spark)
     root = run_dir(spark, "metric_stream")
     source = landing or f"{data_dir.rstrip('/')}/metric_points*.parquet"
@@ -412,9 +410,8 @@ def metric_stream_daily(spark: SparkSession, data_dir: str, landing: str | None
 def spec_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the shipped spec over ``data_dir``: load the ledger, run every check and
     merge all findings into the findings store; returns the merged store."""
-    from costsieve.plans.spec import default_spec, run_spec
     tables, ctx = _open(spark, data_dir)
-    out = run_spec(spark, default_spec(data_dir), ctx, run_dir(spark, "warehouse"))
+    out = spec.run_spec(spark, spec.default_spec(data_dir), ctx, run_dir(spark, "warehouse"))
     return out["findings"]
 
 
@@ -427,7 +424,6 @@ FROM cost_lines GROUP BY service_name
 
 def adhoc_sql(spark: SparkSession, data_dir: str, sql: str = DEFAULT_ADHOC_SQL) -> DataFrame:
     """Register the landed tables as views and run SQL text over them."""
-    from costsieve.plans import spec
     prepare(spark)
     tables = Tables(spark, data_dir)
     names = ["cost_lines", "resources", "metric_points", "findings_store"]
@@ -437,6 +433,5 @@ def adhoc_sql(spark: SparkSession, data_dir: str, sql: str = DEFAULT_ADHOC_SQL)
 
 def available_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables ad-hoc SQL can read after ``adhoc_sql`` registered them."""
-    from costsieve.plans import spec
     adhoc_sql(spark, data_dir, "SELECT 1")
     return spec.list_tables(spark)
