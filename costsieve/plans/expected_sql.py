@@ -841,7 +841,7 @@ WITH p AS (
   SELECT DISTINCT point_id, lower(resource_id) AS resource_id, metric, ts, total FROM metric_points
   WHERE received_at <= ts + INTERVAL 24 HOUR
 )
-SELECT resource_id, metric, CAST(ts AS DATE) AS day, count(DISTINCT point_id)::BIGINT AS points,
+SELECT resource_id, metric, CAST(timezone('UTC', ts) AS DATE) AS day, count(DISTINCT point_id)::BIGINT AS points,
        sum(coalesce(total, 0)) AS sum_total
 FROM p GROUP BY ALL
 """
