@@ -45,7 +45,6 @@ from costsieve.plans.context import RunContext
 from costsieve.sources.tables import Tables
 
 
-
 def prop(name: str) -> Column:
     """A type-specific field of the inventory record."""
     return F.col("props")[name]
@@ -68,6 +67,7 @@ CHECKS: dict[str, Check] = {}
 
 
 def check(name: str, severity: str, family: str, impact: str = "billed_cost"):
+    """Add the decorated function to ``CHECKS`` under ``name``."""
     def register(fn):
         CHECKS[name] = Check(name, severity, family, fn, impact)
         return fn
@@ -108,6 +108,7 @@ def _vm_price(df: DataFrame, t: Tables, size_col: str, out: str, *, fixed_region
 
 @check("unattached_disks", "medium", "inventory")
 def unattached_disks(t: Tables, ctx: RunContext) -> DataFrame:
+    """Managed disks attached to no machine, priced per GiB-month."""
     d = of_type(t.resources, "Microsoft.Compute/disks").filter(prop("disk_state") == "Unattached")
     return d.select(_rid_out(), "resource_name", "resource_group", prop("size_gb").alias("size_gb"),
                     F.col("sku_name").alias("sku"), "location",
@@ -116,6 +117,7 @@ def unattached_disks(t: Tables, ctx: RunContext) -> DataFrame:
 
 @check("old_snapshots", "low", "inventory")
 def old_snapshots(t: Tables, ctx: RunContext) -> DataFrame:
+    """Disk snapshots older than 30 whole days, priced per GiB-month."""
     s = (of_type(t.resources, "Microsoft.Compute/snapshots")
          .withColumn("age_days", age_days(prop("time_created"), ctx.ts))
          .filter(F.col("age_days") > 30))
@@ -126,6 +128,7 @@ def old_snapshots(t: Tables, ctx: RunContext) -> DataFrame:
 
 @check("unassociated_public_ips", "medium", "inventory")
 def unassociated_public_ips(t: Tables, ctx: RunContext) -> DataFrame:
+    """Public IP addresses bound to no interface or gateway."""
     ips = of_type(t.resources, "Microsoft.Network/publicIPAddresses").filter(prop("ip_configuration_id").isNull())
     return ips.select(_rid_out(), "resource_name", "resource_group", F.col("sku_name").alias("sku"),
                       prop("allocation_method").alias("allocation_method"), "location",
@@ -134,6 +137,7 @@ def unassociated_public_ips(t: Tables, ctx: RunContext) -> DataFrame:
 
 @check("orphaned_nsgs", "low", "inventory")
 def orphaned_nsgs(t: Tables, ctx: RunContext) -> DataFrame:
+    """Network security groups attached to neither subnets nor interfaces (governance, no cost)."""
     n = (of_type(t.resources, "Microsoft.Network/networkSecurityGroups")
          .filter(empty_or_null(prop("subnet_ids")) & empty_or_null(prop("nic_ids"))))
     return n.select(_rid_out(), "resource_name", "resource_group", "location", F.lit(0.0).alias("billed_cost"))
@@ -141,6 +145,7 @@ def orphaned_nsgs(t: Tables, ctx: RunContext) -> DataFrame:
 
 @check("idle_nat_gateways", "medium", "inventory")
 def idle_nat_gateways(t: Tables, ctx: RunContext) -> DataFrame:
+    """NAT gateways attached to no subnet."""
     n = of_type(t.resources, "Microsoft.Network/natGateways").filter(empty_or_null(prop("subnet_ids")))
     return n.select(_rid_out(), "resource_name", "resource_group", F.col("sku_name").alias("sku"), "location",
                     _monthly(0.045).alias("billed_cost"))
@@ -152,6 +157,7 @@ def _zero(c: Column) -> Column:
 
 @check("idle_load_balancers", "medium", "inventory")
 def idle_load_balancers(t: Tables, ctx: RunContext) -> DataFrame:
+    """Load balancers with backend pools, none of which has an IP configuration."""
     pools = prop("backend_pools")
     lb = (of_type(t.resources, "Microsoft.Network/loadBalancers")
           .filter((F.coalesce(F.size(pools), F.lit(0)) > 0)
@@ -162,6 +168,7 @@ def idle_load_balancers(t: Tables, ctx: RunContext) -> DataFrame:
 
 @check("idle_app_gateways", "medium", "inventory")
 def idle_app_gateways(t: Tables, ctx: RunContext) -> DataFrame:
+    """Application gateways whose backend pools have neither addresses nor IP configurations."""
     pools = prop("backend_pools")
     gw = (of_type(t.resources, "Microsoft.Network/applicationGateways")
           .filter((F.coalesce(F.size(pools), F.lit(0)) > 0)
@@ -172,6 +179,7 @@ def idle_app_gateways(t: Tables, ctx: RunContext) -> DataFrame:
 
 @check("idle_dns_zone", "low", "inventory")
 def idle_dns_zone(t: Tables, ctx: RunContext) -> DataFrame:
+    """DNS zones holding only the default record sets."""
     z = (of_type(t.resources, "Microsoft.Network/dnszones")
          .withColumn("record_set_count", F.coalesce(prop("record_set_count"), F.lit(2)).cast("bigint"))
          .filter(F.col("record_set_count") <= 2))
@@ -180,6 +188,7 @@ def idle_dns_zone(t: Tables, ctx: RunContext) -> DataFrame:
 
 @check("idle_app_service_plans", "medium", "inventory")
 def idle_app_service_plans(t: Tables, ctx: RunContext) -> DataFrame:
+    """App Service plans hosting no sites."""
     p = of_type(t.resources, "Microsoft.Web/serverFarms").filter(_zero(prop("number_of_sites")))
     cost = F.when(F.col("sku_name") == "F1", F.lit(0.0)).otherwise(F.lit(13.14))
     return p.select(_rid_out(), "resource_name", "resource_group", F.col("sku_name").alias("sku"), "location",
@@ -188,6 +197,7 @@ def idle_app_service_plans(t: Tables, ctx: RunContext) -> DataFrame:
 
 @check("idle_premiumv2_disk_overage", "low", "inventory")
 def idle_premiumv2_disk_overage(t: Tables, ctx: RunContext) -> DataFrame:
+    """Unattached Premium SSD v2 / Ultra disks paying for IOPS or throughput above the free baseline."""
     d = (of_type(t.resources, "Microsoft.Compute/disks")
          .filter(F.col("sku_name").isin("PremiumV2_LRS", "UltraSSD_LRS") & (prop("disk_state") == "Unattached"))
          .withColumn("overage_iops", F.greatest(F.lit(0), F.coalesce(prop("iops"), F.lit(0)) - 3000).cast("bigint"))
@@ -210,6 +220,7 @@ def _listing_ok() -> Column:
 
 @check("empty_storage_accounts", "low", "inventory")
 def empty_storage_accounts(t: Tables, ctx: RunContext) -> DataFrame:
+    """Storage accounts without blob containers (accounts whose listing failed are skipped)."""
     accounts = of_type(t.resources, "Microsoft.Storage/storageAccounts").filter(_listing_ok())
     empty = accounts.join(_parents(t), "rid", "left_anti")
     return empty.select(_rid_out(), "resource_name", "resource_group", F.col("sku_name").alias("sku"), "location",
@@ -218,6 +229,7 @@ def empty_storage_accounts(t: Tables, ctx: RunContext) -> DataFrame:
 
 @check("idle_container_registries", "medium", "inventory")
 def idle_container_registries(t: Tables, ctx: RunContext) -> DataFrame:
+    """Standard and Premium registries without repositories."""
     regs = (of_type(t.resources, "Microsoft.ContainerRegistry/registries")
             .filter(F.col("sku_name").isin("Standard", "Premium") & _listing_ok()))
     empty = regs.join(_parents(t), "rid", "left_anti")
@@ -228,6 +240,7 @@ def idle_container_registries(t: Tables, ctx: RunContext) -> DataFrame:
 
 @check("idle_acr_geo_replication", "medium", "inventory")
 def idle_acr_geo_replication(t: Tables, ctx: RunContext) -> DataFrame:
+    """Premium registries paying for replicas outside their home region."""
     home = region_key("location")
     extra = F.size(F.filter(F.coalesce(prop("replica_locations"), F.array().cast("array<string>")),
                             lambda r: F.lower(F.translate(r, " ", "")) != home))
@@ -243,6 +256,7 @@ def idle_acr_geo_replication(t: Tables, ctx: RunContext) -> DataFrame:
 
 @check("idle_public_ip_prefix", "medium", "inventory")
 def idle_public_ip_prefix(t: Tables, ctx: RunContext) -> DataFrame:
+    """Public IP prefixes from which no address is allocated."""
     prefixes = of_type(t.resources, "Microsoft.Network/publicIPPrefixes")
     refs = (of_type(t.resources, "Microsoft.Network/publicIPAddresses")
             .filter(prop("public_ip_prefix_id").isNotNull())
@@ -257,6 +271,7 @@ def idle_public_ip_prefix(t: Tables, ctx: RunContext) -> DataFrame:
 
 @check("idle_container_apps_dedicated", "medium", "inventory")
 def idle_container_apps_dedicated(t: Tables, ctx: RunContext) -> DataFrame:
+    """Dedicated workload profiles of container app environments that host no apps."""
     envs = with_child_count(of_type(t.resources, "Microsoft.App/managedEnvironments"), t.resources, "app_count",
                             child_type="Microsoft.App/containerApps")
     profiles = (envs.filter(F.col("app_count") == 0)
@@ -273,6 +288,7 @@ def idle_container_apps_dedicated(t: Tables, ctx: RunContext) -> DataFrame:
 
 @check("idle_fleet_manager", "medium", "inventory+price")
 def idle_fleet_manager(t: Tables, ctx: RunContext) -> DataFrame:
+    """Fleet managers running a hub but managing no member clusters."""
     fleets = (with_child_count(of_type(t.resources, "Microsoft.ContainerService/fleets")
                                .filter(prop("has_hub") == F.lit(True)),
                                t.resources, "member_cluster_count",
@@ -291,6 +307,7 @@ def _ml_computes(t: Tables, kind: str) -> DataFrame:
 
 @check("idle_aml_compute_cluster", "high", "inventory+price")
 def idle_aml_compute_cluster(t: Tables, ctx: RunContext) -> DataFrame:
+    """Machine-learning clusters that keep nodes running at their minimum scale."""
     c = _ml_computes(t, "AmlCompute").withColumn("min_instances", prop("min_instances"))
     priced = _vm_price(c, t, "vm_size", "hourly_price_per_node")
     kept = priced.filter((F.col("min_instances") > 0) & (F.col("hourly_price_per_node") > 0))
@@ -300,6 +317,7 @@ def idle_aml_compute_cluster(t: Tables, ctx: RunContext) -> DataFrame:
 
 @check("idle_aml_compute_instance", "medium", "inventory+price")
 def idle_aml_compute_instance(t: Tables, ctx: RunContext) -> DataFrame:
+    """Running machine-learning compute instances without idle shutdown."""
     c = (_ml_computes(t, "ComputeInstance").filter(prop("state") == "Running")
          .filter(_zero(prop("idle_shutdown_minutes"))).withColumn("state", prop("state")))
     priced = _vm_price(c, t, "vm_size", "hourly_price").filter(F.col("hourly_price") > 0)
@@ -309,6 +327,7 @@ def idle_aml_compute_instance(t: Tables, ctx: RunContext) -> DataFrame:
 
 @check("idle_batch_pool", "medium", "inventory+price")
 def idle_batch_pool(t: Tables, ctx: RunContext) -> DataFrame:
+    """Batch pools keeping dedicated nodes while the account runs no jobs."""
     pools = of_type(t.resources, "Microsoft.Batch/batchAccounts/pools")
     # The active job count is account-wide: one scalar over every pool read.
     active = pools.agg(F.coalesce(F.sum(prop("active_job_count")), F.lit(0)).cast("bigint")).scalar()
@@ -324,6 +343,7 @@ def idle_batch_pool(t: Tables, ctx: RunContext) -> DataFrame:
 
 @check("stopped_not_deallocated_vms", "high", "inventory+price")
 def stopped_not_deallocated_vms(t: Tables, ctx: RunContext) -> DataFrame:
+    """Virtual machines stopped from inside the guest, still allocated and billed."""
     vms = (of_type(t.resources, "Microsoft.Compute/virtualMachines").filter(prop("power_state") == "VM stopped")
            .withColumn("vm_size", prop("vm_size")))
     priced = _vm_price(vms, t, "vm_size", "hourly_price").filter(F.col("hourly_price") > 0)
@@ -355,26 +375,31 @@ def _has_cap(name: str) -> Column:
 
 @check("cosmosdb_idle_ru", "medium", "metric")
 def cosmosdb_idle_ru(t, ctx):
+    """Cosmos DB accounts consuming under 1% of their provisioned database throughput."""
     return _cosmos(t, ctx, F.lit(True), ("sqlDatabases",))
 
 
 @check("cosmosdb_mongo_idle_ru", "medium", "metric")
 def cosmosdb_mongo_idle_ru(t, ctx):
+    """MongoDB-API Cosmos accounts consuming under 1% of provisioned throughput."""
     return _cosmos(t, ctx, F.col("kind") == "MongoDB", ("mongodbDatabases",))
 
 
 @check("cosmosdb_cassandra_idle_ru", "medium", "metric")
 def cosmosdb_cassandra_idle_ru(t, ctx):
+    """Cassandra-API Cosmos accounts consuming under 1% of provisioned keyspace throughput."""
     return _cosmos(t, ctx, _has_cap("EnableCassandra"), ("cassandraKeyspaces",))
 
 
 @check("cosmosdb_table_idle_ru", "medium", "metric")
 def cosmosdb_table_idle_ru(t, ctx):
+    """Table-API Cosmos accounts consuming under 1% of provisioned table throughput."""
     return _cosmos(t, ctx, _has_cap("EnableTable"), ("tables",))
 
 
 @check("cosmosdb_gremlin_idle_ru", "medium", "metric")
 def cosmosdb_gremlin_idle_ru(t, ctx):
+    """Gremlin-API Cosmos accounts consuming under 1% of database plus graph throughput."""
     return _cosmos(t, ctx, _has_cap("EnableGremlin"), ("gremlinDatabases", "gremlinGraphs"))
 
 
@@ -394,6 +419,7 @@ def _idle_total(t: Tables, ctx: RunContext, resource_type: str, metrics, total_n
 
 @check("idle_bastion", "medium", "metric")
 def idle_bastion(t, ctx):
+    """Bastion hosts with no sessions in the lookback window."""
     sku = F.col("sku")
     cost = (F.when(sku == "Standard", _monthly(0.29)).when(sku == "Premium", _monthly(0.45))
             .otherwise(_monthly(0.19)))
@@ -404,6 +430,7 @@ def idle_bastion(t, ctx):
 
 @check("idle_firewall", "high", "metric")
 def idle_firewall(t, ctx):
+    """Firewalls that processed no data in the lookback window."""
     tier = F.col("tier")
     cost = (F.when(tier == "Basic", _monthly(0.395)).when(tier == "Premium", _monthly(1.75))
             .otherwise(_monthly(1.25)))
@@ -414,6 +441,7 @@ def idle_firewall(t, ctx):
 
 @check("idle_front_door", "medium", "metric")
 def idle_front_door(t, ctx):
+    """Front Door profiles that served no requests in the lookback window."""
     cost = money_round(F.when(F.col("sku").contains("Premium"), F.lit(412.50)).otherwise(F.lit(35.0)), 2)
     return _idle_total(t, ctx, "Microsoft.Cdn/profiles", ["RequestCount"], "total_requests",
                        ["resource_name", "sku", "total_requests"], cost,
@@ -422,6 +450,7 @@ def idle_front_door(t, ctx):
 
 @check("idle_eventhub", "medium", "metric")
 def idle_eventhub(t, ctx):
+    """Standard Event Hubs namespaces that received no messages."""
     return _idle_total(t, ctx, "Microsoft.EventHub/namespaces", ["IncomingMessages"], "total_incoming_messages",
                        ["resource_name", "throughput_units", "total_incoming_messages"],
                        _monthly(F.col("throughput_units") * F.lit(0.03)),
@@ -431,6 +460,7 @@ def idle_eventhub(t, ctx):
 
 @check("idle_servicebus_premium", "high", "metric")
 def idle_servicebus_premium(t, ctx):
+    """Premium Service Bus namespaces that received no messages."""
     return _idle_total(t, ctx, "Microsoft.ServiceBus/namespaces", ["IncomingMessages"], "total_incoming_messages",
                        ["resource_name", "messaging_units", "total_incoming_messages"],
                        _monthly(F.col("messaging_units") * F.lit(0.9275)),
@@ -440,6 +470,7 @@ def idle_servicebus_premium(t, ctx):
 
 @check("idle_signalr", "medium", "metric")
 def idle_signalr(t, ctx):
+    """Paid SignalR services without connections."""
     rate = F.when(F.col("sku").contains("Premium"), F.lit(2.00)).otherwise(F.lit(1.61))
     return _idle_total(t, ctx, "Microsoft.SignalRService/SignalR", ["ConnectionCount"], "total_connections",
                        ["resource_name", "sku", "unit_count", "total_connections"],
@@ -451,6 +482,7 @@ def idle_signalr(t, ctx):
 
 @check("idle_static_web_app", "low", "metric")
 def idle_static_web_app(t, ctx):
+    """Standard static web apps without site hits."""
     return _idle_total(t, ctx, "Microsoft.Web/staticSites", ["SiteHits"], "total_hits",
                        ["resource_name", "sku", "total_hits"], money_round(F.lit(9.0), 2),
                        where=F.lower(F.col("sku_name")) == "standard",
@@ -459,6 +491,7 @@ def idle_static_web_app(t, ctx):
 
 @check("idle_managed_grafana", "low", "metric")
 def idle_managed_grafana(t, ctx):
+    """Standard managed Grafana workspaces without HTTP requests."""
     return _idle_total(t, ctx, "Microsoft.Dashboard/grafana", ["HttpRequestCount"], "total_requests",
                        ["resource_name", "sku", "total_requests"], _monthly(0.042808),
                        where=F.lower(F.col("sku_name")) == "standard",
@@ -467,6 +500,7 @@ def idle_managed_grafana(t, ctx):
 
 @check("idle_app_configuration", "low", "metric")
 def idle_app_configuration(t, ctx):
+    """Paid App Configuration stores without incoming requests."""
     rate = F.when(F.col("sku") == "Premium", F.lit(9.60)).otherwise(F.lit(1.20))
     return _idle_total(t, ctx, "Microsoft.AppConfiguration/configurationStores", ["HttpIncomingRequestCount"],
                        "total_requests", ["resource_name", "sku", "total_requests"],
@@ -477,6 +511,7 @@ def idle_app_configuration(t, ctx):
 
 @check("idle_apim", "medium", "metric+price")
 def idle_apim(t, ctx):
+    """Non-Consumption API Management services without requests, priced per unit from the price book."""
     def prepare(r):
         r = (r.withColumn("sku", F.col("sku_name"))
              .withColumn("unit_count", F.coalesce(F.nullif(F.col("sku_capacity"), F.lit(0)), F.lit(1)).cast("bigint")))
@@ -493,12 +528,14 @@ def idle_apim(t, ctx):
 
 @check("idle_private_endpoints", "low", "metric")
 def idle_private_endpoints(t, ctx):
+    """Private endpoints that moved no bytes in either direction."""
     return _idle_total(t, ctx, "Microsoft.Network/privateEndpoints", ["PEBytesIn", "PEBytesOut"], "total_bytes",
                        ["resource_name", "total_bytes"], _monthly(0.01))
 
 
 @check("idle_managed_hsm", "high", "metric")
 def idle_managed_hsm(t, ctx):
+    """Managed HSM pools with a known hourly price and no API hits."""
     return _idle_total(t, ctx, "Microsoft.KeyVault/managedHSMs", ["ServiceApiHit"], "operation_count",
                        ["resource_name", "sku", "hourly_price", "operation_count"],
                        _monthly(F.col("hourly_price")),
@@ -510,6 +547,7 @@ def idle_managed_hsm(t, ctx):
 
 @check("idle_health_data_fhir", "medium", "metric")
 def idle_health_data_fhir(t, ctx):
+    """FHIR services without requests, priced for the lookback window only."""
     cost = money_round(F.lit(0.40) * 24 * F.lit(ctx.lookback_days), 2)
     return _idle_total(t, ctx, "Microsoft.HealthcareApis/workspaces/fhirservices", ["TotalRequests"],
                        "total_requests", ["resource_name", "workspace_name", "total_requests"], cost,
@@ -520,6 +558,7 @@ def idle_health_data_fhir(t, ctx):
 
 @check("idle_traffic_manager", "low", "metric")
 def idle_traffic_manager(t, ctx):
+    """Traffic Manager profiles whose endpoints answered no queries."""
     eps = prop("endpoints")
 
     def prepare(r):
@@ -535,6 +574,7 @@ def idle_traffic_manager(t, ctx):
 
 @check("log_analytics_idle_commitment", "high", "metric")
 def log_analytics_idle_commitment(t, ctx):
+    """Log Analytics commitment tiers ingesting under 20% of the reserved daily volume."""
     if ctx.lookback_days <= 0:
         raise ValueError("the ingestion check needs a lookback of at least one day")
     reserved = F.col("reserved_gb_per_day")
@@ -557,6 +597,7 @@ def _idle_mean(res: DataFrame, t: Tables, ctx: RunContext, metrics, mean_name: s
 
 @check("idle_vmss", "medium", "metric+price")
 def idle_vmss(t, ctx):
+    """Scale sets averaging under 10% CPU, priced at the pay-as-you-go hourly rate."""
     res = (of_type(t.resources, "Microsoft.Compute/virtualMachineScaleSets")
            .withColumn("vm_size", prop("vm_size"))
            .withColumn("instance_count", F.coalesce(F.col("sku_capacity"), F.lit(1)).cast("bigint")))
@@ -569,6 +610,7 @@ def idle_vmss(t, ctx):
 
 @check("aks_idle_nodepool", "medium", "metric+price")
 def aks_idle_nodepool(t, ctx):
+    """AKS node pools whose scale sets average under 10% CPU, priced per node."""
     clusters = (of_type(t.resources, "Microsoft.ContainerService/managedClusters")
                 .select(F.col("rid").alias("cluster_rid"), prop("agent_pools").alias("agent_pools")))
     sets = (t.resources.filter(F.lower(F.col("resource_type")) == "microsoft.compute/virtualmachinescalesets")
@@ -594,6 +636,7 @@ SEARCH_TIER_RATES = {"basic": 0.101, "standard": 0.348, "standard2": 1.344, "sta
 
 @check("idle_ai_search", "medium", "metric")
 def idle_ai_search(t, ctx):
+    """Search services answering no queries, priced by tier, replicas and partitions."""
     rates = F.create_map(*[x for k, v in SEARCH_TIER_RATES.items() for x in (F.lit(k), F.lit(v))])
     res = (of_type(t.resources, "Microsoft.Search/searchServices")
            .withColumn("tier", F.col("sku_name"))
@@ -610,6 +653,7 @@ def idle_ai_search(t, ctx):
 
 @check("idle_container_instances", "medium", "metric")
 def idle_container_instances(t, ctx):
+    """Always-restarting container groups using under 5% of the first container's CPU request."""
     first = F.get(prop("containers"), 0)
     res = (of_type(t.resources, "Microsoft.ContainerInstance/containerGroups")
            .filter(prop("restart_policy") == "Always")
@@ -624,6 +668,7 @@ def idle_container_instances(t, ctx):
 
 @check("idle_vpn_gateway", "medium", "metric+price")
 def idle_vpn_gateway(t, ctx):
+    """VPN gateways with zero mean bandwidth, priced from the price book."""
     res = (of_type(t.resources, "Microsoft.Network/virtualNetworkGateways")
            .filter(prop("gateway_type") == "Vpn").withColumn("sku", F.col("sku_name")))
     res = match_first_price(res, t.price_items, region_col="location",
@@ -648,11 +693,13 @@ def _flexible_server(t: Tables, ctx: RunContext, resource_type: str, engine: str
 
 @check("mysql_idle_flexible", "medium", "metric+price")
 def mysql_idle_flexible(t, ctx):
+    """MySQL flexible servers averaging under 5% CPU that have a price."""
     return _flexible_server(t, ctx, "Microsoft.DBforMySQL/flexibleServers", "MySQL")
 
 
 @check("postgres_idle_flexible", "medium", "metric+price")
 def postgres_idle_flexible(t, ctx):
+    """PostgreSQL flexible servers averaging under 5% CPU that have a price."""
     return _flexible_server(t, ctx, "Microsoft.DBforPostgreSQL/flexibleServers", "PostgreSQL")
 
 
@@ -662,6 +709,7 @@ PTU_SKUS = ("GlobalProvisionedManaged", "DataZoneProvisionedManaged", "Provision
 
 @check("idle_openai_ptu", "high", "metric")
 def idle_openai_ptu(t, ctx):
+    """Provisioned-throughput model deployments that processed no tokens."""
     deployments = (of_type(t.resources, "Microsoft.CognitiveServices/accounts")
                    .filter(F.col("kind") == "OpenAI")
                    .select("rid", F.explode(prop("deployments")).alias("d"))
@@ -699,6 +747,7 @@ ELASTIC_PREMIUM_SPECS = {"EP1": (1, 3.5), "EP2": (2, 7), "EP3": (4, 14)}
 
 @check("idle_functions_premium_min_instances", "medium", "metric")
 def idle_functions_premium_min_instances(t, ctx):
+    """Elastic Premium plans keeping pre-warmed instances whose apps ran under 10 executions."""
     vcpu = F.lit(ELASTIC_PREMIUM_SPECS["EP1"][0])
     mem = F.lit(ELASTIC_PREMIUM_SPECS["EP1"][1])
     for sku, (c, m) in reversed(list(ELASTIC_PREMIUM_SPECS.items())):
@@ -718,6 +767,7 @@ def idle_functions_premium_min_instances(t, ctx):
 
 @check("idle_logic_apps_standard", "medium", "metric")
 def idle_logic_apps_standard(t, ctx):
+    """Workflow Standard plans whose apps completed under 5 workflow runs."""
     plans = (of_type(t.resources, "Microsoft.Web/serverFarms")
              .filter(F.col("sku_tier") == "WorkflowStandard")
              .withColumn("sku", F.col("sku_name"))
@@ -733,6 +783,7 @@ def idle_logic_apps_standard(t, ctx):
 
 @check("redis_idle", "low", "per-point")
 def redis_idle(t, ctx):
+    """Redis caches averaging under one connected client, priced from the price book."""
     caches = of_type(t.resources, "Microsoft.Cache/Redis")
     caches = match_first_price(caches, t.price_items, region_col="location",
                                keys={"sku_name": F.concat(F.col("sku_tier"), F.col("sku_capacity").cast("string"))},
@@ -749,6 +800,7 @@ def redis_idle(t, ctx):
 
 @check("sql_dtu_underutilized", "low", "per-point")
 def sql_dtu_underutilized(t, ctx):
+    """DTU-model SQL databases averaging under 10% DTU use."""
     dbs = (of_type(t.resources, "Microsoft.Sql/servers/databases")
            .filter((F.col("resource_name") != "master") & prop("edition").isin("Basic", "Standard", "Premium")))
     per_db = _rollup(t, ctx, ["dtu_consumption_percent"], "mean", "avg_dtu_percent")
@@ -760,6 +812,7 @@ def sql_dtu_underutilized(t, ctx):
 
 @check("vm_sizing_recommendation", "low", "recommendation", impact="estimated_monthly_savings_usd")
 def vm_sizing_recommendation(t, ctx):
+    """A smaller VM size per machine and the monthly saving it brings."""
     machines = (of_type(t.resources, "Microsoft.Compute/virtualMachines")
                 .withColumn("current_size", prop("vm_size"))
                 .select("rid", "resource_id", "resource_name", "location", "current_size"))
@@ -769,6 +822,7 @@ def vm_sizing_recommendation(t, ctx):
 
 @check("premium_disk_downsize", "low", "recommendation")
 def premium_disk_downsize(t, ctx):
+    """Small Premium SSD disks priced against the Standard SSD tier of the same size."""
     return disk_downsize(of_type(t.resources, "Microsoft.Compute/disks"), t.price_items)
 
 
@@ -780,6 +834,7 @@ WASTED_CONCLUSIONS = ("failure", "cancelled", "timed_out")
 
 @check("github_wasted_actions_minutes", "low", "run-log")
 def github_wasted_actions_minutes(t, ctx, lookback_days: int = 30, min_runs: int = 3):
+    """CI minutes spent by workflows that failed, were cancelled or timed out at least three times."""
     start = ctx.ts - F.make_interval(days=F.lit(lookback_days))
     runs = (t.workflow_runs
             .filter(F.col("conclusion").isin(*WASTED_CONCLUSIONS))
@@ -803,19 +858,23 @@ def _ledger(t: Tables, ctx: RunContext) -> DataFrame:
 
 @check("cost_anomaly", "high", "ledger")
 def cost_anomaly(t, ctx):
+    """Resource-service days spending over three times their trailing seven-row average."""
     return led.cost_anomalies(led.daily_cost(_ledger(t, ctx)))
 
 
 @check("unallocated_costs", "high", "ledger")
 def unallocated_costs(t, ctx):
+    """Every ledger line above 10, reported as an unallocated cost (the test is on cost only)."""
     return led.unallocated_costs(_ledger(t, ctx), ctx.ts)
 
 
 @check("zero_utilization", "medium", "ledger")
 def zero_utilization(t, ctx):
+    """Positive virtual-machine ledger lines (no metric test is made)."""
     return led.zero_utilization(_ledger(t, ctx))
 
 
 @check("untagged_resources", "low", "inventory")
 def untagged_resources(t, ctx):
+    """Resources without any tags (governance, no cost)."""
     return untagged(t.resources)
