@@ -104,7 +104,7 @@ def _findings_of(tables: Tables, ctx: RunContext, name: str, severity: dict | No
 
 
 def write_check_findings(spark: SparkSession, tables: Tables, ctx: RunContext, enabled, staging: str,
-                         severity: dict | None = None, parallelism: int = 8) -> DataFrame:
+                         severity: dict | None = None, parallelism: int = 16) -> DataFrame:
     """Run each enabled check as its own job, writing its findings to ``staging/<check>``.
 
     Checks are independent, so their jobs are planned and submitted from several
@@ -158,7 +158,7 @@ def run_spec(spark: SparkSession, spec: dict, ctx: RunContext, warehouse: str) -
             roles["vm_price_book"] = spark.read.parquet(f"{warehouse}/_vm_price_book")
         tables = Tables(spark, None, roles)
         found = write_check_findings(spark, tables, ctx, checks.get("enabled", "all"), f"{warehouse}/_findings",
-                                     checks.get("severity"), checks.get("parallelism", 8))
+                                     checks.get("severity"), checks.get("parallelism", 16))
         store_name = spec.get("findings", {}).get("store")
         root = f"{warehouse}/findings_store"
         existing = _lookup(datasets, store_name, "findings") if store_name else found.limit(0)

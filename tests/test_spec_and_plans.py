@@ -83,3 +83,23 @@ def test_usage_date_rejects_are_counted(spark, sf_small):
     readable = jobs.cost_daily(spark, sf_small).agg(F.sum("daily_cost")).first()[0]
     assert row["rows"] == lines.count() and 0 < row["rejected_rows"] < row["rows"]
     assert readable is not None
+
+
+def test_spec_load_modes(spark, scratch):
+    from costsieve.sinks import tables as sink
+    folder = os.path.join(scratch, f"loads-{uuid.uuid4().hex[:6]}")
+    src = os.path.join(folder, "src")
+    spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint").write.parquet(src)
+    warehouse = os.path.join(folder, "wh")
+
+    def load(mode, keys=None):
+        spec = {"sources": {"s": {"format": "parquet", "path": src}},
+                "loads": {"t": {"input": "s", "mode": mode, **({"keys": keys} if keys else {})}}}
+        run_spec(spark, spec, CTX, warehouse)
+        return sorted(map(tuple, sink.read_version(spark, os.path.join(warehouse, "t")).collect()))
+
+    assert load("overwrite") == [("a", 1), ("b", 2)]
+    assert load("append") == [("a", 1), ("a", 1), ("b", 2), ("b", 2)]
+    assert load("merge", ["k"]) == [("a", 1), ("b", 2)]
+    with pytest.raises(ValueError):
+        load("upsert")
