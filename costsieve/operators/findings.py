@@ -103,6 +103,16 @@ def findings_summary(findings: DataFrame, min_findings: int = 1) -> DataFrame:
     return ranked.select("resource_id", "findings", "policies", "impact", "rank", total.alias("total_impact"))
 
 
+def findings_by_policy(findings: DataFrame) -> DataFrame:
+    """Per policy: number of findings, resources affected and summed impact, with the
+    severity spellings normalised to upper case."""
+    return (findings.groupBy("policy_name")
+            .agg(F.count(F.lit(1)).alias("findings"),
+                 F.count_distinct(F.nullif(F.col("resource_id"), F.lit(""))).alias("resources"),
+                 F.sum(_impact()).alias("impact"),
+                 F.array_sort(F.collect_set(F.upper("severity"))).alias("severities")))
+
+
 def findings_by_severity(findings: DataFrame, severity: str | None = None) -> DataFrame:
     """Findings of one severity, compared ignoring case; every finding without one."""
     if severity is None:

@@ -739,6 +739,12 @@ SELECT count(*)::BIGINT AS findings, coalesce(sum(coalesce(estimated_impact, 0))
 FROM findings_store
 """
 
+FINDINGS_BY_POLICY = """
+SELECT policy_name, count(*)::BIGINT AS findings, count(DISTINCT nullif(resource_id, ''))::BIGINT AS resources,
+       sum(coalesce(estimated_impact, 0.0)) AS impact, list_sort(list(DISTINCT upper(severity))) AS severities
+FROM findings_store GROUP BY 1
+"""
+
 FINDINGS_BY_SEVERITY = "SELECT * FROM findings_store WHERE lower(severity) = 'high'"
 
 FINDINGS_SUMMARY = """

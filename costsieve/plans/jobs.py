@@ -340,6 +340,12 @@ def findings_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return fnd.findings_totals(Tables(spark, data_dir).findings_store)
 
 
+def findings_by_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored findings counted and summed per policy."""
+    prepare(spark)
+    return fnd.findings_by_policy(Tables(spark, data_dir).findings_store)
+
+
 def findings_by_severity(spark: SparkSession, data_dir: str, severity: str | None = "high") -> DataFrame:
     """Stored findings of one severity, matched ignoring case."""
     prepare(spark)

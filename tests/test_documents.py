@@ -131,3 +131,13 @@ def test_csv_exports_scan_requires_files(spark, scratch):
     import pytest
     with pytest.raises(Exception):
         scan_exports(spark, path, fmt="csv", suffix=".nomatch")
+
+
+def test_csv_export_scan_is_an_exact_round_trip(spark, sf_small):
+    from costsieve.plans import jobs
+    back = jobs.csv_export_scan(spark, sf_small)
+    source = spark.read.parquet(os.path.join(sf_small, "cost_lines.parquet")).drop("tags")
+    assert back.count() == source.count()
+    assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
+    empties = source.filter(F.col("instance_id") == "").count()
+    assert empties > 0 and back.filter(F.col("instance_id") == "").count() == empties
