@@ -83,7 +83,9 @@ def parse_usage_date(c: str | Column) -> Column:
     """
     c = col(c)
     shaped = c.rlike(r"^\d{4}-\d{2}-\d{2}(T.*)?$")
-    return F.when(shaped, F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
+    # The shape test leaves only ISO dates, so a plain (formatter-free) cast reads them;
+    # impossible days such as 2026-02-30 become null.
+    return F.when(shaped, F.substring(c, 1, 10).try_cast("date"))
 
 
 def whole_number(c: str | Column) -> Column:
