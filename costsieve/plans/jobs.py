@@ -209,7 +209,13 @@ def csv_export_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventory_cost_join(spark: SparkSession, data_dir: str, keys: str | list[str] = "resource_id",
                         strategy: str = "left") -> DataFrame:
-    """Billing lines joined to the inventory on the resource id (left outer by default)."""
+    """Billing lines joined to the inventory on the resource id (left outer by default).
+
+    Every line is kept, so nothing can be summed before the join. A resource that
+    carries a large share of the lines meets a single inventory row: the planner
+    broadcasts the inventory when it is small, and otherwise adaptive execution
+    splits the oversized partition of the lines across tasks.
+    """
     prepare(spark)
     tables = Tables(spark, data_dir)
     left = tables.cost_lines.select("line_id", F.col("instance_id").alias("resource_id"),

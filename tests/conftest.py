@@ -17,10 +17,8 @@ def spark():
     from costsieve.session import build_session
     session = build_session("local[4]", app_name="costsieve-tests", shuffle_partitions=4,
                             extra={"spark.ui.showConsoleProgress": "false", "spark.ui.enabled": "false"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="costsieve-test-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="costsieve-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
