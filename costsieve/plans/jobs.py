@@ -398,23 +398,33 @@ def table_preview(spark: SparkSession, data_dir: str, table: str = "findings_sto
 
 # ---------------------------------------------------------------------- streaming jobs
 
-def cost_export_stream(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
+def cost_export_stream(spark: SparkSession, data_dir: str, landing: str | None = None, table: str | None = None,
+                       checkpoint: str | None = None) -> DataFrame:
     """Ingest landed billing export files incrementally into the cost fact table and return
-    the table once the stream has drained; rerunning with the same checkpoint adds nothing twice."""
+    the table once the stream has drained.
+
+    Pass the same ``table`` and ``checkpoint`` on every run to resume where the
+    previous run stopped: files already read are skipped and no line is written
+    twice. Without them the run starts a fresh table under the shared folder.
+    """
     prepare(spark)
     root = run_dir(spark, "cost_stream")
     source = landing or f"{data_dir.rstrip('/')}/cost_lines*.parquet"
-    drain(start_export_ingest(spark, source, f"{root}/table", f"{root}/checkpoint", max_files_per_trigger=1000))
-    return spark.read.parquet(f"{root}/table")
+    table = table or f"{root}/table"
+    drain(start_export_ingest(spark, source, table, checkpoint or f"{root}/checkpoint", max_files_per_trigger=1000))
+    return spark.read.parquet(table)
 
 
-def metric_stream_daily(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
-    """Stream metric points into daily per-resource totals, dropping points more than a day late."""
+def metric_stream_daily(spark: SparkSession, data_dir: str, landing: str | None = None, table: str | None = None,
+                        checkpoint: str | None = None) -> DataFrame:
+    """Stream metric points into daily per-resource totals, dropping points more than a day
+    late; ``table`` and ``checkpoint`` resume an earlier run as for the export stream."""
     prepare(spark)
     root = run_dir(spark, "metric_stream")
     source = landing or f"{data_dir.rstrip('/')}/metric_points*.parquet"
-    drain(start_daily_totals(spark, source, f"{root}/table", f"{root}/checkpoint", max_files_per_trigger=1000))
-    return read_daily_totals(spark, f"{root}/table")
+    table = table or f"{root}/table"
+    drain(start_daily_totals(spark, source, table, checkpoint or f"{root}/checkpoint", max_files_per_trigger=1000))
+    return read_daily_totals(spark, table)
 
 
 # ------------------------------------------------------------------ spec runs and SQL

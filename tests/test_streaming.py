@@ -54,3 +54,13 @@ def test_metric_stream_drops_late_points_and_counts_copies_once(spark, scratch):
     rows = [tuple(r) for r in read_daily_totals(spark, out).collect()]
     day = (AS_OF - dt.timedelta(hours=30)).date()
     assert rows == [(rid.lower(), "cpu", day, 4, 10.0)]
+
+
+def test_stream_jobs_resume_from_their_checkpoint(spark, sf_small, scratch):
+    from costsieve.plans import jobs
+    root = os.path.join(scratch, f"resume-{uuid.uuid4().hex[:6]}")
+    kw = {"table": os.path.join(root, "table"), "checkpoint": os.path.join(root, "checkpoint")}
+    first = jobs.cost_export_stream(spark, sf_small, **kw).count()
+    again = jobs.cost_export_stream(spark, sf_small, **kw).count()
+    lines = spark.read.parquet(os.path.join(sf_small, "cost_lines.parquet"))
+    assert first == again == lines.select("line_id", "export_file").distinct().count()
