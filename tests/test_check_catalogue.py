@@ -329,3 +329,20 @@ def test_untagged_and_ledger_checks(spark):
     unalloc = run(spark, "unallocated_costs", cost_lines=lines)
     assert len(unalloc) == 2 and len({r["resource_id"] for r in unalloc}) == 2
     assert all(r["resource_id"].startswith("res-") and r["usage_date"].isoformat() == "2026-03-01" for r in unalloc)
+
+
+def test_prices_of_the_shipped_policy_cases(spark):
+    prices = [vm_price("eastus", "Standard_D2s_v3", 0.0777, 1), vm_price("eastus", "Standard_DS3_v2", 0.293, 2),
+              price_item("eastus", "Standard Unit", 0.9407, 3)]
+    cluster = resource("Microsoft.ContainerService/managedClusters", "aks", props={"agent_pools": [
+        {"name": "pool", "vm_size": "Standard_D2s_v3", "node_count": 2}]})
+    vmss = resource("Microsoft.Compute/virtualMachineScaleSets", "aks-pool-1", parent_id=cluster["resource_id"])
+    assert run(spark, "aks_idle_nodepool", [cluster, vmss], prices=prices)[0]["billed_cost"] == 113.44
+    fleet = resource("Microsoft.ContainerService/fleets", "fleet", props={"has_hub": True})
+    assert run(spark, "idle_fleet_manager", [fleet], prices=prices)[0]["billed_cost"] == 213.89
+    apim = resource("Microsoft.ApiManagement/service", "apim", sku_name="Standard", sku_capacity=2)
+    assert run(spark, "idle_apim", [apim], prices=prices)[0]["billed_cost"] == 1373.42
+    snap = resource("Microsoft.Compute/snapshots", "snap", props={"time_created": "2025-01-01T00:00:00Z", "size_gb": 33})
+    assert run(spark, "old_snapshots", [snap])[0]["billed_cost"] == 1.65
+    reg = resource("Microsoft.ContainerRegistry/registries", "reg", sku_name="Premium")
+    assert run(spark, "idle_container_registries", [reg])[0]["billed_cost"] == 50.0
