@@ -23,9 +23,13 @@ def window_points(points: DataFrame, metrics: list[str] | tuple[str, ...] | None
     """Points of the given metrics (all when None) with ``as_of - lookback <= ts < as_of``.
 
     Metric names are exact. Both predicates reach the parquet scan as pushed
-    filters, so only the window's row groups are read.
+    filters, so only the window's row groups are read. When the points are
+    landed in folders by a ``day`` column (UTC date of ``ts``), the window also
+    bounds that column, so folders of other days are never listed or opened.
     """
     start = as_of - F.make_interval(days=F.lit(lookback_days))
+    if "day" in points.columns:
+        points = points.filter((F.col("day") >= F.to_date(start)) & (F.col("day") <= F.to_date(as_of)))
     if metrics is not None:
         points = points.filter(F.col("metric").isin(list(metrics)))
     return (points

@@ -103,3 +103,17 @@ def test_spec_load_modes(spark, scratch):
     assert load("merge", ["k"]) == [("a", 1), ("b", 2)]
     with pytest.raises(ValueError):
         load("upsert")
+
+
+def test_points_landed_by_day_prune_whole_days(spark, sf_small, scratch):
+    from costsieve.operators.metrics import rollup
+    from costsieve.functions import timestamp_lit
+    points = spark.read.parquet(os.path.join(sf_small, "metric_points.parquet"))
+    path = os.path.join(scratch, f"points-by-day-{uuid.uuid4().hex[:6]}")
+    points.withColumn("day", F.to_date("ts")).write.partitionBy("day").parquet(path)
+    by_day = spark.read.parquet(path)
+    as_of = timestamp_lit("2026-03-01 00:00:00")
+    got = rollup(by_day, ["Percentage CPU"], as_of, 1, how="mean", name="cpu")
+    want = rollup(points, ["Percentage CPU"], as_of, 1, how="mean", name="cpu")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert "PartitionFilters: [isnotnull(day" in plan_text(got)
