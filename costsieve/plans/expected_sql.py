@@ -611,6 +611,11 @@ FROM cost_lines WHERE {_DAY} IS NOT NULL
 GROUP BY ALL
 """
 
+ADHOC_SQL = """
+SELECT service_name, count(*)::BIGINT AS lines, sum(pre_tax_cost) AS billed_cost
+FROM cost_lines GROUP BY service_name
+"""
+
 COST_BY_SERVICE = """
 WITH per AS (
   SELECT 'azure' AS provider, service_name, sum(pre_tax_cost) AS billed_cost, count(*)::BIGINT AS lines
