@@ -32,7 +32,7 @@ from costsieve.operators.metrics import window_rollup
 from costsieve.operators.prices import vm_hour_price_book
 from costsieve.plans.checks import CHECKS
 from costsieve.plans.context import RunContext
-from costsieve.schemas import FINDING
+from costsieve.schemas import FINDING, LANDED_TABLES
 from costsieve.sinks import tables as sink
 from costsieve.sources.tables import Tables
 
@@ -170,7 +170,8 @@ def run_spec(spark: SparkSession, spec: dict, ctx: RunContext, warehouse: str) -
 def default_spec(data_dir: str) -> dict:
     """The shipped run over one data folder: ledger load, inventory join, all checks."""
     def src(name):
-        return {"format": "parquet", "path": f"{data_dir.rstrip('/')}/{name}.parquet"}
+        return {"format": "parquet", "path": f"{data_dir.rstrip('/')}/{name}.parquet",
+                "schema": LANDED_TABLES.get(name)}
     names = ["cost_lines", "resources", "metric_points", "price_items", "vm_sizes", "workflow_runs",
              "findings_store"]
     return {

@@ -6,6 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costsieve.schemas import LANDED_TABLES
+
 TABLES = (
     "cost_lines",
     "resources",
@@ -23,8 +25,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table; column pruning and filters reach the parquet scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one landed table with its declared schema; column pruning and filters
+    reach the parquet scan. Tables without a declared schema are read as found."""
+    schema = LANDED_TABLES.get(name)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 class Tables:
