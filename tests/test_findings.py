@@ -87,7 +87,9 @@ def test_digest_lines_and_empty_store(spark):
     assert row["lines"][1] == "- p1 (unknown): HIGH - $0.00" and len(row["lines"]) == 5
     empty = fnd.findings_digest(s.limit(0)).first()
     assert (empty["findings"], empty["total_impact"], empty["lines"]) == (0, 0.0, [])
-    assert "1 open" not in fnd.digest_text(fnd.findings_digest(s)).first()["text"]
+    text = fnd.digest_text(fnd.findings_digest(s)).first()["text"]
+    assert text.splitlines()[0] == "Cost findings: 7 open, $1,234.50 at risk"
+    assert text.splitlines()[1:] == row["lines"]
 
 
 def test_report_defaults(spark):

@@ -45,3 +45,10 @@ def test_spec_run_all_merges_every_check_into_the_store(spark, sf_small):
     # One finding per key among the new ones, and every check that flags rows is present.
     assert len(new_keys) == len(new)
     assert {"cost_anomaly", "zero_utilization", "untagged_resources"} <= {r["policy_name"] for r in new}
+
+
+def test_cost_by_service_shares_add_up(spark, sf_small):
+    rows = jobs.cost_by_service(spark, sf_small).collect()
+    assert abs(sum(r["share_of_total"] for r in rows if r["share_of_total"] is not None) - 1.0) < 1e-9
+    lines = spark.read.parquet(os.path.join(sf_small, "cost_lines.parquet")).count()
+    assert sum(r["lines"] for r in rows) == lines
