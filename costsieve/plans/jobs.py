@@ -390,6 +390,19 @@ def iac_address_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return fnd.address_map(tables.findings_store, tables.iac_state)
 
 
+def findings_to_database(spark: SparkSession, data_dir: str, url: str, table: str, mode: str = "overwrite",
+                         schema: str | None = None, properties: dict | None = None) -> DataFrame:
+    """Write the findings store to a relational database over JDBC (overwrite, append, or
+    merge, which a plain JDBC table receives as an append) and return what was written.
+
+    The JDBC driver jar for ``url`` must be on the cluster's class path.
+    """
+    prepare(spark)
+    findings = Tables(spark, data_dir).findings_store
+    sink.jdbc_writer(findings, url, table, mode, schema=schema, properties=properties).save()
+    return findings
+
+
 def table_preview(spark: SparkSession, data_dir: str, table: str = "findings_store", n: int = 200) -> DataFrame:
     """Up to ``n`` rows of one loaded table, for browsing."""
     prepare(spark)

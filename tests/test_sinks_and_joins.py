@@ -77,3 +77,9 @@ def test_join_rejects_unknown_strategy_and_third_input(spark):
         join_inputs([a, a], "resource_id", "sideways")
     with pytest.raises(ValueError):
         join_inputs([a, a, a], "resource_id", "left")
+
+
+def test_findings_to_database_rejects_unknown_modes_before_writing(spark, sf_small):
+    from costsieve.plans import jobs
+    with pytest.raises(ValueError):
+        jobs.findings_to_database(spark, sf_small, "jdbc:postgresql://db.example/test", "findings", mode="upsert")
