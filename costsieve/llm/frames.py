@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from costsieve.session import prepare, run_dir, shared_dir
 
-# Rows per Arrow batch: texts can be very long, so batches stay short.
+# Limits of an Arrow batch: texts can be very long, so rows alone don't bound it.
 BATCH_ROWS = 2000
+BATCH_BYTES = 16 << 20
 # Python workers hand rows back in slices of about this many bytes.
 SLICE_BYTES = 16 << 20
 
@@ -23,6 +24,7 @@ def open_session(spark: SparkSession) -> SparkSession:
     """Pin the settings these jobs need and make the package importable in local workers."""
     prepare(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     sc = spark.sparkContext
     if sc.master.startswith("local"):
         root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
