@@ -7,10 +7,11 @@ probability equal to their weighted Jaccard similarity; texts that agree on a ba
 draws are compared exactly.
 
 Texts with the same words are one node from the start. In a bucket of texts that agree on
-a band, each is compared with the few that share the most buckets with others (the
-original of many edited copies comes first), not with all; those that match none of them
-are compared with ever more of each other until none are left, so no bucket is cut short
-and no pair within a large group is listed without need.
+a band, each is first compared with the one that shares the most buckets with others: of
+many edited copies, that is the original. Texts that links don't put in one class with it
+are compared with ever more of the bucket, in the end with all of it. So no link between
+classes is missed, and a large group of copies takes one comparison for each, not one for
+each pair.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ SLOTS = 1 << 16
 COMMON = 0.01
 # Even a shingle that every text holds keeps this weight: large groups of copies share theirs.
 LEAST_WEIGHT = 0.8
-# Comparisons per text and bucket at first; each later turn allows GROWTH times as many.
-CENTRES, GROWTH = 6, 8
+# A text is compared with one other in its bucket at first, and each later turn with GROWTH times as many.
+GROWTH = 8
 
 POOL = 1 << 16
 _random = np.random.default_rng(23)
@@ -195,32 +196,32 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .dropDuplicates(["id"]), "sets")
     members = land(members.select("bucket", "node").join(popular, "node"), "members")
 
-    links, compared, centres = None, None, CENTRES
-    while not members.isEmpty():
+    # Texts not yet in one class with the head of their bucket are compared with ever more of it.
+    links, compared, classes, centres, apart = None, None, None, 1, members
+    while not apart.isEmpty():
         first = Window.partitionBy("bucket").orderBy(F.desc("popular"), "node")
-        leaders = land(members.withColumn("place", F.row_number().over(first)).where(F.col("place") <= centres)
-                       .select("bucket", F.col("node").alias("leader")), "leaders")
-        pairs = members.join(leaders, "bucket").where("node <> leader")
-        fresh = pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+        leaders = land(members.join(apart.select("bucket").distinct(), "bucket", "left_semi")
+                       .withColumn("place", F.row_number().over(first)).where(F.col("place") <= centres)
+                       .select("bucket", "place", F.col("node").alias("leader")), "leaders")
+        fresh = (apart.join(leaders, "bucket").where("node <> leader")
+                 .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
         if compared is not None:
             fresh = fresh.join(compared, ["a", "b"], "left_anti")
         fresh = land(fresh, "pairs")
         found = land(_verified(fresh, sets), "links")
         links = found if links is None else links.unionByName(found)
         compared = fresh if compared is None else compared.unionByName(fresh)
-        # Members of large buckets that match nothing yet go on to be compared with more of each other.
-        linked = land(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "linked")
-        rest = members.join(linked, "node", "left_anti")
-        large = land(members.groupBy("bucket").count().where(F.col("count") > centres + 1).select("bucket"), "large")
-        members = land(rest.join(large, "bucket", "left_semi"), "members")
+        classes = land(connected_components(links), "classes")
+        heads = land(leaders.where("place = 1").join(shared.where(F.col("count") > centres + 1), "bucket")
+                     .join(classes.withColumnRenamed("node", "leader"), "leader", "left")
+                     .select("bucket", F.coalesce("component", "leader").alias("head")), "heads")
+        apart = land(apart.join(heads, "bucket").join(classes, "node", "left")
+                     .where(F.coalesce("component", "node") != F.col("head")).select("bucket", "node"), "apart")
         centres *= GROWTH
 
-    nodes = distinct.select("words", "node")
-    if links is not None:
-        classes = land(connected_components(links), "classes")
-        nodes = nodes.join(classes, "node", "left").select("words", F.coalesce("component", "node").alias("class_id"))
-    else:
-        nodes = nodes.withColumnRenamed("node", "class_id")
+    nodes = distinct.select("words", F.col("node").alias("class_id"))
+    if classes is not None:
+        nodes = distinct.join(classes, "node", "left").select("words", F.coalesce("component", "node").alias("class_id"))
     found = land(signed.select("id", "words").join(land(nodes, "nodes"), "words").select("id", "class_id")
                  .distinct(), "found")
     own = docs.select(docs[id_col].alias("id"))
