@@ -10,7 +10,6 @@ words the lexicon holds.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -178,7 +177,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     rows = text_rows(docs, id_col, text_col)
     words = frequent_words(rows, lexicon_words)
     data = compile_lexicon(dict(zip(words, merger(vocabulary).encode_words(words), strict=True)))
-    name = ship_file(docs.sparkSession, f"lexicon-{hashlib.sha256(data).hexdigest()[:16]}", data)
+    name = ship_file(docs.sparkSession, "lexicon", data)
 
     def encode(batch: pa.RecordBatch) -> Iterator[tuple]:
         tool = lexicon_encoder(vocabulary, name)

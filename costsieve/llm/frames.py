@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -101,9 +102,10 @@ def land(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def ship_file(spark: SparkSession, name: str, data: bytes) -> str:
+def ship_file(spark: SparkSession, kind: str, data: bytes) -> str:
     """Write ``data`` once to the shared folder and let every executor fetch it.
-    Returns the name to pass to ``SparkFiles.get`` in a worker."""
+    Returns the file's name, new for each call, to pass to ``SparkFiles.get`` in a worker."""
+    name = f"{kind}-{uuid.uuid4().hex[:16]}"
     shared_dir(spark)
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{run_dir(spark, 'files')}/{name}")
