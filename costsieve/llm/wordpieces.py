@@ -21,9 +21,11 @@ from tokenizers import Tokenizer
 # Stands for the vocabulary's end-of-word mark: no word merged here holds this character.
 WORD_END = "\x00"
 # Characters whose lower case, composed form and class depend on no neighbour.
-UNUSUAL = re.compile("[^\n -~À-ÖØ-öø-ÿ]|<\\|")
-# Where the vocabulary's rule splits inside a run without white space, apart from letters.
-PIECE = re.compile("'(?:s|t|re|ve|m|ll|d)|[0-9]|[!-/:-@\\[-`{-~]+")
+UNUSUAL = re.compile("[^\n -~À-ÖØ-öø-ÿ]")
+SPECIAL = "<|"  # may start a special token
+# Where the vocabulary's rule splits inside a run without white space, apart from letters: a
+# contraction, a digit, or a run of marks. One class comes first, which is fast to search for.
+PIECE = re.compile("[!-@\\[-`{-~](?:(?<=')(?:s|t|re|ve|m|ll|d)|(?<=[0-9])|[!-/:-@\\[-`{-~]*)")
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -81,7 +83,7 @@ class Merger:
         self.names = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
 
     def encode(self, text: str) -> bytes:
-        if UNUSUAL.search(text):
+        if SPECIAL in text or UNUSUAL.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         pieces = PIECE.sub("\0\\g<0>\0", text.lower()).replace(" ", WORD_END).replace("\n", WORD_END)
         return self.words.encode_to_numpy(pieces + WORD_END).astype("<u4", copy=False).tobytes()
