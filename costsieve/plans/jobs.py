@@ -28,8 +28,8 @@ from costsieve.schemas import COST_LINES
 from costsieve.session import prepare, run_dir
 from costsieve.sinks import tables as sink
 from costsieve.sources.exports import scan_exports, write_csv_exports
-from costsieve.sources.tables import Tables
-from costsieve.streaming.exports_stream import drain, start_export_ingest
+from costsieve.sources.tables import Tables, table_path
+from costsieve.streaming.exports_stream import drain, read_export_lines, start_export_ingest
 from costsieve.streaming.metrics_stream import read_daily_totals, start_daily_totals
 
 
@@ -121,14 +121,15 @@ def _ledger(tables: Tables, ctx: RunContext) -> DataFrame:
 
 
 def cost_export_sync(spark: SparkSession, data_dir: str, prefix: str | None = None,
-                     suffix: str = "cost_lines.parquet", fmt: str = "parquet") -> DataFrame:
-    """Load every billing export line into the cost fact table under ledger names.
+                     suffix: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Load every billing export line into the cost fact table under ledger names: the
+    landed ``cost_lines`` table, or with ``prefix`` all files below it that end in ``suffix``.
 
     Every delivered line is kept (re-deliveries and re-issues included); the
     table is overwritten, and created with its columns even when empty.
     """
     tables, ctx = _open(spark, data_dir)
-    exports = scan_exports(spark, prefix or data_dir, fmt=fmt, suffix=suffix, schema=COST_LINES)
+    exports = scan_exports(spark, prefix, fmt=fmt, suffix=suffix) if prefix else tables.cost_lines
     ledger = led.ledger_from_exports(exports, ctx.ts)
     path = f"{run_dir(spark, 'cost_fact')}/table"
     sink.overwrite(ledger, path)
@@ -411,6 +412,13 @@ def table_preview(spark: SparkSession, data_dir: str, table: str = "findings_sto
 
 # ---------------------------------------------------------------------- streaming jobs
 
+def _stream_source(data_dir: str, name: str) -> str:
+    """The landed table as a pattern that only its own path matches: a stream reads a
+    single file, unlike a folder, only through a pattern."""
+    folder, _, table = table_path(data_dir, name).rpartition("/")
+    return f"{folder}/{{{table}}}"
+
+
 def cost_export_stream(spark: SparkSession, data_dir: str, landing: str | None = None, table: str | None = None,
                        checkpoint: str | None = None) -> DataFrame:
     """Ingest landed billing export files incrementally into the cost fact table and return
@@ -422,10 +430,10 @@ def cost_export_stream(spark: SparkSession, data_dir: str, landing: str | None =
     """
     prepare(spark)
     root = run_dir(spark, "cost_stream")
-    source = landing or f"{data_dir.rstrip('/')}/cost_lines*.parquet"
+    source = landing or _stream_source(data_dir, "cost_lines")
     table = table or f"{root}/table"
     drain(start_export_ingest(spark, source, table, checkpoint or f"{root}/checkpoint", max_files_per_trigger=1000))
-    return spark.read.parquet(table)
+    return read_export_lines(spark, table)
 
 
 def metric_stream_daily(spark: SparkSession, data_dir: str, landing: str | None = None, table: str | None = None,
@@ -434,7 +442,7 @@ def metric_stream_daily(spark: SparkSession, data_dir: str, landing: str | None
     late; ``table`` and ``checkpoint`` resume an earlier run as for the export stream."""
     prepare(spark)
     root = run_dir(spark, "metric_stream")
-    source = landing or f"{data_dir.rstrip('/')}/metric_points*.parquet"
+    source = landing or _stream_source(data_dir, "metric_points")
     table = table or f"{root}/table"
     drain(start_daily_totals(spark, source, table, checkpoint or f"{root}/checkpoint", max_files_per_trigger=1000))
     return read_daily_totals(spark, table)

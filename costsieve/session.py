@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -26,10 +25,6 @@ JOB_SETTINGS = {
 # many near-empty tasks on a shared cluster.
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
-    # Streaming state (de-duplication keys, open daily totals) lives in RocksDB on
-    # local disk and in checkpoints, not on the executor heap.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -84,7 +79,4 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of one job."""
     base = shared_dir(spark)
-    path = f"{base}/costsieve/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{base}/costsieve/{name}-{uuid.uuid4().hex[:12]}"

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costsieve.schemas import COST_LINES, COST_LINES_CSV
 
@@ -17,8 +18,14 @@ CSV_OPTIONS = {
     "header": "true",
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
     "nullValue": CSV_NULL,
-    "mode": "FAILFAST",
+    # Quotes inside a value are doubled, and text keeps its line breaks and padding.
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+READ_OPTIONS = CSV_OPTIONS | {"mode": "FAILFAST", "multiLine": "true"}
+# Files with line breaks in values can't be split among tasks, so they are kept short.
+ROWS_PER_FILE = 500_000
 
 
 def _reader(spark: SparkSession, fmt: str, schema, suffix: str):
@@ -38,9 +45,7 @@ def scan_exports(spark: SparkSession, prefix: str, fmt: str = "csv", suffix: str
     schema = schema or (COST_LINES_CSV if fmt == "csv" else COST_LINES)
     reader = _reader(spark, fmt, schema, suffix)
     if fmt == "csv":
-        for key, value in CSV_OPTIONS.items():
-            if value is not None:
-                reader = reader.option(key, value)
+        reader = reader.options(**READ_OPTIONS)
     df = reader.load(prefix)
     if not df.inputFiles():
         raise FileNotFoundError(f"no export files matching *{suffix} under {prefix}")
@@ -48,7 +53,11 @@ def scan_exports(spark: SparkSession, prefix: str, fmt: str = "csv", suffix: str
 
 
 def write_csv_exports(df: DataFrame, path: str) -> None:
-    """Land a DataFrame as CSV export files with a header, nulls as \\N and empty text as ""."""
-    writer = df.write.mode("errorifexists").option("header", "true") \
-        .option("timestampFormat", CSV_TIMESTAMP_FORMAT).option("nullValue", CSV_NULL)
-    writer.csv(path)
+    """Land a DataFrame as CSV export files with a header, nulls as \\N and empty text as "".
+    Fails if a text equals the null marker, which would come back as a missing value."""
+    def checked(name: str) -> Column:
+        clash = F.raise_error(F.lit(f"a value of {name} equals the null marker {CSV_NULL}"))
+        return F.when(F.col(name) == CSV_NULL, clash).otherwise(F.col(name)).alias(name)
+
+    kept = df.select(*(checked(name) if kind == "string" else F.col(name) for name, kind in df.dtypes))
+    kept.write.mode("errorifexists").options(**CSV_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)

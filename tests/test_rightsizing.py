@@ -1,71 +1,61 @@
-"""Right-sizing grades: idle needs quiet CPU, network and disk; busy axes downgrade to
-underutilized; CPU at 20% or more is not reported; measures are averaged first."""
+"""Grades of virtual machines with spend.
+
+A machine is idle only when its mean CPU, network and disk measures are all known and all
+under their limits. Every case is built from one table of limits, so a changed limit or a
+measure left out of the rule shows up here.
+"""
 
 from __future__ import annotations
 
+import itertools
+
 import pytest
 
-from builders import table
 from costsieve.plans.jobs import IDLE_GRADE, UNDERUSED_GRADE, rightsizing_grades
 
-HOURLY = ("resource_id string, resource_name string, timestamp timestamp, avg_cpu_percent double, "
-          "avg_network_in_bytes double, avg_network_out_bytes double, avg_disk_read_ops double, "
-          "avg_disk_write_ops double")
-
-
-def lines(spark, *rows):
-    full = []
-    for i, (res, service, cost) in enumerate(rows):
-        full.append({"line_id": i, "export_file": "f", "exported_at": None, "subscription_id": "s",
-                     "resource_group": "g", "instance_id": res, "service_name": service, "meter_category": service,
-                     "meter_name": "m", "pre_tax_cost": cost, "currency": "USD", "usage_date_time": "2026-02-27",
-                     "tags": None})
-    return table(spark, "cost_lines", full)
-
-
-def hourly(spark, *rows):
-    return spark.createDataFrame(
-        [(r.get("rid", "vm1"), "vm", None, r.get("cpu", 2.0), r.get("net_in", 0.0), r.get("net_out", 0.0),
-          r.get("disk_read", 0.0), r.get("disk_write", 0.0)) for r in rows], HOURLY)
-
-
-def grade(spark, cost_rows, metric_rows):
-    return rightsizing_grades(lines(spark, *cost_rows), hourly(spark, *metric_rows)).collect()
-
-
-def test_quiet_machine_is_idle(spark):
-    out = grade(spark, [("vm1", "Virtual Machines", 30.0)],
-                [{"cpu": 2.0, "net_in": 100.0, "net_out": 100.0, "disk_read": 1.0, "disk_write": 1.0}])
-    assert len(out) == 1 and out[0]["confidence"] == IDLE_GRADE and out[0]["billed_cost"] == 30.0
-    assert (out[0]["provider"], out[0]["service_name"]) == ("azure", "Virtual Machines")
-
-
-@pytest.mark.parametrize("busy", [{"net_in": 1_000_000.0}, {"net_out": 1_000_000.0}, {"disk_read": 50.0},
-                                  {"disk_write": 50.0}, {"net_in": 50_000.0}, {"net_out": 50_000.0},
-                                  {"disk_read": 5.0}, {"disk_write": 5.0}, {"net_in": None}])
-def test_any_busy_or_unknown_axis_is_only_underutilized(spark, busy):
-    out = grade(spark, [("vm1", "Virtual Machines", 30.0)], [{"cpu": 2.0, **busy}])
-    assert out[0]["confidence"] == UNDERUSED_GRADE
-
-
-@pytest.mark.parametrize("cpu,reported,confidence", [(5.0, True, UNDERUSED_GRADE), (12.0, True, UNDERUSED_GRADE),
-                                                     (19.9, True, UNDERUSED_GRADE), (20.0, False, None),
-                                                     (4.99, True, IDLE_GRADE)])
-def test_cpu_thresholds(spark, cpu, reported, confidence):
-    out = grade(spark, [("vm1", "Virtual Machines", 30.0)], [{"cpu": cpu}])
-    assert bool(out) == reported
-    if reported:
-        assert out[0]["confidence"] == confidence
-
-
-def test_measures_are_averaged_and_spend_summed_per_spelling(spark):
-    out = grade(spark, [("VM1", "Virtual Machines", 10.0), ("VM1", "Virtual Machines", 5.0),
-                        ("vm1", "Virtual Machines", 1.0), ("vm1", "Storage", 99.0), ("vm1", "Virtual Machines", 0.0),
-                        (None, "Virtual Machines", 7.0)],
-                [{"cpu": 2.0}, {"cpu": 8.0}])
-    got = {r["resource_id"]: (r["billed_cost"], r["avg_cpu_percent"], r["confidence"]) for r in out}
-    assert got == {"VM1": (15.0, 5.0, UNDERUSED_GRADE), "vm1": (1.0, 5.0, UNDERUSED_GRADE)}
-
-
-def test_machine_without_spend_or_metrics_is_not_reported(spark):
-    assert grade(spark, [("vm2", "Virtual Machines", 30.0)], [{"rid": "vm1"}]) == []
+LIMITS = {"avg_cpu_percent": 5.0, "avg_network_in_bytes": 50_000.0, "avg_network_out_bytes": 50_000.0,
+          "avg_disk_read_ops": 5.0, "avg_disk_write_ops": 5.0}
+
+
+@pytest.fixture(scope="module")
+def graded(spark):
+    """One machine for each set of measures that sit on their limit, one with each measure
+    missing, and one for each CPU level around the reporting limit."""
+    measures = {}
+    for bits in itertools.product((False, True), repeat=len(LIMITS)):
+        name = "limit-" + "".join("01"[b] for b in bits)
+        measures[name] = [limit if at else limit / 2 for at, limit in zip(bits, LIMITS.values(), strict=True)]
+    for k, measure in enumerate(LIMITS):
+        if measure != "avg_cpu_percent":
+            measures[f"missing-{measure}"] = [None if j == k else 0.0 for j in range(len(LIMITS))]
+    for cpu in (19.5, 20.0, 64.0):
+        measures[f"cpu-{cpu}"] = [cpu, 0.0, 0.0, 0.0, 0.0]
+    hourly = spark.createDataFrame([(rid, *values) for rid, values in measures.items()],
+                                   ", ".join(["resource_id string", *(f"{m} double" for m in LIMITS)]))
+    bill = spark.createDataFrame([(rid.upper(), "Virtual Machines", 8.5) for rid in measures],
+                                 "instance_id string, service_name string, pre_tax_cost double")
+    return {r.resource_id.lower(): r for r in rightsizing_grades(bill, hourly).collect()}
+
+
+def test_only_machines_under_every_limit_are_idle(graded):
+    idle = {rid for rid, row in graded.items() if row.confidence == IDLE_GRADE}
+    assert idle == {"limit-00000"}
+    assert {row.confidence for rid, row in graded.items() if rid not in idle} == {UNDERUSED_GRADE}
+
+
+def test_busy_processors_are_left_out(graded):
+    assert {rid for rid in graded if rid.startswith("cpu")} == {"cpu-19.5"}
+
+
+def test_hours_are_averaged_and_other_spend_is_ignored(spark):
+    columns = ", ".join(["resource_id string", *(f"{m} double" for m in LIMITS)])
+    hourly = spark.createDataFrame([("m", 1.0, 90_000.0, 0.0, 0.0, 0.0), ("m", 6.0, 4_000.0, 0.0, 0.0, 9.0),
+                                    ("unbilled", 1.0, 0.0, 0.0, 0.0, 0.0)], columns)
+    bill = spark.createDataFrame(
+        [("M", "Virtual Machines", 2.25), ("M", "Virtual Machines", 0.5), ("m", "Virtual Machines", 4.0),
+         ("m", "Bandwidth", 70.0), ("m", "Virtual Machines", -3.0), (None, "Virtual Machines", 6.0),
+         ("unmeasured", "Virtual Machines", 6.0)],
+        "instance_id string, service_name string, pre_tax_cost double")
+    got = sorted((r.resource_id, r.billed_cost, r.avg_cpu_percent, r.confidence, r.provider)
+                 for r in rightsizing_grades(bill, hourly).collect())
+    assert got == [("M", 2.75, 3.5, IDLE_GRADE, "azure"), ("m", 4.0, 3.5, IDLE_GRADE, "azure")]

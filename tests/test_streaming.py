@@ -7,7 +7,7 @@ import os
 import uuid
 
 from builders import AS_OF, point, table
-from costsieve.streaming.exports_stream import drain, start_export_ingest
+from costsieve.streaming.exports_stream import drain, read_export_lines, start_export_ingest
 from costsieve.streaming.metrics_stream import read_daily_totals, start_daily_totals
 
 
@@ -29,11 +29,11 @@ def test_export_stream_restarts_without_loss_or_doubling(spark, scratch):
     second = [line(1, "a.csv", 0), line(3, "b.csv", 5), line(1, "rerun_a.csv", 6)]  # re-delivery and re-issue
     land(table(spark, "cost_lines", first), landing)
     drain(start_export_ingest(spark, f"{landing}/*", out, ckpt, max_files_per_trigger=1))
-    assert spark.read.parquet(out).count() == 2
+    assert read_export_lines(spark, out).count() == 2
     land(table(spark, "cost_lines", second), landing)
     drain(start_export_ingest(spark, f"{landing}/*", out, ckpt, max_files_per_trigger=1))
     drain(start_export_ingest(spark, f"{landing}/*", out, ckpt))  # restart with nothing new
-    got = sorted((r["line_id"], r["export_file"]) for r in spark.read.parquet(out).collect())
+    got = sorted((r["line_id"], r["export_file"]) for r in read_export_lines(spark, out).collect())
     assert got == [(1, "a.csv"), (1, "rerun_a.csv"), (2, "a.csv"), (3, "b.csv")]
 
 
@@ -64,3 +64,51 @@ def test_stream_jobs_resume_from_their_checkpoint(spark, sf_small, scratch):
     again = jobs.cost_export_stream(spark, sf_small, **kw).count()
     lines = spark.read.parquet(os.path.join(sf_small, "cost_lines.parquet"))
     assert first == again == lines.select("line_id", "export_file").distinct().count()
+
+
+def split_by_time(df, order, root, parts=3):
+    """Lands ``df`` as ``parts`` files, the latest rows first and the earliest last but one."""
+    rows = df.toPandas().sort_values(order, kind="stable")
+    size = -(-len(rows) // parts)
+    for k in (parts - 1, *range(parts - 1)):
+        df.sparkSession.createDataFrame(rows.iloc[k * size:(k + 1) * size].replace({float("nan"): None}), df.schema) \
+            .coalesce(1).write.mode("append").parquet(root)
+
+
+def test_files_in_mixed_time_order_with_restarts_give_the_same_lines(spark, data_root, scratch):
+    from costsieve.plans import jobs
+    source = os.path.join(data_root, "sf0.001")
+    root = os.path.join(scratch, f"mixed-{uuid.uuid4().hex[:6]}")
+    landing, out, ckpt = (os.path.join(root, p) for p in ("landing", "table", "checkpoint"))
+    lines = spark.read.parquet(os.path.join(source, "cost_lines.parquet"))
+    for part in lines.randomSplit([1.0, 1.0], 7):  # each restart finds newly landed files
+        split_by_time(part, "exported_at", landing)
+        drain(start_export_ingest(spark, landing, out, ckpt, max_files_per_trigger=1))
+    got = read_export_lines(spark, out)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, jobs.cost_export_stream(spark, source).collect()))
+
+
+def test_points_in_mixed_time_order_with_restarts_give_the_same_totals(spark, data_root, scratch):
+    from costsieve.plans import jobs
+    source = os.path.join(data_root, "sf0.001")
+    root = os.path.join(scratch, f"mixed-{uuid.uuid4().hex[:6]}")
+    landing, out, ckpt = (os.path.join(root, p) for p in ("landing", "table", "checkpoint"))
+    points = spark.read.parquet(os.path.join(source, "metric_points.parquet"))
+    for part in points.randomSplit([1.0, 1.0], 7):
+        split_by_time(part, "ts", landing)
+        drain(start_daily_totals(spark, landing, out, ckpt, max_files_per_trigger=1))
+
+    def totals(df):
+        return sorted((r.resource_id, r.metric, r.day, r.points, round(r.sum_total, 4)) for r in df.collect())
+
+    assert totals(read_daily_totals(spark, out)) == totals(jobs.metric_stream_daily(spark, source))
+
+
+def test_retried_batch_replaces_its_own_rows(spark, scratch):
+    from costsieve.streaming.appends import append_new, read_appended
+    table = os.path.join(scratch, f"retry-{uuid.uuid4().hex[:6]}")
+    batch = spark.createDataFrame([(1, dt.date(2026, 1, 1)), (2, None), (2, None)], "k int, day date")
+    for _ in range(2):
+        append_new(batch, 0, table, ["k"], "day")
+    append_new(batch, 1, table, ["k"], "day")
+    assert sorted((r.k, r.batch) for r in read_appended(spark, table, batch.schema).collect()) == [(1, 0), (2, 0)]
