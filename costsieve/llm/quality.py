@@ -98,7 +98,7 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(self.logits(features) / self.temperature, -30, 30)))
 
 
-def train_network(features: np.ndarray, labels: np.ndarray, epochs: int = 40, rate: float = 3e-3) -> Network:
+def train_network(features: np.ndarray, labels: np.ndarray, steps: int = 2500, rate: float = 3e-3) -> Network:
     """Every fifth row is kept out of training to fit the temperature."""
     random = np.random.default_rng(3)
     width = features.shape[1]
@@ -109,22 +109,18 @@ def train_network(features: np.ndarray, labels: np.ndarray, epochs: int = 40, ra
     x = np.clip((features[~apart] - net.mean) / net.scale, -8, 8)
     y = labels[~apart]
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in net.weights]
-    step = 0
-    for _ in range(epochs):
-        order = random.permutation(len(y))
-        for i in range(0, len(y), 256):
-            own = order[i:i + 256]
-            w1, b1, w2, b2 = net.weights
-            hidden = np.maximum(x[own] @ w1 + b1, 0)
-            error = (1 / (1 + np.exp(-np.clip(hidden @ w2 + b2, -30, 30))) - y[own]) / len(own)
-            back = np.outer(error, w2) * (hidden > 0)
-            step += 1
-            for k, slope in enumerate((x[own].T @ back, back.sum(0), hidden.T @ error, error.sum(keepdims=True))):
-                first, second = moments[k]
-                first += 0.1 * (slope - first)
-                second += 0.001 * (slope ** 2 - second)
-                net.weights[k] = net.weights[k] - rate * (first / (1 - 0.9 ** step)) / (
-                    np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
+    for step in range(1, steps + 1):
+        own = random.integers(0, len(y), 256)
+        w1, b1, w2, b2 = net.weights
+        hidden = np.maximum(x[own] @ w1 + b1, 0)
+        error = (1 / (1 + np.exp(-np.clip(hidden @ w2 + b2, -30, 30))) - y[own]) / len(own)
+        back = np.outer(error, w2) * (hidden > 0)
+        for k, slope in enumerate((x[own].T @ back, back.sum(0), hidden.T @ error, error.sum(keepdims=True))):
+            first, second = moments[k]
+            first += 0.1 * (slope - first)
+            second += 0.001 * (slope ** 2 - second)
+            net.weights[k] = net.weights[k] - rate * (first / (1 - 0.9 ** step)) / (
+                np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
     if apart.any():
         logits, truth = net.logits(features[apart]), labels[apart]
         loss = {t: np.logaddexp(0, np.where(truth == 1, -logits, logits) / t).mean() for t in np.geomspace(0.25, 8, 60)}
