@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costsieve.operators.ranking import with_position
+from costsieve.operators.row_ids import with_row_id
 from costsieve.schemas import FINDING
 
 FINDING_COLUMNS = FINDING.fieldNames()
@@ -19,6 +20,7 @@ def to_findings(rows: DataFrame, policy_name: str, severity: str, detected_at: C
     ``provider`` defaults to 'unknown' when the rows have no such column; a null
     provider fails the run. ``evidence`` is the JSON object of all row columns,
     nulls included; ``estimated_impact`` is the ``impact`` column (0.0 when absent).
+    Ids repeat when the same rows are turned into findings again.
     """
     cols = rows.columns
     provider = F.col("provider") if "provider" in cols else F.lit("unknown")
@@ -26,8 +28,8 @@ def to_findings(rows: DataFrame, policy_name: str, severity: str, detected_at: C
                       F.raise_error(F.lit(f"check {policy_name} produced a row without provider"))
                       ).otherwise(provider)
     evidence = F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
-    return rows.select(
-        F.expr("uuid()").alias("finding_id"),
+    return with_row_id(rows, "_finding_id", policy_name).select(
+        F.col("_finding_id").alias("finding_id"),
         F.lit(policy_name).alias("policy_name"),
         provider.cast("string").alias("provider"),
         (F.col("resource_id") if "resource_id" in cols else F.lit(None)).cast("string").alias("resource_id"),

@@ -32,7 +32,8 @@ def join_inputs(inputs: list[DataFrame], keys: list[str] | str = "resource_id",
 
     Unknown strategies and more than two inputs raise rather than silently
     returning an unjoined table. Right semi/anti joins are run as left joins
-    with the inputs swapped.
+    with the inputs swapped. A column that both inputs have, apart from the keys,
+    keeps its name on the left; the right one gets the suffix ``_right``.
     """
     if len(inputs) != 2:
         raise ValueError(f"join takes exactly two inputs, got {len(inputs)}")
@@ -43,4 +44,6 @@ def join_inputs(inputs: list[DataFrame], keys: list[str] | str = "resource_id",
     left, right = inputs
     if how in ("right_semi", "right_anti"):
         return right.join(left, keys, how.replace("right", "left"))
+    if how not in ("left_semi", "left_anti"):
+        right = right.withColumnsRenamed({c: f"{c}_right" for c in right.columns if c in left.columns and c not in keys})
     return left.join(right, keys, how)

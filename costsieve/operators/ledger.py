@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from costsieve.operators.row_ids import with_row_id
 from costsieve.functions import money_round, parse_usage_date
 from costsieve.schemas import EXPORT_COLUMN_MAP, LEDGER
 
@@ -108,14 +109,15 @@ def cost_anomalies(daily: DataFrame, *, baseline_rows: int = 7, factor: float =
 
 
 def unallocated_costs(ledger: DataFrame, as_of: Column, threshold: float = 10.0) -> DataFrame:
-    """Every ledger line above ``threshold`` as an unallocated-cost row with a fresh id.
+    """Every ledger line above ``threshold`` as an unallocated-cost row with an id of its own,
+    which stays the same when the check runs again.
 
     The check tests cost only; it makes no allocation test.
     """
-    return (ledger.filter(F.col("billed_cost") > F.lit(threshold))
+    return (with_row_id(ledger.filter(F.col("billed_cost") > F.lit(threshold)), "_line", "unallocated")
             .select("provider",
                     F.lit("unknown_account").alias("billing_account_id"),
-                    F.concat(F.lit("res-"), F.expr("uuid()")).alias("resource_id"),
+                    F.concat(F.lit("res-"), F.col("_line")).alias("resource_id"),
                     "service_name", "billed_cost",
                     as_of.cast("date").alias("usage_date")))
 

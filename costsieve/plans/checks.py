@@ -38,7 +38,7 @@ from costsieve.functions import (
 )
 from costsieve.operators import ledger as led
 from costsieve.operators.inventory import empty_or_null, of_type, untagged, with_child_count
-from costsieve.operators.metrics import rollup
+from costsieve.operators.metrics import hourly_utilisation, rollup
 from costsieve.operators.prices import match_first_price, vm_hour_price_book, vm_price_lookup
 from costsieve.operators.recommend import disk_downsize, vm_rightsize
 from costsieve.plans.context import RunContext
@@ -62,6 +62,75 @@ class Check:
     def __call__(self, tables: Tables, ctx: RunContext) -> DataFrame:
         return self.build(tables, ctx)
 
+    @property
+    def provider(self) -> str:
+        return "github" if self.family == "run-log" else "azure"
+
+    @property
+    def reason(self) -> str:
+        """Why a row is flagged: the first sentence of the check's description."""
+        return " ".join((self.build.__doc__ or self.name).split()).split(". ")[0].rstrip(".")
+
+
+# Service a finding is filed under when the check's rows don't name one, by check.
+SERVICES = {
+    "unattached_disks": "Disks",
+    "premium_disk_downsize": "Disks",
+    "idle_premiumv2_disk_overage": "Disks",
+    "old_snapshots": "Snapshots",
+    "unassociated_public_ips": "Public IP addresses",
+    "idle_public_ip_prefix": "Public IP addresses",
+    "orphaned_nsgs": "Network security groups",
+    "idle_nat_gateways": "NAT gateways",
+    "idle_load_balancers": "Load balancers",
+    "idle_app_gateways": "Application gateways",
+    "idle_dns_zone": "DNS zones",
+    "idle_app_service_plans": "App Service",
+    "empty_storage_accounts": "Storage accounts",
+    "idle_container_registries": "Container registries",
+    "idle_acr_geo_replication": "Container registries",
+    "idle_container_apps_dedicated": "Container apps",
+    "idle_fleet_manager": "Kubernetes fleets",
+    "idle_aml_compute_cluster": "Machine learning",
+    "idle_aml_compute_instance": "Machine learning",
+    "idle_batch_pool": "Batch",
+    "stopped_not_deallocated_vms": "Virtual machines",
+    "vm_sizing_recommendation": "Virtual machines",
+    "cosmosdb_idle_ru": "Cosmos DB",
+    "cosmosdb_mongo_idle_ru": "Cosmos DB",
+    "cosmosdb_cassandra_idle_ru": "Cosmos DB",
+    "cosmosdb_table_idle_ru": "Cosmos DB",
+    "cosmosdb_gremlin_idle_ru": "Cosmos DB",
+    "idle_bastion": "Bastion",
+    "idle_firewall": "Firewall",
+    "idle_front_door": "Front Door",
+    "idle_eventhub": "Event Hubs",
+    "idle_servicebus_premium": "Service Bus",
+    "idle_signalr": "SignalR",
+    "idle_static_web_app": "Static web apps",
+    "idle_managed_grafana": "Managed Grafana",
+    "idle_app_configuration": "App Configuration",
+    "idle_apim": "API Management",
+    "idle_private_endpoints": "Private endpoints",
+    "idle_managed_hsm": "Managed HSM",
+    "idle_health_data_fhir": "Health data",
+    "idle_traffic_manager": "Traffic Manager",
+    "log_analytics_idle_commitment": "Log Analytics",
+    "idle_vmss": "Scale sets",
+    "aks_idle_nodepool": "Kubernetes",
+    "idle_ai_search": "AI Search",
+    "idle_container_instances": "Container instances",
+    "idle_vpn_gateway": "VPN gateways",
+    "mysql_idle_flexible": "MySQL",
+    "postgres_idle_flexible": "PostgreSQL",
+    "idle_openai_ptu": "OpenAI",
+    "idle_functions_premium_min_instances": "Functions",
+    "idle_logic_apps_standard": "Logic Apps",
+    "redis_idle": "Redis",
+    "sql_dtu_underutilized": "SQL databases",
+    "github_wasted_actions_minutes": "Actions",
+    "untagged_resources": "Inventory",
+}
 
 CHECKS: dict[str, Check] = {}
 
@@ -878,3 +947,37 @@ def zero_utilization(t, ctx):
 def untagged_resources(t, ctx):
     """Resources without any tags (governance, no cost)."""
     return untagged(t.resources)
+
+
+IDLE_GRADE = "idle (high confidence)"
+UNDERUSED_GRADE = "underutilized (medium confidence — verify network/disk before resizing)"
+
+
+def rightsizing_grades(cost_lines: DataFrame, hourly: DataFrame) -> DataFrame:
+    profile = (hourly.groupBy("resource_id")
+               .agg(*[F.avg(c).alias(c) for c in ("avg_cpu_percent", "avg_network_in_bytes",
+                                                  "avg_network_out_bytes", "avg_disk_read_ops",
+                                                  "avg_disk_write_ops")])
+               .filter(F.col("avg_cpu_percent") < 20.0))
+    # Aggregate the ledger per spelling before the join: one row per id spelling.
+    spend = (cost_lines.filter((F.col("service_name") == "Virtual Machines") & (F.col("pre_tax_cost") > 0)
+                               & F.col("instance_id").isNotNull())
+             .groupBy("instance_id").agg(F.sum("pre_tax_cost").alias("billed_cost"))
+             .withColumn("rid", F.lower("instance_id")))
+    joined = spend.join(profile.withColumnRenamed("resource_id", "rid"), "rid", "inner")
+    idle = ((F.col("avg_cpu_percent") < 5.0) & (F.col("avg_network_in_bytes") < 50000)
+            & (F.col("avg_network_out_bytes") < 50000) & (F.col("avg_disk_read_ops") < 5)
+            & (F.col("avg_disk_write_ops") < 5))
+    return joined.select(F.lit("azure").alias("provider"), F.col("instance_id").alias("resource_id"),
+                         F.lit("Virtual Machines").alias("service_name"), "billed_cost",
+                         money_round("avg_cpu_percent", 2).alias("avg_cpu_percent"),
+                         F.when(F.coalesce(idle, F.lit(False)), F.lit(IDLE_GRADE))
+                         .otherwise(F.lit(UNDERUSED_GRADE)).alias("confidence"))
+
+
+@check("rightsizing_utilization", "medium", "metric")
+def rightsizing_utilization(t, ctx):
+    """Virtual machines with spend that are idle or underused by their mean CPU, network and disk."""
+    machines = of_type(t.resources, "Microsoft.Compute/virtualMachines").select("rid", "resource_name")
+    hourly = hourly_utilisation(t.metric_points, machines, ctx.ts, ctx.lookback_days)
+    return rightsizing_grades(t.cost_lines, hourly)

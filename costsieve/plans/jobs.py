@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costsieve.functions import money_round, timestamp_lit
+from costsieve.functions import timestamp_lit
 from costsieve.operators import findings as fnd
 from costsieve.operators import ledger as led
 from costsieve.operators.inventory import of_type
@@ -24,7 +24,6 @@ from costsieve.operators.prices import vm_hour_price_book as price_book
 from costsieve.plans import spec
 from costsieve.plans.checks import CHECKS
 from costsieve.plans.context import RunContext, run_context
-from costsieve.schemas import COST_LINES
 from costsieve.session import prepare, run_dir
 from costsieve.sinks import tables as sink
 from costsieve.sources.exports import scan_exports, write_csv_exports
@@ -111,6 +110,7 @@ github_wasted_actions_minutes = _check_job("github_wasted_actions_minutes")
 cost_anomaly = _check_job("cost_anomaly")
 unallocated_costs = _check_job("unallocated_costs")
 zero_utilization = _check_job("zero_utilization")
+rightsizing_utilization = _check_job("rightsizing_utilization")
 untagged_resources = _check_job("untagged_resources")
 
 
@@ -273,41 +273,6 @@ def metrics_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Grades of the right-sizing check.
-IDLE_GRADE = "idle (high confidence)"
-UNDERUSED_GRADE = "underutilized (medium confidence — verify network/disk before resizing)"
-
-
-def rightsizing_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Virtual machines with spend graded idle or underutilized from mean CPU, network
-    and disk over the window."""
-    tables, ctx = _open(spark, data_dir)
-    machines = of_type(tables.resources, "Microsoft.Compute/virtualMachines").select("rid", "resource_name")
-    hourly = hourly_utilisation(tables.metric_points, machines, ctx.ts, ctx.lookback_days)
-    return rightsizing_grades(tables.cost_lines, hourly)
-
-
-def rightsizing_grades(cost_lines: DataFrame, hourly: DataFrame) -> DataFrame:
-    profile = (hourly.groupBy("resource_id")
-               .agg(*[F.avg(c).alias(c) for c in ("avg_cpu_percent", "avg_network_in_bytes",
-                                                  "avg_network_out_bytes", "avg_disk_read_ops",
-                                                  "avg_disk_write_ops")])
-               .filter(F.col("avg_cpu_percent") < 20.0))
-    # Aggregate the ledger per spelling before the join: one row per id spelling.
-    spend = (cost_lines.filter((F.col("service_name") == "Virtual Machines") & (F.col("pre_tax_cost") > 0)
-                               & F.col("instance_id").isNotNull())
-             .groupBy("instance_id").agg(F.sum("pre_tax_cost").alias("billed_cost"))
-             .withColumn("rid", F.lower("instance_id")))
-    joined = spend.join(profile.withColumnRenamed("resource_id", "rid"), "rid", "inner")
-    idle = ((F.col("avg_cpu_percent") < 5.0) & (F.col("avg_network_in_bytes") < 50000)
-            & (F.col("avg_network_out_bytes") < 50000) & (F.col("avg_disk_read_ops") < 5)
-            & (F.col("avg_disk_write_ops") < 5))
-    return joined.select(F.lit("azure").alias("provider"), F.col("instance_id").alias("resource_id"),
-                         F.lit("Virtual Machines").alias("service_name"), "billed_cost",
-                         money_round("avg_cpu_percent", 2).alias("avg_cpu_percent"),
-                         F.when(F.coalesce(idle, F.lit(False)), F.lit(IDLE_GRADE))
-                         .otherwise(F.lit(UNDERUSED_GRADE)).alias("confidence"))
-
-
 # ----------------------------------------------------------------------- findings jobs
 
 def findings_from_rows(spark: SparkSession, data_dir: str, policy_name: str = "zero-utilization",

@@ -24,13 +24,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costsieve.operators.findings import merge_findings, to_findings
 from costsieve.operators.joins import join_inputs
 from costsieve.operators.ledger import normalize_ledger
 from costsieve.operators.metrics import window_rollup
 from costsieve.operators.prices import vm_hour_price_book
-from costsieve.plans.checks import CHECKS
+from costsieve.plans.checks import CHECKS, SERVICES
 from costsieve.plans.context import RunContext
 from costsieve.schemas import FINDING, LANDED_TABLES
 from costsieve.sinks import tables as sink
@@ -100,7 +101,10 @@ def _enabled(enabled) -> list[str]:
 
 def _findings_of(tables: Tables, ctx: RunContext, name: str, severity: dict | None) -> DataFrame:
     chk = CHECKS[name]
-    return to_findings(chk(tables, ctx), name, (severity or {}).get(name, chk.severity), ctx.ts, impact=chk.impact)
+    rows = chk(tables, ctx)
+    given = {"provider": chk.provider, "service_name": SERVICES.get(name), "reason": chk.reason}
+    rows = rows.withColumns({c: F.lit(value).cast("string") for c, value in given.items() if c not in rows.columns})
+    return to_findings(rows, name, (severity or {}).get(name, chk.severity), ctx.ts, impact=chk.impact)
 
 
 def write_check_findings(spark: SparkSession, tables: Tables, ctx: RunContext, enabled, staging: str,
@@ -183,7 +187,8 @@ def default_spec(data_dir: str) -> dict:
             "ledger_inventory": {"type": "join", "inputs": ["ledger", "resources"], "keys": ["resource_id"],
                                  "strategy": "left"},
         },
-        "loads": {"fact_cost": {"input": "ledger", "mode": "overwrite"}},
+        "loads": {"fact_cost": {"input": "ledger", "mode": "overwrite"},
+                  "cost_inventory": {"input": "ledger_inventory", "mode": "overwrite"}},
         "checks": {"enabled": "all", "tables": {n: n for n in names if n != "findings_store"}},
         "findings": {"store": "findings_store"},
     }

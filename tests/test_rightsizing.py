@@ -11,7 +11,7 @@ import itertools
 
 import pytest
 
-from costsieve.plans.jobs import IDLE_GRADE, UNDERUSED_GRADE, rightsizing_grades
+from costsieve.plans.checks import IDLE_GRADE, UNDERUSED_GRADE, rightsizing_grades
 
 LIMITS = {"avg_cpu_percent": 5.0, "avg_network_in_bytes": 50_000.0, "avg_network_out_bytes": 50_000.0,
           "avg_disk_read_ops": 5.0, "avg_disk_write_ops": 5.0}

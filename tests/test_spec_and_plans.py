@@ -117,3 +117,22 @@ def test_points_landed_by_day_prune_whole_days(spark, sf_small, scratch):
     want = rollup(points, ["Percentage CPU"], as_of, 1, how="mean", name="cpu")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert "PartitionFilters: [isnotnull(day" in plan_text(got)
+
+
+def test_running_every_check_again_leaves_the_store_as_it_is(spark, data_root, scratch):
+    source = os.path.join(data_root, "sf0.001")
+    stores = []
+    for k in range(2):
+        spec = default_spec(source)
+        if stores:  # the second run starts from the store of the first
+            path = os.path.join(scratch, f"store-{uuid.uuid4().hex[:6]}")
+            stores[0].write.parquet(path)
+            spec["sources"]["findings_store"] = {"format": "parquet", "path": path}
+        stores.append(run_spec(spark, spec, CTX, os.path.join(scratch, f"wh-{uuid.uuid4().hex[:6]}"))["findings"])
+    columns = ["finding_id", "policy_name", "provider", "resource_id", "service_name", "detected_at"]
+    first, second = (sorted(map(repr, s.select(*columns, F.round("estimated_impact", 2)).collect())) for s in stores)
+    assert first == second
+    new = stores[0].where(F.col("detected_at") == F.lit(AS_OF).cast("timestamp"))
+    assert new.where("provider = 'unknown' or service_name is null and policy_name not in "
+                     "('cost_anomaly', 'unallocated_costs', 'zero_utilization')").count() == 0
+    assert new.where("get_json_object(evidence, '$.reason') is null").count() == 0
