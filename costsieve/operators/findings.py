@@ -14,12 +14,13 @@ FINDING_COLUMNS = FINDING.fieldNames()
 
 
 def to_findings(rows: DataFrame, policy_name: str, severity: str, detected_at: Column,
-                action: str | None = None, impact: str = "billed_cost") -> DataFrame:
+                action: str | None = None, impact: str = "billed_cost", missing: str | None = None) -> DataFrame:
     """One stored finding per check row.
 
     ``provider`` defaults to 'unknown' when the rows have no such column; a null
     provider fails the run. ``evidence`` is the JSON object of all row columns,
     nulls included; ``estimated_impact`` is the ``impact`` column (0.0 when absent).
+    ``resource_id`` and ``service_name`` are ``missing`` where the rows have no such column.
     Ids repeat when the same rows are turned into findings again.
     """
     cols = rows.columns
@@ -32,8 +33,8 @@ def to_findings(rows: DataFrame, policy_name: str, severity: str, detected_at: C
         F.col("_finding_id").alias("finding_id"),
         F.lit(policy_name).alias("policy_name"),
         provider.cast("string").alias("provider"),
-        (F.col("resource_id") if "resource_id" in cols else F.lit(None)).cast("string").alias("resource_id"),
-        (F.col("service_name") if "service_name" in cols else F.lit(None)).cast("string").alias("service_name"),
+        (F.col("resource_id") if "resource_id" in cols else F.lit(missing)).cast("string").alias("resource_id"),
+        (F.col("service_name") if "service_name" in cols else F.lit(missing)).cast("string").alias("service_name"),
         F.lit(severity).alias("severity"),
         F.lit("open").alias("status"),
         detected_at.cast("timestamp").alias("detected_at"),

@@ -72,6 +72,27 @@ def cost_by_service(ledger: DataFrame) -> DataFrame:
     return per.withColumn("share_of_total", F.try_divide(F.col("billed_cost"), total))
 
 
+def cost_by_service_month(ledger: DataFrame) -> DataFrame:
+    """Billed cost per service and calendar month, and the change from the month before (null
+    where that month has no lines). Lines without a readable usage date are left out; the
+    observation ``usage_dates`` counts them while the job runs."""
+    days = with_usage_day(ledger).observe("usage_dates", F.count_if(F.col("usage_day").isNull()).alias("left_out"))
+    months = (days.where(F.col("usage_day").isNotNull())
+              .groupBy("service_name", F.trunc("usage_day", "month").alias("month"))
+              .agg(F.sum("billed_cost").alias("billed_cost")))
+    number = F.year("month") * 12 + F.month("month")
+    month_before = Window.partitionBy("service_name").orderBy(number).rangeBetween(-1, -1)
+    return (months.withColumn("previous_cost", F.first("billed_cost").over(month_before))
+            .withColumn("change", F.col("billed_cost") - F.col("previous_cost")))
+
+
+def current_lines(ledger: DataFrame) -> DataFrame:
+    """Every billing line once, as its latest issue has it (ties: the last file name)."""
+    row = F.struct(*(c for c in ledger.columns if c != "line_id"))
+    return (ledger.groupBy("line_id").agg(F.max_by(row, F.struct("exported_at", "export_file")).alias("row"))
+            .select("line_id", "row.*"))
+
+
 def cost_by_day(ledger: DataFrame) -> DataFrame:
     """Billed cost per provider and usage day (rows with unreadable dates left out)."""
     days = with_usage_day(ledger).filter(F.col("usage_day").isNotNull())

@@ -612,8 +612,28 @@ GROUP BY ALL
 """
 
 ADHOC_SQL = """
-SELECT service_name, count(*)::BIGINT AS lines, sum(pre_tax_cost) AS billed_cost
-FROM cost_lines GROUP BY service_name
+SELECT 'cost_lines' AS table_name, count(*)::BIGINT AS row_count FROM cost_lines
+UNION ALL SELECT 'resources', count(*) FROM resources
+UNION ALL SELECT 'metric_points', count(*) FROM metric_points
+UNION ALL SELECT 'findings_store', count(*) FROM findings_store
+"""
+
+COST_BY_SERVICE_MONTH = f"""
+WITH months AS (
+  SELECT service_name, date_trunc('month', {_DAY})::DATE AS month, sum(pre_tax_cost) AS billed_cost
+  FROM cost_lines WHERE {_DAY} IS NOT NULL GROUP BY ALL
+)
+SELECT m.service_name, m.month, m.billed_cost, p.billed_cost AS previous_cost,
+       m.billed_cost - p.billed_cost AS change
+FROM months m LEFT JOIN months p
+  ON m.service_name IS NOT DISTINCT FROM p.service_name AND p.month = m.month - INTERVAL 1 MONTH
+"""
+
+COST_LEDGER_CURRENT = """
+SELECT line_id, export_file, exported_at, 'azure' AS provider, instance_id AS resource_id, service_name,
+       resource_group, pre_tax_cost AS billed_cost, currency, usage_date_time AS usage_date
+FROM cost_lines
+QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY exported_at DESC, export_file DESC) = 1
 """
 
 COST_BY_SERVICE = """

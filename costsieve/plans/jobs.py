@@ -24,6 +24,7 @@ from costsieve.operators.prices import vm_hour_price_book as price_book
 from costsieve.plans import spec
 from costsieve.plans.checks import CHECKS
 from costsieve.plans.context import RunContext, run_context
+from costsieve.schemas import FINDING
 from costsieve.session import prepare, run_dir
 from costsieve.sinks import tables as sink
 from costsieve.sources.exports import scan_exports, write_csv_exports
@@ -186,6 +187,21 @@ def cost_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return led.cost_by_service(_ledger(tables, ctx))
 
 
+def cost_by_service_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed cost per service and month, with the change from the month before."""
+    tables, ctx = _open(spark, data_dir)
+    return led.cost_by_service_month(_ledger(tables, ctx))
+
+
+def cost_ledger_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bill that counts: every line once, in its latest issue."""
+    prepare(spark)
+    lines = led.normalize_ledger(Tables(spark, data_dir).cost_lines, columns=[
+        "line_id", "export_file", "exported_at", "provider", "resource_id", "service_name", "resource_group",
+        "billed_cost", "currency", "usage_date"])
+    return led.current_lines(lines)
+
+
 def cost_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed cost per usage day."""
     tables, ctx = _open(spark, data_dir)
@@ -423,10 +439,38 @@ def spec_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return out["findings"]
 
 
-# Ad-hoc question asked when none is given: spend per service.
+# Checks run when none are given: name, severity, SQL text over ``fact_cost`` and the landed tables.
+SQL_CHECKS = [
+    ("zero-utilization", "medium", """
+        SELECT provider, resource_id, service_name, billed_cost FROM fact_cost
+        WHERE service_name = 'Virtual Machines' AND billed_cost > 0"""),
+    ("no-tags", "low", "SELECT resource_id FROM resources WHERE tags IS NULL OR size(tags) = 0"),
+]
+
+
+def sql_checks_run(spark: SparkSession, data_dir: str, checks: list[tuple[str, str, str]] | None = None,
+                   store: str | None = None) -> DataFrame:
+    """Run checks written as SQL and merge their findings into the findings store at ``store`` (a new
+    one, by default); returns this run's findings. The store changes only after every check succeeded."""
+    tables, ctx = _open(spark, data_dir)
+    spec.register_views(spark, {"fact_cost": _ledger(tables, ctx), "resources": tables.resources})
+    root = run_dir(spark, "sql_checks")
+    for name, severity, text in SQL_CHECKS if checks is None else checks:
+        fnd.to_findings(spark.sql(text), name, severity, ctx.ts, missing="unknown") \
+            .write.mode("append").parquet(f"{root}/findings")
+    found = spark.read.schema(FINDING).parquet(f"{root}/findings")
+    store = store or f"{root}/store"
+    existing = found.limit(0) if sink.current_version(spark, store) is None else sink.read_version(spark, store)
+    sink.write_version(spark, store, fnd.merge_findings(existing, found))
+    return found
+
+
+# Asked when no question is given: the tables there are, and their sizes.
 DEFAULT_ADHOC_SQL = """
-SELECT service_name, count(*) AS lines, sum(pre_tax_cost) AS billed_cost
-FROM cost_lines GROUP BY service_name
+SELECT 'cost_lines' AS table_name, count(*) AS row_count FROM cost_lines
+UNION ALL SELECT 'resources', count(*) FROM resources
+UNION ALL SELECT 'metric_points', count(*) FROM metric_points
+UNION ALL SELECT 'findings_store', count(*) FROM findings_store
 """
 
 
@@ -437,9 +481,3 @@ def adhoc_sql(spark: SparkSession, data_dir: str, sql: str = DEFAULT_ADHOC_SQL)
     names = ["cost_lines", "resources", "metric_points", "findings_store"]
     spec.register_views(spark, {n: tables[n] for n in names})
     return spec.adhoc_sql(spark, sql)
-
-
-def available_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tables ad-hoc SQL can read after ``adhoc_sql`` registered them."""
-    adhoc_sql(spark, data_dir, "SELECT 1")
-    return spec.list_tables(spark)

@@ -194,12 +194,6 @@ def default_spec(data_dir: str) -> dict:
     }
 
 
-def list_tables(spark: SparkSession) -> DataFrame:
-    """Names of the tables and views visible to ad-hoc SQL."""
-    names = [(t.name, t.tableType, t.isTemporary) for t in spark.catalog.listTables()]
-    return spark.createDataFrame(names, "name string, table_type string, is_temporary boolean")
-
-
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     for name, df in tables.items():
         df.createOrReplaceTempView(name)

@@ -12,6 +12,7 @@ from builders import AS_OF
 from costsieve.plans import jobs
 from costsieve.plans.context import RunContext
 from costsieve.plans.spec import default_spec, run_spec
+from costsieve.sinks import tables as sink
 
 CTX = RunContext(AS_OF, 1)
 
@@ -56,8 +57,8 @@ def test_spec_rejects_unknown_names(spark, sf_small, scratch):
 def test_adhoc_sql_and_preview(spark, sf_small):
     got = jobs.adhoc_sql(spark, sf_small, "SELECT count(*) AS n FROM findings_store").first()["n"]
     assert got == spark.read.parquet(os.path.join(sf_small, "findings_store.parquet")).count()
-    names = {r["name"] for r in jobs.available_tables(spark, sf_small).collect()}
-    assert {"cost_lines", "resources", "metric_points", "findings_store"} <= names
+    sizes = {r.table_name: r.row_count for r in jobs.adhoc_sql(spark, sf_small).collect()}
+    assert set(sizes) == {"cost_lines", "resources", "metric_points", "findings_store"} and all(sizes.values())
     preview = jobs.table_preview(spark, sf_small, "findings_store", 7)
     assert preview.count() == 7
     assert preview.subtract(spark.read.parquet(os.path.join(sf_small, "findings_store.parquet"))).count() == 0
@@ -136,3 +137,19 @@ def test_running_every_check_again_leaves_the_store_as_it_is(spark, data_root, s
     assert new.where("provider = 'unknown' or service_name is null and policy_name not in "
                      "('cost_anomaly', 'unallocated_costs', 'zero_utilization')").count() == 0
     assert new.where("get_json_object(evidence, '$.reason') is null").count() == 0
+
+
+def test_checks_written_as_sql(spark, data_root, scratch):
+    source, store = os.path.join(data_root, "sf0.001"), os.path.join(scratch, f"store-{uuid.uuid4().hex[:6]}")
+    found = jobs.sql_checks_run(spark, source, store=store)
+    lines = spark.read.parquet(os.path.join(source, "cost_lines.parquet"))
+    machines = lines.where("service_name = 'Virtual Machines' and pre_tax_cost > 0").count()
+    assert found.where("policy_name = 'zero-utilization'").count() == machines > 0
+    assert found.select("finding_id").distinct().count() == found.count()
+    tags = found.where("policy_name = 'no-tags'").first()
+    assert (tags.provider, tags.service_name, tags.severity, tags.estimated_impact) == ("unknown", "unknown", "low", 0.0)
+    before = sink.current_version(spark, store)
+    for text in ("SELECT CAST(NULL AS STRING) AS provider", "SELECT no_such_column FROM fact_cost"):
+        with pytest.raises(Exception, match="without provider|no_such_column"):
+            jobs.sql_checks_run(spark, source, [("broken", "low", text)], store)
+    assert sink.current_version(spark, store) == before is not None
