@@ -7,11 +7,13 @@ probability equal to their weighted Jaccard similarity; texts that agree on a ba
 draws are compared exactly.
 
 Texts with the same words are one node from the start. In a bucket of texts that agree on
-a band, each is first compared with the one that shares the most buckets with others: of
-many edited copies, that is the original. Texts that links don't put in one class with it
-are compared with ever more of the bucket, in the end with all of it. So no link between
-classes is missed, and a large group of copies takes one comparison for each, not one for
-each pair.
+a band, each is compared with one head: the text that shares the most buckets with others,
+which of many edited copies is the original. Two texts unlike the head can only be alike,
+or like one of its copies, if they differ from the head in the same shingles: each that
+differs in shingles of its own is less like the other than like the head. So texts of
+several classes are grouped anew by bands of draws from those differences, and each new group
+has a head of its own, until no group is left to compare. A large group of copies takes a few
+comparisons for each text, not one for each pair.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costsieve.llm.components import connected_components
@@ -36,8 +38,6 @@ SLOTS = 1 << 16
 COMMON = 0.01
 # Even a shingle that every text holds keeps this weight: large groups of copies share theirs.
 LEAST_WEIGHT = 0.8
-# A text is compared with one other in its bucket at first, and each later turn with GROWTH times as many.
-GROWTH = 8
 
 POOL = 1 << 16
 _random = np.random.default_rng(23)
@@ -128,11 +128,23 @@ def sample_bands(shingles: np.ndarray, weights: np.ndarray, bounds: np.ndarray)
     return bands
 
 
-def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Weighted Jaccard similarity of two (rising shingles, weights)."""
+def compare(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> tuple[float, np.ndarray]:
+    """Weighted Jaccard similarity of two (rising shingles, weights), and the shingles whose weights differ."""
     _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
     shared = np.minimum(a[1][i], b[1][j]).sum()
-    return float(shared / (a[1].sum() + b[1].sum() - shared)) if len(a[0]) or len(b[0]) else 0.0
+    same = a[1][i] == b[1][j]
+    differ = np.concatenate([np.delete(a[0], i[same]), np.delete(b[0], j)])
+    return float(shared / (a[1].sum() + b[1].sum() - shared)) if len(a[0]) or len(b[0]) else 0.0, differ
+
+
+def contrast_bands(differ: np.ndarray) -> list[int]:
+    """BANDS hashes of draws from the shingles in which two texts differ; none if they don't."""
+    if not len(differ):
+        return []
+    spread, bands = mix(differ), np.zeros(BANDS, np.uint64)
+    for k, turn in enumerate(TURNS):
+        bands[k // ROWS] = mix(bands[k // ROWS:k // ROWS + 1] + (spread * turn).min() + np.uint64(k + 1))[0]
+    return bands.view(np.int64).tolist()
 
 
 def _signatures(rows: DataFrame, idf: np.ndarray) -> DataFrame:
@@ -163,19 +175,49 @@ def _weighted_sets(rows: DataFrame, idf: np.ndarray) -> DataFrame:
     return map_rows(rows, build, "id, shingles binary, weights binary")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose texts are similar enough."""
-    def compare(batch: pa.RecordBatch) -> Iterator[tuple]:
-        columns = [batch.column(c).to_pylist() for c in ("id", "b", "shingles", "weights", "shingles_b", "weights_b")]
-        for a, b, sa, wa, sb, wb in zip(*columns, strict=True):
-            if similarity((np.frombuffer(sa, np.uint64), np.frombuffer(wa, np.float32)),
-                          (np.frombuffer(sb, np.uint64), np.frombuffer(wb, np.float32))) >= SIMILAR:
-                yield a, b
-
-    both = pairs.join(sets.toDF("a", "shingles", "weights"), "a").join(
-        sets.toDF("b", "shingles_b", "weights_b"), "b").withColumnRenamed("a", "id")
-    kind = pairs.schema["b"].dataType.simpleString()
-    return map_rows(both, compare, f"id, b {kind}").withColumnRenamed("id", "a")
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Adds to each ``node`` and ``head`` whether they are ``alike`` enough, and ``contrasts``: bands
+    of draws from the shingles in which they differ."""
+    def run(batch: pa.RecordBatch) -> Iterator[tuple]:
+        columns = [batch.column(c).to_pylist() for c in
+                   ("id", "head", "popular", "shingles", "weights", "head_shingles", "head_weights")]
+        for node, head, popular, *parts in zip(*columns, strict=True):
+            own, own_weights, other, other_weights = (
+                np.frombuffer(x, np.float32 if k % 2 else np.uint64) for k, x in enumerate(parts))
+            score, differ = compare((own, own_weights), (other, other_weights))
+            yield node, head, popular, score >= SIMILAR, contrast_bands(differ)
+
+    both = pairs.join(sets.toDF("node", "shingles", "weights"), "node").join(
+        sets.toDF("head", "head_shingles", "head_weights"), "head").withColumnRenamed("node", "id")
+    kind = pairs.schema["head"].dataType.simpleString()
+    return map_rows(both, run, f"id, head {kind}, popular bigint, alike boolean, contrasts array<bigint>"
+                    ).withColumnRenamed("id", "node")
+
+
+def _linked_classes(members: DataFrame, sets: DataFrame) -> DataFrame | None:
+    """``node`` and ``component`` of texts with links, from ``members``: the ``node`` and how ``popular``
+    it is for every ``bucket``. None if no two texts met."""
+    compared = classes = None
+    while True:
+        heads = members.groupBy("bucket").agg(F.min(F.struct(-F.col("popular"), "node"))["node"].alias("head"))
+        fresh = members.join(heads, "bucket").where("node <> head").select("node", "head", "popular").distinct()
+        if compared is not None:
+            fresh = fresh.join(compared, ["node", "head"], "left_anti")
+        fresh = land(fresh, "pairs")
+        if fresh.isEmpty():
+            return classes
+        found = land(_compared(fresh, sets), "compared")
+        compared = found if compared is None else compared.unionByName(found)
+        classes = land(connected_components(compared.where("alike").select(F.col("node").alias("a"), F.col("head").alias("b"))),
+                       "classes")
+        placed = land(compared.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node")), "placed")
+        # Texts that differ from their head in the same way, where they are not all in one class.
+        torn = placed.groupBy("head").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+        keys = placed.join(torn, "head", "left_semi").select(
+            "node", "popular", "class", "head", F.posexplode("contrasts").alias("band", "draws")).select(
+            "node", "popular", "class", F.xxhash64("head", "band", "draws").alias("bucket"))
+        torn = keys.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+        members = land(keys.join(torn, "bucket", "left_semi").select("bucket", "node", "popular"), "members")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -196,29 +238,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .dropDuplicates(["id"]), "sets")
     members = land(members.select("bucket", "node").join(popular, "node"), "members")
 
-    # Texts not yet in one class with the head of their bucket are compared with ever more of it.
-    links, compared, classes, centres, apart = None, None, None, 1, members
-    while not apart.isEmpty():
-        first = Window.partitionBy("bucket").orderBy(F.desc("popular"), "node")
-        leaders = land(members.join(apart.select("bucket").distinct(), "bucket", "left_semi")
-                       .withColumn("place", F.row_number().over(first)).where(F.col("place") <= centres)
-                       .select("bucket", "place", F.col("node").alias("leader")), "leaders")
-        fresh = (apart.join(leaders, "bucket").where("node <> leader")
-                 .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
-        if compared is not None:
-            fresh = fresh.join(compared, ["a", "b"], "left_anti")
-        fresh = land(fresh, "pairs")
-        found = land(_verified(fresh, sets), "links")
-        links = found if links is None else links.unionByName(found)
-        compared = fresh if compared is None else compared.unionByName(fresh)
-        classes = land(connected_components(links), "classes")
-        heads = land(leaders.where("place = 1").join(shared.where(F.col("count") > centres + 1), "bucket")
-                     .join(classes.withColumnRenamed("node", "leader"), "leader", "left")
-                     .select("bucket", F.coalesce("component", "leader").alias("head")), "heads")
-        apart = land(apart.join(heads, "bucket").join(classes, "node", "left")
-                     .where(F.coalesce("component", "node") != F.col("head")).select("bucket", "node"), "apart")
-        centres *= GROWTH
-
+    classes = _linked_classes(members, sets)
     nodes = distinct.select("words", F.col("node").alias("class_id"))
     if classes is not None:
         nodes = distinct.join(classes, "node", "left").select("words", F.coalesce("component", "node").alias("class_id"))
