@@ -15,7 +15,7 @@ from costsieve.llm.bpe import Lexicon, compile_lexicon, encode_texts
 from costsieve.llm.exact_dedup import exact_duplicates
 from costsieve.llm.language import identify_languages, language_profiles
 from costsieve.llm.licenses import evaluate, read_licenses, scan_licenses
-from costsieve.llm.near_dedup import near_duplicates
+from costsieve.llm.near_dedup import compare, contrast_bands, near_duplicates
 from costsieve.llm.packing import pack_documents, plan_sequences
 from costsieve.llm.quality import score_quality
 from costsieve.llm.secrets import find_secrets, redact_secrets, scan_secrets
@@ -161,6 +161,25 @@ def test_near_copies_equal_all_pairs(docs):
     assert found == dict(enumerate(group))
 
 
+def test_texts_with_differences_of_their_own_are_more_like_the_head():
+    """What lets near copies skip pairs: unless two texts share a difference from the head, neither is more like the other."""
+    chance = np.random.default_rng(8)
+    head = np.arange(1, 101, dtype=np.uint64), chance.random(100) + 0.5
+    for _ in range(50):
+        order = chance.permutation(100)
+        texts = []
+        for k, changed in enumerate((order[:20], order[20:50])):
+            weights = head[1].copy()
+            weights[changed] *= chance.random(len(changed)) * 2
+            kept = np.setdiff1d(np.arange(100), changed[:5])
+            texts.append((np.append(head[0][kept], np.uint64(200 + k)), np.append(weights[kept], 1.0)))
+        (to_head, own), (other_to_head, other) = (compare(t, head) for t in texts)
+        assert not len(np.intersect1d(own, other)) and len(own) == 21 and len(other) == 31
+        assert compare(*texts)[0] <= min(to_head, other_to_head)
+        assert contrast_bands(own) == contrast_bands(own[::-1]) and not set(contrast_bands(own)) & set(contrast_bands(other))
+    assert compare(head, head)[0] == pytest.approx(1) and contrast_bands(compare(head, head)[1]) == []
+
+
 def test_segments_are_the_maximal_ones():
     chance = random.Random(4)
     for _ in range(200):
