@@ -47,6 +47,28 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     assert vector_dedup.link_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
 
 
+def test_large_groups_keep_their_links(spark, monkeypatch):
+    """One group holds a third of the vectors, another has as many pairs just below a link as above."""
+    open_session(spark)
+    monkeypatch.setattr(vector_dedup, "LEAF", 40)
+    monkeypatch.setattr(vector_dedup, "GROUP_BLOCK", 300)
+    chance = np.random.default_rng(4)
+    centres = chance.normal(size=(2, 32))
+    vectors = np.concatenate([centres[0] + chance.normal(0, 0.1, (1000, 32)), centres[1] + chance.normal(0, 0.22, (400, 32)),
+                              chance.normal(size=(1600, 32))])
+    vectors[5] = vectors[6]
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    near = unit @ unit.T >= 0.95
+    np.fill_diagonal(near, False)
+    found = {r.id: r for r in vector_dedup.link_vectors(spark.createDataFrame(
+        [(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")).collect()}
+    links = np.array([found[k].n_links for k in range(len(vectors))])
+    assert (links <= near.sum(1)).all()
+    assert links[:1000].tolist() == near.sum(1)[:1000].tolist()
+    assert links.sum() >= 0.98 * near.sum()
+    assert {found[k].component_id for k in range(1000)} == {0}
+
+
 def test_components(spark):
     open_session(spark)
     chance = random.Random(6)
