@@ -2,7 +2,8 @@
 
 Words, names and addresses cost a vocabulary few tokens for their length; random
 strings cost many. Long unbroken strings with few characters per token are reported,
-unless they have the form of a public digest or identifier.
+unless they have the form of a public digest or identifier. Words joined to a random
+string, as in a path or a long key name, don't hide it: its parts are judged on their own.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ CANDIDATE = re.compile("[A-Za-z0-9+/_=-]{20,}")
 # Public by nature: hex digests of the usual lengths, UUIDs and plain numbers.
 KNOWN_FORM = re.compile("(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
                         "|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+)")
+UUID = re.compile("(?<![0-9a-zA-Z])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9a-zA-Z])")
+PART = re.compile("[A-Za-z0-9]+")
+# Keys can hold separators, so neighbouring random parts count together; one of them must be this long.
+LEAST_STRING, LEAST_PART = 20, 8
 SPLIT = "'s|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+"
 FEW_CHARACTERS = 2.0
 
@@ -46,6 +51,28 @@ def characters_per_token(value: str, path: str) -> float:
     return len(value) / len(vocabulary(path).encode_ordinary(value))
 
 
+def random_spans(value: str, path: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of the random strings in a run of key characters: all of it, or else its
+    stretches of random parts, which words and public forms end."""
+    if KNOWN_FORM.fullmatch(value):
+        return
+    if characters_per_token(value, path) < FEW_CHARACTERS:
+        yield 0, len(value)
+        return
+    edges = [0, *(x for m in UUID.finditer(value) for x in m.span()), len(value)]
+    for low, high in zip(edges[::2], edges[1::2], strict=True):
+        start, end, sure = low, low, False
+        for m in [*PART.finditer(value, low, high), None]:
+            long = m is not None and len(m[0]) >= LEAST_PART
+            if m is not None and not (long and KNOWN_FORM.fullmatch(m[0])) and characters_per_token(m[0], path) < FEW_CHARACTERS:
+                start, end, sure = start if end > start else m.start(), m.end(), sure or long
+                continue
+            if sure and end - start >= LEAST_STRING:
+                yield start, end
+            start = end = high
+            sure = False
+
+
 def find_secrets(text: str, path: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, by start, then kind. Spans of one kind don't overlap."""
     found = []
@@ -55,8 +82,7 @@ def find_secrets(text: str, path: str) -> list[tuple[str, int, int]]:
         found += [(1, m.start(), m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= LEAST_ACCESS]
     for m in CANDIDATE.finditer(text):
         found += [(2, h.start(), h.end()) for h in HEX.finditer(text, *m.span())]
-        if not KNOWN_FORM.fullmatch(m[0]) and characters_per_token(m[0], path) < FEW_CHARACTERS:
-            found.append((3, m.start(), m.end()))
+        found += [(3, m.start() + a, m.start() + b) for a, b in random_spans(m[0], path)]
     return [(KINDS[kind], start, end) for start, kind, end in sorted((s, k, e) for k, s, e in found)]
 
 

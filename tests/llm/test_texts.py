@@ -131,6 +131,25 @@ def test_secrets(docs, byte_vocabulary):
     assert [tuple(r)[1:] for r in clean[1:]] == [(None, "x", 1, "y"), ("nothing here", "x", 1, "y")]
 
 
+def test_words_do_not_hide_secrets(byte_vocabulary):
+    """The secrets are random strings made up for the test."""
+    chance = random.Random(8)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    for before in ("/organizations/projects/deployments/", "/download/latest/release/", "production-database-connection=", ""):
+        for length in (24, 32):
+            found = 0
+            for _ in range(200):
+                secret = "".join(chance.choices(letters, k=length))
+                text = f"see {before}{secret}/settings now"
+                spans = [(a, b) for kind, a, b in find_secrets(text, byte_vocabulary) if kind == "random"]
+                found += any(a <= text.index(secret) and b >= text.index(secret) + length for a, b in spans)
+            assert found >= 198, (before, length, found)
+    digest = hashlib.sha1(b"public").hexdigest()
+    for plain in ("/organizations/projects/deployments/settings", f"/projects/commits/{digest}/files/changed",
+                  "/customers/123e4567-e89b-12d3-a456-426614174000/orders/latest"):
+        assert not [s for s in find_secrets(plain, byte_vocabulary) if s[0] == "random"], plain
+
+
 def test_languages_held_out(spark, docs):
     # Two made-up languages that differ in their letters.
     texts = [(invented(k, 60), "one") if k % 2 else (invented(k, 60).translate(str.maketrans("aeiou", "oaeui")).replace("d", "ch"), "two")
