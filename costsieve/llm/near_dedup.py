@@ -14,6 +14,11 @@ differs in shingles of its own is less like the other than like the head. So tex
 several classes are grouped anew by bands of draws from those differences, and each new group
 has a head of its own, until no group is left to compare. A large group of copies takes a few
 comparisons for each text, not one for each pair.
+
+Draws can miss a link, so each text still outside its head's class is compared in the end with
+the rest of its bucket. Left out are only texts of its own class and those that can't be alike:
+one less the similarity is a distance, so two texts differ by no less than their distances from
+the head do.
 """
 
 from __future__ import annotations
@@ -38,6 +43,8 @@ SLOTS = 1 << 16
 COMMON = 0.01
 # Even a shingle that every text holds keeps this weight: large groups of copies share theirs.
 LEAST_WEIGHT = 0.8
+# Similarities are sums of 32-bit floats.
+ROUNDING = 1e-4
 
 POOL = 1 << 16
 _random = np.random.default_rng(23)
@@ -175,9 +182,9 @@ def _weighted_sets(rows: DataFrame, idf: np.ndarray) -> DataFrame:
     return map_rows(rows, build, "id, shingles binary, weights binary")
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Adds to each ``node`` and ``head`` whether they are ``alike`` enough, and ``contrasts``: bands
-    of draws from the shingles in which they differ."""
+def _compared(pairs: DataFrame, sets: DataFrame, contrast: bool = True) -> DataFrame:
+    """Adds to each ``node`` and ``head`` their similarity as ``score``, whether they are ``alike``
+    enough, and with ``contrast`` also ``contrasts``: bands of draws from the shingles in which they differ."""
     def run(batch: pa.RecordBatch) -> Iterator[tuple]:
         columns = [batch.column(c).to_pylist() for c in
                    ("id", "head", "popular", "shingles", "weights", "head_shingles", "head_weights")]
@@ -185,19 +192,41 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             own, own_weights, other, other_weights = (
                 np.frombuffer(x, np.float32 if k % 2 else np.uint64) for k, x in enumerate(parts))
             score, differ = compare((own, own_weights), (other, other_weights))
-            yield node, head, popular, score >= SIMILAR, contrast_bands(differ)
+            yield node, head, popular, score, score >= SIMILAR, contrast_bands(differ) if contrast else []
 
     both = pairs.join(sets.toDF("node", "shingles", "weights"), "node").join(
         sets.toDF("head", "head_shingles", "head_weights"), "head").withColumnRenamed("node", "id")
     kind = pairs.schema["head"].dataType.simpleString()
-    return map_rows(both, run, f"id, head {kind}, popular bigint, alike boolean, contrasts array<bigint>"
+    return map_rows(both, run, f"id, head {kind}, popular bigint, score double, alike boolean, contrasts array<bigint>"
                     ).withColumnRenamed("id", "node")
 
 
+def _with_rest(members: DataFrame, compared: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """``classes`` after each text outside its head's class is compared with the rest of its bucket."""
+    heads = members.groupBy("bucket").agg(F.min(F.struct(-F.col("popular"), "node"))["node"].alias("head"))
+    placed = land(
+        members.join(heads, "bucket").join(compared.select("node", "head", "score").dropDuplicates(["node", "head"]), ["node", "head"])
+        .join(classes, "node", "left").join(classes.toDF("head", "head_class"), "head", "left")
+        .select("bucket", "node", "score", F.coalesce("component", "node").alias("class"),
+                (F.coalesce("component", "node") != F.coalesce("head_class", "head")).alias("apart")), "rest")
+    other = placed.toDF("bucket", "other", "other_score", "other_class", "other_apart")
+    pairs = placed.where("apart").join(other, (placed["bucket"] == other["bucket"]) & (F.col("class") != F.col("other_class"))
+                                       & (F.abs(F.col("score") - F.col("other_score")) <= 1 - SIMILAR + ROUNDING)
+                                       & (~F.col("other_apart") | (F.col("node") < F.col("other"))))
+    pairs = pairs.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("head")).distinct()
+    done = compared.select(F.least("node", "head").alias("node"), F.greatest("node", "head").alias("head"))
+    fresh = land(pairs.join(done, ["node", "head"], "left_anti").withColumn("popular", F.lit(0).cast("bigint")), "rest-pairs")
+    found = land(_compared(fresh, sets, contrast=False).where("alike").select("node", "head"), "rest-links")
+    if found.isEmpty():
+        return classes
+    return land(connected_components(classes.union(found).toDF("a", "b")), "classes")
+
+
 def _linked_classes(members: DataFrame, sets: DataFrame) -> DataFrame | None:
     """``node`` and ``component`` of texts with links, from ``members``: the ``node`` and how ``popular``
     it is for every ``bucket``. None if no two texts met."""
     compared = classes = None
+    buckets = members
     while True:
         heads = members.groupBy("bucket").agg(F.min(F.struct(-F.col("popular"), "node"))["node"].alias("head"))
         fresh = members.join(heads, "bucket").where("node <> head").select("node", "head", "popular").distinct()
@@ -205,7 +234,7 @@ def _linked_classes(members: DataFrame, sets: DataFrame) -> DataFrame | None:
             fresh = fresh.join(compared, ["node", "head"], "left_anti")
         fresh = land(fresh, "pairs")
         if fresh.isEmpty():
-            return classes
+            return classes if classes is None else _with_rest(buckets, compared, classes, sets)
         found = land(_compared(fresh, sets), "compared")
         compared = found if compared is None else compared.unionByName(found)
         classes = land(connected_components(compared.where("alike").select(F.col("node").alias("a"), F.col("head").alias("b"))),

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from costsieve.llm import near_dedup
 from costsieve.llm.bpe import Lexicon, compile_lexicon, encode_texts
 from costsieve.llm.exact_dedup import exact_duplicates
 from costsieve.llm.language import identify_languages, language_profiles
@@ -180,6 +181,34 @@ def test_near_copies_equal_all_pairs(docs):
     assert found == dict(enumerate(group))
 
 
+def test_versions_unlike_the_original_find_each_other(docs):
+    """Each pair of versions shares most of its edits: alike, but both just unlike the original."""
+    chance = random.Random(3)
+    original = [f"w{k}" for k in range(404)]
+    texts = [" ".join(original)]
+    for family in range(120):
+        places = chance.sample(range(2, 80), 14)
+        for own in (places[:10], places[:6] + places[10:]):
+            words = list(original)
+            for k in own:
+                words[5 * k] = f"f{family}x{k}"
+            texts.append(" ".join(words))
+    rows = docs(texts)
+    idf = near_dedup.slot_weights(near_dedup.text_rows(rows, "doc_id", "text"))
+    shingles, counts, bounds, _ = near_dedup.shingle_counts(texts)
+    weights = near_dedup.weigh(shingles, counts, idf)
+    bands = near_dedup.sample_bands(shingles, weights, bounds)
+    sets = [(shingles[a:b], weights[a:b].astype(np.float32)) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    found = {r.id: r.class_id for r in near_duplicates(rows).collect()}
+    group = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if compare(sets[a], sets[b])[0] >= near_dedup.SIMILAR:
+                group = [group[a] if g == group[b] else g for g in group]
+                assert found[a] == found[b] or not (bands[a] == bands[b]).any(), (a, b)
+    assert all(group[k] == group[own] for k, own in found.items())
+
+
 def test_texts_with_differences_of_their_own_are_more_like_the_head():
     """What lets near copies skip pairs: unless two texts share a difference from the head, neither is more like the other."""
     chance = np.random.default_rng(8)
