@@ -121,7 +121,7 @@ def read_licenses(text: str) -> tuple[int, list[dict], float]:
         grades.append(freedom(label))
     for m in EXPRESSION.finditer(text) if tags else ():
         if read := evaluate(m[1]):
-            matches += [{"phrase": m[1].strip()[:200], "label": x, "word": None, "notice": False} for x in read[0]]
+            matches += [{"phrase": m[1].strip(), "label": x, "word": None, "notice": False} for x in read[0]]
             grades.append(read[1])
     return len(words), matches, min(grades, default=0.0)
 

@@ -118,6 +118,8 @@ def test_licences():
     assert evaluate("MIT AND GPL-2.0 OR ISC")[1] == 1.0
     assert [evaluate(x) for x in ("", "AND", "((")] == [None] * 3
     assert evaluate("(MIT OR")[0] == ["mit"]
+    whole = " OR ".join(["MIT", "GPL-2.0", "BSD-3-Clause"] * 10)
+    assert {m["phrase"] for m in read_licenses(f"SPDX-License-Identifier: {whole}\n")[1] if not m["notice"]} == {whole}
 
 
 def test_secrets(docs, byte_vocabulary):
