@@ -8,6 +8,7 @@ the jobs report counts and digests that are cheap to compare between runs.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,11 @@ from costsieve.llm.exact_dedup import exact_duplicates
 from costsieve.llm.frames import crc_bucket, open_session
 from costsieve.llm.language import identify_languages, language_profiles
 from costsieve.llm.licenses import scan_licenses
+from costsieve.llm.merkle import prove_rows, row_digest
 from costsieve.llm.near_dedup import near_duplicates
 from costsieve.llm.packing import pack_documents
 from costsieve.llm.quality import score_quality
+from costsieve.llm.records import read_records, write_records
 from costsieve.llm.secrets import scan_secrets
 from costsieve.llm.toxicity import score_toxicity
 from costsieve.llm.vector_dedup import link_vectors
@@ -124,3 +127,23 @@ def _classified(scored: DataFrame, held_out: Column) -> DataFrame:
     rest = [c for c in scored.columns if c not in ("id", "score")]
     return scored.withColumnRenamed("id", "doc_id").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= LIKELY).cast("int").alias("predicted"), *rest)
+
+
+def record_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids as read back from the record files they were written to."""
+    index = write_records(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return read_records(index).select(
+        F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of all documents with a proof for each, checked against a copy of the table in
+    which the texts of a fifth of the documents were lower-cased."""
+    docs = read(spark, data_dir, "documents")
+    changed = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    claim = F.when(crc_bucket(F.col("doc_id"), 5) == 0, row_digest([*columns, changed]))
+    proofs = prove_rows(docs.select(F.col("doc_id").alias("id"), F.col("source").alias("group"),
+                                    row_digest([*columns, F.col("text")]).alias("leaf"), claim.alias("claim")))
+    return proofs.withColumnRenamed("id", "doc_id").withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -37,7 +37,7 @@ def _byte_of_letter() -> dict[str, int]:
 
 
 def _token_bytes(token: str, letters: dict[str, int], suffix: str) -> bytes:
-    ends = token.endswith(suffix) and token != suffix
+    ends = bool(suffix) and token.endswith(suffix) and token != suffix
     return bytes(letters[c] for c in token.removesuffix(suffix if ends else "")) + WORD_END.encode() * ends
 
 
@@ -45,7 +45,7 @@ def load_ranks(path: str) -> tuple[dict[bytes, int], list[tuple[bytes, bytes]]]:
     """Token bytes with their ids, which rise in merge order, and the merge list, from a vocabulary file."""
     with open(path, encoding="utf-8") as f:
         model = json.load(f)["model"]
-    letters, suffix = _byte_of_letter(), model["end_of_word_suffix"]
+    letters, suffix = _byte_of_letter(), model["end_of_word_suffix"] or ""
     ranks = {_token_bytes(t, letters, suffix): i for t, i in model["vocab"].items()}
     pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
     return ranks, [(_token_bytes(a, letters, suffix), _token_bytes(b, letters, suffix)) for a, b in pairs]
