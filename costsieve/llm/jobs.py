@@ -23,6 +23,7 @@ from costsieve.llm.near_dedup import near_duplicates
 from costsieve.llm.packing import pack_documents
 from costsieve.llm.quality import score_quality
 from costsieve.llm.records import read_records, write_records
+from costsieve.llm.search import rank_documents
 from costsieve.llm.secrets import scan_secrets
 from costsieve.llm.toxicity import score_toxicity
 from costsieve.llm.vector_dedup import link_vectors
@@ -129,6 +130,12 @@ def _classified(scored: DataFrame, held_out: Column) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= LIKELY).cast("int").alias("predicted"), *rest)
 
 
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for the text of every benchmark item."""
+    found = rank_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
 def record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids as read back from the record files they were written to."""
     index = write_records(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
