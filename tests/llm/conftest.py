@@ -29,3 +29,8 @@ def vocabulary() -> str:
 @pytest.fixture(scope="session")
 def byte_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+@pytest.fixture(scope="session")
+def byte_json() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
