@@ -15,10 +15,10 @@ several classes are grouped anew by bands of draws from those differences, and e
 has a head of its own, until no group is left to compare. A large group of copies takes a few
 comparisons for each text, not one for each pair.
 
-Draws can miss a link, so each text still outside its head's class is compared in the end with
-the rest of its bucket. Left out are only texts of its own class and those that can't be alike:
-one less the similarity is a distance, so two texts differ by no less than their distances from
-the head do.
+Draws can miss a link, so in the end texts of several classes under one head are joined on the
+shingles in which they differ from it. Two texts that are alike agree in most of these; with the
+rarest first, they must share one before the differences that come earlier add up to more than
+two alike texts can have. That leaves few pairs to compare, and loses none.
 """
 
 from __future__ import annotations
@@ -135,13 +135,16 @@ def sample_bands(shingles: np.ndarray, weights: np.ndarray, bounds: np.ndarray)
     return bands
 
 
-def compare(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> tuple[float, np.ndarray]:
-    """Weighted Jaccard similarity of two (rising shingles, weights), and the shingles whose weights differ."""
+def compare(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> tuple[float, np.ndarray, np.ndarray]:
+    """Weighted Jaccard similarity of two (rising shingles, weights), the shingles whose weights differ,
+    and by how much."""
     _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
     shared = np.minimum(a[1][i], b[1][j]).sum()
-    same = a[1][i] == b[1][j]
-    differ = np.concatenate([np.delete(a[0], i[same]), np.delete(b[0], j)])
-    return float(shared / (a[1].sum() + b[1].sum() - shared)) if len(a[0]) or len(b[0]) else 0.0, differ
+    gaps = np.abs(a[1][i] - b[1][j])
+    uneven = gaps > 0
+    differ = np.concatenate([a[0][i][uneven], np.delete(a[0], i), np.delete(b[0], j)])
+    gaps = np.concatenate([gaps[uneven], np.delete(a[1], i), np.delete(b[1], j)])
+    return float(shared / (a[1].sum() + b[1].sum() - shared)) if len(a[0]) or len(b[0]) else 0.0, differ, gaps
 
 
 def contrast_bands(differ: np.ndarray) -> list[int]:
@@ -170,6 +173,19 @@ def _signatures(rows: DataFrame, idf: np.ndarray) -> DataFrame:
     return map_rows(rows, sign, "id, words binary, bands array<bigint>")
 
 
+def pack_weights(weights: np.ndarray) -> bytes:
+    """Nearly all weights are 1, so only the places and values of the others are kept."""
+    odd = np.flatnonzero(weights != 1)
+    return odd.astype(np.uint32).tobytes() + weights[odd].astype(np.float32).tobytes()
+
+
+def unpack_weights(packed: bytes, size: int) -> np.ndarray:
+    places, values = np.split(np.frombuffer(packed, np.uint32), 2)
+    weights = np.ones(size, np.float32)
+    weights[places] = values.view(np.float32)
+    return weights
+
+
 def _weighted_sets(rows: DataFrame, idf: np.ndarray) -> DataFrame:
     def build(batch: pa.RecordBatch) -> Iterator[tuple]:
         keys, texts = batch.column("id").to_pylist(), batch.column("text").to_pylist()
@@ -177,56 +193,95 @@ def _weighted_sets(rows: DataFrame, idf: np.ndarray) -> DataFrame:
             shingles, counts, bounds, _ = shingle_counts(texts[part])
             weights = weigh(shingles, counts, idf).astype(np.float32)
             for key, a, b in zip(keys[part], bounds[:-1], bounds[1:], strict=True):
-                yield key, shingles[a:b].tobytes(), weights[a:b].tobytes()
+                yield key, shingles[a:b].tobytes(), pack_weights(weights[a:b])
 
     return map_rows(rows, build, "id, shingles binary, weights binary")
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, contrast: bool = True) -> DataFrame:
-    """Adds to each ``node`` and ``head`` their similarity as ``score``, whether they are ``alike``
-    enough, and with ``contrast`` also ``contrasts``: bands of draws from the shingles in which they differ."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Adds to each ``node`` and ``head`` whether they are ``alike`` enough, the total ``weight`` of the
+    node's shingles, the ``differences`` (32-bit shingles) with their ``gaps``, and ``contrasts``: bands
+    of draws from the differences."""
     def run(batch: pa.RecordBatch) -> Iterator[tuple]:
         columns = [batch.column(c).to_pylist() for c in
                    ("id", "head", "popular", "shingles", "weights", "head_shingles", "head_weights")]
-        for node, head, popular, *parts in zip(*columns, strict=True):
-            own, own_weights, other, other_weights = (
-                np.frombuffer(x, np.float32 if k % 2 else np.uint64) for k, x in enumerate(parts))
-            score, differ = compare((own, own_weights), (other, other_weights))
-            yield node, head, popular, score, score >= SIMILAR, contrast_bands(differ) if contrast else []
+        for node, head, popular, own, weights, other, other_weights in zip(*columns, strict=True):
+            own, other = np.frombuffer(own, np.uint64), np.frombuffer(other, np.uint64)
+            weights = unpack_weights(weights, len(own))
+            score, differ, gaps = compare((own, weights), (other, unpack_weights(other_weights, len(other))))
+            yield (node, head, popular, score >= SIMILAR, float(weights.sum()), differ.astype(np.uint32).tobytes(),
+                   pack_weights(gaps), contrast_bands(differ))
 
     both = pairs.join(sets.toDF("node", "shingles", "weights"), "node").join(
         sets.toDF("head", "head_shingles", "head_weights"), "head").withColumnRenamed("node", "id")
     kind = pairs.schema["head"].dataType.simpleString()
-    return map_rows(both, run, f"id, head {kind}, popular bigint, score double, alike boolean, contrasts array<bigint>"
-                    ).withColumnRenamed("id", "node")
-
-
-def _with_rest(members: DataFrame, compared: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
-    """``classes`` after each text outside its head's class is compared with the rest of its bucket."""
-    heads = members.groupBy("bucket").agg(F.min(F.struct(-F.col("popular"), "node"))["node"].alias("head"))
-    placed = land(
-        members.join(heads, "bucket").join(compared.select("node", "head", "score").dropDuplicates(["node", "head"]), ["node", "head"])
-        .join(classes, "node", "left").join(classes.toDF("head", "head_class"), "head", "left")
-        .select("bucket", "node", "score", F.coalesce("component", "node").alias("class"),
-                (F.coalesce("component", "node") != F.coalesce("head_class", "head")).alias("apart")), "rest")
-    other = placed.toDF("bucket", "other", "other_score", "other_class", "other_apart")
-    pairs = placed.where("apart").join(other, (placed["bucket"] == other["bucket"]) & (F.col("class") != F.col("other_class"))
-                                       & (F.abs(F.col("score") - F.col("other_score")) <= 1 - SIMILAR + ROUNDING)
-                                       & (~F.col("other_apart") | (F.col("node") < F.col("other"))))
-    pairs = pairs.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("head")).distinct()
-    done = compared.select(F.least("node", "head").alias("node"), F.greatest("node", "head").alias("head"))
-    fresh = land(pairs.join(done, ["node", "head"], "left_anti").withColumn("popular", F.lit(0).cast("bigint")), "rest-pairs")
-    found = land(_compared(fresh, sets, contrast=False).where("alike").select("node", "head"), "rest-links")
-    if found.isEmpty():
-        return classes
-    return land(connected_components(classes.union(found).toDF("a", "b")), "classes")
+    return map_rows(both, run, f"id, head {kind}, popular bigint, alike boolean, weight double, differences binary, "
+                    "gaps binary, contrasts array<bigint>").withColumnRenamed("id", "node")
+
+
+def first_differences(differences: np.ndarray, gaps: np.ndarray, common: np.ndarray, most: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The differences to look for in other texts, rarest first, and what lies before and from each on.
+    ``common`` has a count for every hash slot; a text alike to this one has all but ``most`` of them."""
+    order = np.lexsort((differences, common[differences % SLOTS]))
+    differences, gaps = differences[order], gaps[order].astype(np.float64)
+    before = np.cumsum(gaps) - gaps
+    some = before <= most
+    return differences[some], before[some], gaps.sum() - before[some]
+
+
+def _remaining_links(compared: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node`` and ``head``: pairs of alike texts of different classes that were compared with one head."""
+    placed = compared.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
+    torn = placed.groupBy("head").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+    rows = land(placed.join(torn, "head", "left_semi").select(
+        F.col("node").alias("id"), "head", "class", "weight", "differences", "gaps"), "torn")
+
+    def tally(state: np.ndarray, batch: pa.RecordBatch) -> None:
+        found = np.frombuffer(b"".join(batch.column("differences").to_pylist()), np.uint32)
+        state += np.bincount(found % SLOTS, minlength=SLOTS)
+
+    parts = fold_rows(rows, lambda: np.zeros(SLOTS, np.int64), tally,
+                      lambda state: ((k, n) for k, n in enumerate(state.tolist()) if n), "slot int, n bigint")
+    common = np.zeros(SLOTS, np.int64)
+    for r in parts.groupBy("slot").agg(F.sum("n").alias("n")).collect():  # at most SLOTS rows
+        common[r.slot] = r.n
+
+    def spread(batch: pa.RecordBatch) -> Iterator[tuple]:
+        columns = (batch.column(c).to_pylist() for c in ("id", "head", "class", "weight", "differences", "gaps"))
+        for node, head, own_class, weight, differences, gaps in zip(*columns, strict=True):
+            differences = np.frombuffer(differences, np.uint32)
+            # Alike texts weigh at most 1 / SIMILAR times as much as each other.
+            most = apart(weight, weight / SIMILAR)
+            found = first_differences(differences, unpack_weights(gaps, len(differences)), common, most)
+            for shingle, before, rest in zip(*(x.tolist() for x in found), strict=True):
+                yield node, head, own_class, weight, shingle, before, rest
+
+    kind = rows.schema["head"].dataType.simpleString()
+    spots = land(map_rows(rows, spread, f"id, head {kind}, class {kind}, weight double, shingle bigint, before double, rest double")
+                 .withColumnRenamed("id", "node").withColumn("spot", F.xxhash64("head", "shingle")).drop("head", "shingle"), "spots")
+    # Where most texts with a difference are in one class already, only the others are looked up.
+    usual = (spots.groupBy("spot", "class").count().groupBy("spot")
+             .agg(F.max_by("class", F.struct("count", "class")).alias("usual"), F.count("*").alias("classes")).where("classes > 1"))
+    spots = land(spots.join(usual.drop("classes"), "spot").withColumn("unusual", F.col("class") != F.col("usual")).drop("usual"), "spots")
+    other = spots.select("spot", *(F.col(c).alias(f"other_{c}") for c in spots.columns if c != "spot"))
+    most = apart(F.col("weight"), F.col("other_weight"))
+    pairs = spots.where("unusual").join(other, (spots["spot"] == other["spot"]) & (F.col("class") != F.col("other_class"))
+        & (F.col("before") + F.col("other_before") + F.abs(F.col("rest") - F.col("other_rest")) <= most)
+        & (~F.col("other_unusual") | (F.col("node") < F.col("other_node"))))
+    pairs = pairs.select(F.least("node", "other_node").alias("node"), F.greatest("node", "other_node").alias("head")).distinct()
+    fresh = land(pairs.withColumn("popular", F.lit(0).cast("bigint")), "rest-pairs")
+    return land(_compared(fresh, sets).where("alike").select("node", "head"), "rest-links")
+
+
+def apart(weight, other):
+    """The most by which the shingles of two alike texts of these weights can differ, with room for rounding."""
+    return (weight + other) * ((1 - SIMILAR) / (1 + SIMILAR) + ROUNDING)
 
 
 def _linked_classes(members: DataFrame, sets: DataFrame) -> DataFrame | None:
     """``node`` and ``component`` of texts with links, from ``members``: the ``node`` and how ``popular``
     it is for every ``bucket``. None if no two texts met."""
     compared = classes = None
-    buckets = members
     while True:
         heads = members.groupBy("bucket").agg(F.min(F.struct(-F.col("popular"), "node"))["node"].alias("head"))
         fresh = members.join(heads, "bucket").where("node <> head").select("node", "head", "popular").distinct()
@@ -234,7 +289,9 @@ def _linked_classes(members: DataFrame, sets: DataFrame) -> DataFrame | None:
             fresh = fresh.join(compared, ["node", "head"], "left_anti")
         fresh = land(fresh, "pairs")
         if fresh.isEmpty():
-            return classes if classes is None else _with_rest(buckets, compared, classes, sets)
+            if compared is None or (found := _remaining_links(compared, classes, sets)).isEmpty():
+                return classes
+            return land(connected_components(classes.union(found).toDF("a", "b")), "classes")
         found = land(_compared(fresh, sets), "compared")
         compared = found if compared is None else compared.unionByName(found)
         classes = land(connected_components(compared.where("alike").select(F.col("node").alias("a"), F.col("head").alias("b"))),

@@ -223,7 +223,7 @@ def test_texts_with_differences_of_their_own_are_more_like_the_head():
             weights[changed] *= chance.random(len(changed)) * 2
             kept = np.setdiff1d(np.arange(100), changed[:5])
             texts.append((np.append(head[0][kept], np.uint64(200 + k)), np.append(weights[kept], 1.0)))
-        (to_head, own), (other_to_head, other) = (compare(t, head) for t in texts)
+        (to_head, own, _), (other_to_head, other, _) = (compare(t, head) for t in texts)
         assert not len(np.intersect1d(own, other)) and len(own) == 21 and len(other) == 31
         assert compare(*texts)[0] <= min(to_head, other_to_head)
         assert contrast_bands(own) == contrast_bands(own[::-1]) and not set(contrast_bands(own)) & set(contrast_bands(other))
@@ -259,3 +259,33 @@ def test_scores_of_held_out_texts(spark, docs):
     labels = spark.createDataFrame([(k, int(k % 4 != 0)) for k in range(240)], "doc_id bigint, label int")
     found = {r.id: r.score for r in score_quality(good, labels, "label").collect()}
     assert np.mean([(found[k] >= 0.7) == (k % 4 != 0) for k in range(240, 400)]) >= 0.95
+
+
+def test_alike_texts_share_one_of_their_first_differences():
+    """Whatever the head, a pair of alike texts that are unlike it meets at its rarest shared difference."""
+    chance, met = np.random.default_rng(12), 0
+    for _ in range(400):
+        head = np.unique(chance.integers(0, 1 << 40, 120, np.uint64))
+        parent = np.unique(np.append(head[chance.random(len(head)) > 0.2], chance.integers(0, 1 << 40, 20, np.uint64)))
+        texts = [np.unique(np.append(parent[chance.random(len(parent)) > 0.04], chance.integers(0, 1 << 40, 2, np.uint64)))
+                 for _ in range(2)]
+        sets = [(t, chance.choice([1] * 40 + [1.7], len(t)).astype(np.float32) if k % 2 else np.ones(len(t), np.float32))
+                for k, t in enumerate(texts)]
+        base = (head, np.ones(len(head), np.float32))
+        if compare(*sets)[0] < near_dedup.SIMILAR or max(compare(s, base)[0] for s in sets) >= near_dedup.SIMILAR:
+            continue
+        common, weights, found = chance.integers(0, 9, near_dedup.SLOTS), [float(s[1].sum()) for s in sets], []
+        for s, weight in zip(sets, weights, strict=True):
+            _, differ, gaps = compare(s, base)
+            found.append(near_dedup.first_differences(differ.astype(np.uint32), gaps, common, near_dedup.apart(weight, weight / 0.8)))
+        (a, before, rest), (b, other_before, other_rest) = found
+        _, i, j = np.intersect1d(a, b, return_indices=True)
+        apart = before[i] + other_before[j] + np.abs(rest[i] - other_rest[j])
+        assert len(i) and apart.min() <= near_dedup.apart(*weights)
+        met += 1
+    assert met > 50
+
+
+def test_weights_come_back():
+    weights = np.array([1, 1, 0.8, 1, 2.5], np.float32)
+    assert near_dedup.unpack_weights(near_dedup.pack_weights(weights), 5).tolist() == weights.tolist()
