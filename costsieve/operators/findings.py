@@ -47,29 +47,18 @@ def to_findings(rows: DataFrame, policy_name: str, severity: str, detected_at: C
 MERGE_KEY = ("resource_id", "policy_name")
 
 
-def latest_per_key(findings: DataFrame, keys=MERGE_KEY) -> DataFrame:
-    """One finding per key: latest ``detected_at``, then largest ``finding_id``.
-
-    A grouped ``max_by`` keeps partial aggregation, so one key holding a third of
-    a batch is reduced on the map side. Null keys form one group each.
-    """
-    order = F.struct("detected_at", "finding_id")
-    payload = F.struct(*[F.col(c) for c in findings.columns])
-    return (findings.groupBy(*keys).agg(F.max_by(payload, order).alias("_w"))
-            .select("_w.*"))
-
-
 def merge_findings(existing: DataFrame, incoming: DataFrame, keys=MERGE_KEY) -> DataFrame:
-    """Existing findings whose key no incoming finding has, plus the incoming winners.
+    """One finding per key: an incoming one where there is any, else an existing one; of several the
+    latest ``detected_at``, then the largest ``finding_id``.
 
-    Keys compare null-safe (null equals null, '' is its own value, case matters).
-    Merging the same batch twice gives the same store as merging it once.
+    Keys compare null-safe (null equals null, '' is its own value, case matters). Merging the same
+    batch twice gives the same store as merging it once. The grouped ``max_by`` combines on the map
+    side, so one key may hold a third of a batch.
     """
-    winners = latest_per_key(incoming, keys)
-    incoming_keys = winners.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-    cond = [existing[k].eqNullSafe(incoming_keys[f"_k_{k}"]) for k in keys]
-    kept = existing.join(incoming_keys, cond, "left_anti")
-    return kept.unionByName(winners.select(*existing.columns))
+    both = existing.withColumn("_new", F.lit(False)).unionByName(incoming.withColumn("_new", F.lit(True)))
+    payload = F.struct(*(F.col(c) for c in existing.columns))
+    return (both.groupBy(*keys).agg(F.max_by(payload, F.struct("_new", "detected_at", "finding_id")).alias("_w"))
+            .select("_w.*"))
 
 
 def _impact() -> Column:

@@ -43,17 +43,42 @@ def latest_points(points: DataFrame) -> DataFrame:
     replace the value they correct.
 
     The grouping key is the full point key, so a resource that reports a large
-    share of all points is still spread over many tasks.
+    share of all points is still spread over many tasks. Values and their order are
+    plain numbers, which lets Spark aggregate by hash, without a sort.
     """
-    order = F.struct("received_at", "point_id")
+    arrival = F.unix_micros("received_at").cast("decimal(20,0)") * F.lit(str(1 << 64)).cast("decimal(20,0)")
+    points = points.withColumn("_order", (arrival + F.col("point_id")).cast("decimal(38,0)"))
     return (points.groupBy("rid", "metric", "dimension", "ts")
-            .agg(F.max_by(F.struct("average", "total"), order).alias("p"))
-            .select("rid", "metric", "dimension", "ts",
-                    F.col("p.average").alias("average"), F.col("p.total").alias("total")))
+            .agg(F.max_by("average", "_order").alias("average"), F.max_by("total", "_order").alias("total")))
 
 
-def metric_points_in_window(points: DataFrame, metrics, as_of: Column, lookback_days: int) -> DataFrame:
-    return latest_points(window_points(points, metrics, as_of, lookback_days))
+def metric_points_in_window(points: DataFrame, metrics, as_of: Column, lookback_days: int,
+                            only: DataFrame | None = None) -> DataFrame:
+    """The window's latest points, of the resources in ``only`` (column ``rid``) where it is given."""
+    window = window_points(points, metrics, as_of, lookback_days)
+    return latest_points(window if only is None else window.join(only.select("rid"), "rid", "left_semi"))
+
+
+def window_rollups(points: DataFrame, as_of: Column, lookbacks: list[int], only: DataFrame | None = None) -> DataFrame:
+    """Per (resource, metric, dimension) and each of the ``lookbacks`` in days, in one pass over the points:
+    ``total`` (null totals as 0), ``avg_sum`` and ``avg_count`` of the non-null averages, all under a struct
+    named ``days_<lookback>``, which is null where that window has no points."""
+    latest = metric_points_in_window(points, None, as_of, max(lookbacks), only)
+
+    def window(days: int) -> Column:
+        inside = F.col("ts") >= as_of - F.make_interval(days=F.lit(days))
+        sums = F.struct(F.sum(F.when(inside, F.coalesce("total", F.lit(0.0)))).alias("total"),
+                        F.sum(F.when(inside, F.col("average"))).alias("avg_sum"),
+                        F.count(F.when(inside, F.col("average"))).alias("avg_count"))
+        return F.when(F.count_if(inside) > 0, sums).alias(f"days_{days}")
+
+    return latest.groupBy("rid", "metric", "dimension").agg(*(window(days) for days in sorted(set(lookbacks))))
+
+
+def window_of(rollups: DataFrame, lookback_days: int) -> DataFrame:
+    """One of the windows that ``window_rollups`` filled."""
+    name = f"days_{lookback_days}"
+    return rollups.where(F.col(name).isNotNull()).select("rid", "metric", "dimension", f"{name}.*")
 
 
 def window_rollup(points: DataFrame, metrics, as_of: Column, lookback_days: int) -> DataFrame:
@@ -84,17 +109,18 @@ def rollup_of(window: DataFrame, metrics, *, how: str, name: str, keys: tuple[st
 
 
 def rollup(points: DataFrame, metrics, as_of: Column, lookback_days: int, *, how: str,
-           name: str, keys: tuple[str, ...] = ("rid",), window: DataFrame | None = None) -> DataFrame:
+           name: str, keys: tuple[str, ...] = ("rid",), window: DataFrame | None = None,
+           only: DataFrame | None = None) -> DataFrame:
     """Per-resource rollup of the window: ``how='total'`` sums totals (null as 0),
     ``how='mean'`` averages the non-null hourly averages.
 
     With a shared ``window`` table (see ``window_rollup``) the rollup reads it;
-    otherwise it aggregates the de-duplicated points directly. Resources without
+    otherwise it aggregates the de-duplicated points of the resources in ``only`` (all, when None). Resources without
     points are absent here; callers left-join and default.
     """
     if window is not None:
         return rollup_of(window, metrics, how=how, name=name, keys=keys)
-    latest = metric_points_in_window(points, metrics, as_of, lookback_days)
+    latest = metric_points_in_window(points, metrics, as_of, lookback_days, only)
     if how == "total":
         agg = F.sum(F.coalesce(F.col("total"), F.lit(0.0)))
     elif how == "mean":

@@ -153,15 +153,15 @@ def _monthly(rate: float | Column) -> Column:
     return money_round(rate * F.lit(HOURS_PER_MONTH), 2)
 
 
-def _rollup(t: Tables, ctx: RunContext, metrics, how: str, name: str, keys=("rid",)) -> DataFrame:
+def _rollup(t: Tables, ctx: RunContext, metrics, how: str, name: str, keys=("rid",), only: DataFrame | None = None) -> DataFrame:
     """Per-key rollup of the lookback window, from the run's shared window table when present."""
     return rollup(t.metric_points if "metric_window" not in t.frames else None, metrics, ctx.ts,
-                  ctx.lookback_days, how=how, name=name, keys=keys, window=t.frames.get("metric_window"))
+                  ctx.lookback_days, how=how, name=name, keys=keys, window=t.frames.get("metric_window"), only=only)
 
 
 def _with_rollup(res: DataFrame, t: Tables, ctx: RunContext, metrics, how: str, name: str) -> DataFrame:
     """Left-join the per-resource rollup of the window; resources without points get 0."""
-    r = _rollup(t, ctx, metrics, how, name)
+    r = _rollup(t, ctx, metrics, how, name, only=res)
     return res.join(r, "rid", "left").withColumn(name, F.coalesce(F.col(name), F.lit(0.0)))
 
 

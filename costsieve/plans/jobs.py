@@ -9,6 +9,7 @@ session's shared folder (``spark.checkpoint.dir``) and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +23,14 @@ from costsieve.operators.joins import join_inputs
 from costsieve.operators.metrics import hourly_utilisation
 from costsieve.operators.prices import vm_hour_price_book as price_book
 from costsieve.plans import spec
+from costsieve.plans.audit import DEFAULT_AUDIT, AuditEntry, audit
 from costsieve.plans.checks import CHECKS
 from costsieve.plans.context import RunContext, run_context
-from costsieve.schemas import FINDING
+from costsieve.schemas import FINDING, LANDED_TABLES, LEDGER
 from costsieve.session import prepare, run_dir
+from costsieve.sinks import keyed
 from costsieve.sinks import tables as sink
-from costsieve.sources.exports import scan_exports, write_csv_exports
+from costsieve.sources.exports import ProviderExport, scan_exports, scan_provider_export, write_csv_exports
 from costsieve.sources.tables import Tables, table_path
 from costsieve.streaming.exports_stream import drain, read_export_lines, start_export_ingest
 from costsieve.streaming.metrics_stream import read_daily_totals, start_daily_totals
@@ -137,6 +140,17 @@ def cost_export_sync(spark: SparkSession, data_dir: str, prefix: str | None = No
     return spark.read.parquet(path)
 
 
+def provider_cost_sync(spark: SparkSession, exports: list[ProviderExport], root: str | None = None,
+                       as_of: dt.datetime | None = None) -> DataFrame:
+    """Load the billing exports of several cloud providers into one cost fact table at ``root`` (a new
+    one, by default). All lines are stamped with ``as_of``, or with the time of the run."""
+    prepare(spark)
+    lines = [scan_provider_export(spark, export) for export in exports]
+    ledger = reduce(DataFrame.unionByName, lines)
+    stamp = timestamp_lit(as_of) if as_of else F.current_timestamp()
+    return keyed.replace_table(ledger.withColumn("normalized_at", stamp).select(*LEDGER.names), root or run_dir(spark, "cost_fact"))
+
+
 def cost_export_append(spark: SparkSession, data_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
     """Append the lines exported at or after ``cutoff`` to a cost fact table holding the
     earlier ones, matching columns by name (a batch with other columns is refused)."""
@@ -144,11 +158,10 @@ def cost_export_append(spark: SparkSession, data_dir: str, cutoff: dt.datetime |
     cutoff_col = timestamp_lit(cutoff) if cutoff else ctx.ts - F.make_interval(days=F.lit(7))
     earlier = tables.cost_lines.filter(F.col("exported_at") < cutoff_col)
     later = tables.cost_lines.filter(F.col("exported_at") >= cutoff_col)
-    path = f"{run_dir(spark, 'cost_fact')}/table"
-    sink.overwrite(led.ledger_from_exports(earlier, ctx.ts), path)
+    root = run_dir(spark, "cost_fact")
+    keyed.replace_table(led.ledger_from_exports(earlier, ctx.ts), root)
     batch = led.ledger_from_exports(later, ctx.ts)
-    sink.append_by_name(spark, path, batch.select(*reversed(batch.columns)))
-    return spark.read.parquet(path)
+    return keyed.append_to_table(batch.select(*reversed(batch.columns)), root)
 
 
 MERGE_COLUMNS = ["line_id", "export_file", "exported_at", "resource_id", "billed_cost", "usage_date"]
@@ -162,7 +175,7 @@ def _merge_rows(df: DataFrame) -> DataFrame:
 def cost_export_merge(spark: SparkSession, data_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
     """Upsert lines exported at or after ``cutoff`` into the table of earlier lines by
     ``line_id``: earlier rows of a re-issued id are replaced. Without a cutoff every
-    line is incoming. The merged rows are written as a new table version."""
+    line is incoming. Only files that hold a re-issued line are written anew."""
     prepare(spark)
     lines = Tables(spark, data_dir).cost_lines
     if cutoff is None:
@@ -171,8 +184,8 @@ def cost_export_merge(spark: SparkSession, data_dir: str, cutoff: dt.datetime |
         k = timestamp_lit(cutoff)
         target, incoming = lines.filter(F.col("exported_at") < k), lines.filter(F.col("exported_at") >= k)
     root = run_dir(spark, "cost_lines_merged")
-    sink.write_version(spark, root, _merge_rows(target))
-    return sink.merge_into(spark, root, _merge_rows(incoming), ["line_id"])
+    keyed.replace_table(_merge_rows(target), root, "line_id")
+    return keyed.merge_into_table(_merge_rows(incoming), root, ["line_id"])
 
 
 def cost_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,19 +313,19 @@ def findings_from_rows(spark: SparkSession, data_dir: str, policy_name: str = "z
 
 
 def findings_merge(spark: SparkSession, data_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
-    """Merge findings detected at or after ``cutoff`` (all, without one) into the store
-    of earlier findings, and rewrite the store as a new version."""
+    """Merge findings detected at or after ``cutoff`` (by default seven days before the latest one)
+    into the store of earlier findings, and rewrite the store as a new version."""
     prepare(spark)
     store = Tables(spark, data_dir).findings_store
     if cutoff is None:
-        existing, incoming = store.limit(0), store
+        latest = store.agg(F.max("detected_at").alias("latest"))
+        k = F.lit(latest.select(F.col("latest") - F.make_interval(days=F.lit(7))).first()[0])
     else:
         k = timestamp_lit(cutoff)
-        existing, incoming = store.filter(F.col("detected_at") < k), store.filter(F.col("detected_at") >= k)
+    late = F.coalesce(F.col("detected_at") >= k, F.lit(False))
     root = run_dir(spark, "findings_store")
-    sink.write_version(spark, root, existing)
-    merged = fnd.merge_findings(sink.read_version(spark, root), incoming)
-    sink.write_version(spark, root, merged)
+    sink.write_version(spark, root, store.filter(~late))
+    sink.write_version(spark, root, fnd.merge_findings(sink.read_version(spark, root), store.filter(late)))
     return sink.read_version(spark, root)
 
 
@@ -439,6 +452,12 @@ def spec_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return out["findings"]
 
 
+def resource_group_audit(spark: SparkSession, data_dir: str, entries: list[AuditEntry] | None = None) -> DataFrame:
+    """Resources flagged by several checks, each with its own resource group and lookback, and why."""
+    tables, ctx = _open(spark, data_dir)
+    return audit(tables, ctx, DEFAULT_AUDIT if entries is None else entries)
+
+
 # Checks run when none are given: name, severity, SQL text over ``fact_cost`` and the landed tables.
 SQL_CHECKS = [
     ("zero-utilization", "medium", """
@@ -453,8 +472,9 @@ def sql_checks_run(spark: SparkSession, data_dir: str, checks: list[tuple[str, s
     """Run checks written as SQL and merge their findings into the findings store at ``store`` (a new
     one, by default); returns this run's findings. The store changes only after every check succeeded."""
     tables, ctx = _open(spark, data_dir)
-    spec.register_views(spark, {"fact_cost": _ledger(tables, ctx), "resources": tables.resources})
+    spec.register_views(spark, {"fact_cost": _ledger(tables, ctx), **{name: tables[name] for name in LANDED_TABLES}})
     root = run_dir(spark, "sql_checks")
+    spark.createDataFrame([], FINDING).write.parquet(f"{root}/findings")
     for name, severity, text in SQL_CHECKS if checks is None else checks:
         fnd.to_findings(spark.sql(text), name, severity, ctx.ts, missing="unknown") \
             .write.mode("append").parquet(f"{root}/findings")

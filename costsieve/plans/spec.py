@@ -22,7 +22,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +33,7 @@ from costsieve.operators.prices import vm_hour_price_book
 from costsieve.plans.checks import CHECKS, SERVICES
 from costsieve.plans.context import RunContext
 from costsieve.schemas import FINDING, LANDED_TABLES
+from costsieve.sinks import keyed
 from costsieve.sinks import tables as sink
 from costsieve.sources.tables import Tables
 
@@ -65,20 +65,16 @@ def _lookup(datasets: dict[str, DataFrame], key: str, user: str) -> DataFrame:
 
 
 def _load(spark: SparkSession, warehouse: str, table: str, conf: dict, df: DataFrame) -> None:
-    mode = conf.get("mode", "overwrite")
+    mode, keys = conf.get("mode", "overwrite"), conf.get("keys", [])
     root = f"{warehouse}/{table}"
-    if mode == "overwrite" or sink.current_version(spark, root) is None:
-        sink.write_version(spark, root, df)
+    if mode not in ("overwrite", "append", "merge"):
+        raise ValueError(f"load {table}: unknown mode {mode!r}")
+    if mode == "overwrite" or keyed.table_state(spark, root) is None:
+        keyed.replace_table(df, root, keys[0] if keys else None)
     elif mode == "append":
-        target = sink.read_version(spark, root)
-        missing, extra = set(target.columns) - set(df.columns), set(df.columns) - set(target.columns)
-        if missing or extra:
-            raise ValueError(f"load {table}: columns differ (missing {sorted(missing)}, extra {sorted(extra)})")
-        sink.write_version(spark, root, target.unionByName(df))
-    elif mode == "merge":
-        sink.write_version(spark, root, sink.merge_rows(sink.read_version(spark, root), df, conf.get("keys", [])))
+        keyed.append_to_table(df, root)
     else:
-        raise ValueError(f"load {table}: unknown mode {mode!r}")
+        keyed.merge_into_table(df, root, keys)
 
 
 def check_findings(tables: Tables, ctx: RunContext, enabled, severity: dict | None = None) -> DataFrame:
@@ -140,17 +136,16 @@ def run_spec(spark: SparkSession, spec: dict, ctx: RunContext, warehouse: str) -
         datasets[name] = _read_source(spark, conf)
     for name, conf in spec.get("transforms", {}).items():
         datasets[name] = _transform(name, conf, datasets, ctx)
-    # A dataset that feeds several loads is computed once.
+    # A dataset that feeds several loads is computed once, into a folder that no lost executor takes along.
     uses: dict[str, int] = {}
     for conf in spec.get("loads", {}).values():
         uses[conf["input"]] = uses.get(conf["input"], 0) + 1
-    shared = [name for name, count in uses.items() if count > 1]
-    for name in shared:
-        datasets[name] = _lookup(datasets, name, "loads").persist(StorageLevel.MEMORY_AND_DISK)
+    for name in [name for name, count in uses.items() if count > 1]:
+        df = _lookup(datasets, name, "loads")
+        df.write.mode("overwrite").parquet(f"{warehouse}/_datasets/{name}")
+        datasets[name] = spark.read.schema(df.schema).parquet(f"{warehouse}/_datasets/{name}")
     for table, conf in spec.get("loads", {}).items():
         _load(spark, warehouse, table, conf, _lookup(datasets, conf["input"], f"load {table}"))
-    for name in shared:
-        datasets[name].unpersist()
     checks = spec.get("checks")
     if checks:
         roles = {role: _lookup(datasets, name, "checks") for role, name in checks.get("tables", {}).items()}

@@ -43,7 +43,7 @@ def merge_rows(target: DataFrame, incoming: DataFrame, keys: list[str]) -> DataF
     return target.join(incoming_keys, keys, "left_anti").unionByName(incoming.select(*target.columns))
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -55,7 +55,7 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     Version names sort by creation time; a version counts once its write
     committed (``_SUCCESS`` present), so a failed write is never read.
     """
-    fs, p = _fs(spark, root)
+    fs, p = hadoop_path(spark, root)
     if not fs.exists(p):
         return None
     jvm = spark.sparkContext._jvm

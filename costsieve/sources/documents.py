@@ -3,6 +3,7 @@
 Schemas are declared as DDL text. Each reader takes a declared schema (JSON schema inference would read every
 file twice and guess types per file) and flattens arrays with ``explode`` /
 ``inline`` inside the scan's stage, so no document is ever gathered in one place.
+A document that can't be parsed fails the run.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from costsieve.schemas import FINDING
+from costsieve.sinks.tables import hadoop_path
 
 # A landed metric response: one document per resource and request.
 METRIC_DOCUMENT = ("resource_id string, received_at timestamp, grain string, "
@@ -24,8 +26,8 @@ PRICE_PAGE = ("NextPageLink string, Items array<struct<ordinal: bigint, armRegio
     "productName: string, skuName: string, meterName: string, unitOfMeasure: string, type: string, "
     "retailPrice: double, armSkuName: string, currencyCode: string, effectiveStartDate: timestamp>>")
 
-# An infrastructure-code state file.
-STATE_DOCUMENT = ("resources array<struct<module: string, mode: string, type: string, name: string, provider: string, "
+# An infrastructure-code state file. Exports of a state name their file and each resource's full address.
+STATE_DOCUMENT = ("state_file string, resources array<struct<address: string, module: string, mode: string, type: string, name: string, provider: string, "
     "instances: array<struct<index_key: string, attributes: struct<id: string, arn: string, name: string>>>>>")
 
 # A page of CI workflow runs and the per-run timing documents.
@@ -35,7 +37,7 @@ RUN_TIMING = ("run_id bigint, run_duration_ms bigint")
 
 
 def _json(spark: SparkSession, path: str, schema: StructType | str, multiline: bool = False) -> DataFrame:
-    return spark.read.schema(schema).option("multiLine", str(multiline).lower()).json(path)
+    return spark.read.schema(schema).option("mode", "FAILFAST").option("multiLine", str(multiline).lower()).json(path)
 
 
 def scan_inventory(spark: SparkSession, path: str, schema: StructType | str, resource_group: str | None = None,
@@ -86,13 +88,14 @@ def scan_price_pages(spark: SparkSession, path: str) -> DataFrame:
 def flatten_state_documents(states: DataFrame) -> DataFrame:
     """State files -> one row per state resource with its instances.
 
-    The address is ``[module.]type.name``, prefixed ``data.`` for data sources.
-    ``state_file`` is the file the document came from.
+    Where the document doesn't name them, the address is ``[module.]type.name``, with ``data.`` before
+    the type for data sources, and ``state_file`` is the file the document came from.
     """
-    res = (states.withColumn("state_file", F.input_file_name())
+    res = (states.withColumn("state_file", F.coalesce("state_file", F.input_file_name()))
            .select("state_file", F.explode("resources").alias("r")))
     local = F.concat_ws(".", F.when(F.col("r.mode") == "data", F.lit("data")), F.col("r.type"), F.col("r.name"))
     address = F.when(F.col("r.module").isNotNull(), F.concat_ws(".", F.col("r.module"), local)).otherwise(local)
+    address = F.coalesce(F.col("r.address"), address)
     return res.select("state_file", address.alias("address"), F.col("r.mode").alias("mode"),
                       F.col("r.type").alias("resource_type"), F.col("r.provider").alias("provider_name"),
                       F.coalesce(F.col("r.instances"), F.array().cast(
@@ -100,8 +103,9 @@ def flatten_state_documents(states: DataFrame) -> DataFrame:
                       .alias("instances"))
 
 
-def scan_state_documents(spark: SparkSession, path: str) -> DataFrame:
-    return flatten_state_documents(_json(spark, path, STATE_DOCUMENT, multiline=True))
+def scan_state_documents(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """State files under ``path``: one document to a file or, without ``multiline``, one to a line."""
+    return flatten_state_documents(_json(spark, path, STATE_DOCUMENT, multiline))
 
 
 def flatten_run_pages(pages: DataFrame, timings: DataFrame) -> DataFrame:
@@ -126,11 +130,12 @@ def scan_run_pages(spark: SparkSession, pages_path: str, timing_path: str) -> Da
 
 def read_findings_store(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """A findings store as parquet, JSON lines (``json``) or one JSON array per file
-    (``json-array``)."""
+    (``json-array``). A store that doesn't exist yet reads as an empty one."""
+    if fmt not in ("parquet", "json", "json-array"):
+        raise ValueError(f"unknown findings store format {fmt!r}")
+    fs, folder = hadoop_path(spark, path)
+    if not fs.exists(folder):
+        return spark.createDataFrame([], FINDING)
     if fmt == "parquet":
         return spark.read.schema(FINDING).parquet(path)
-    if fmt == "json":
-        return spark.read.schema(FINDING).json(path)
-    if fmt == "json-array":
-        return spark.read.schema(FINDING).option("multiLine", "true").json(path)
-    raise ValueError(f"unknown findings store format {fmt!r}")
+    return _json(spark, path, FINDING, multiline=fmt == "json-array")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costsieve.schemas import COST_LINES, COST_LINES_CSV
+from costsieve.schemas import COST_LINES, COST_LINES_CSV, LEDGER
 
 # Microsecond timestamps survive a CSV round trip only with an explicit pattern.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -61,3 +64,31 @@ def write_csv_exports(df: DataFrame, path: str) -> None:
 
     kept = df.select(*(checked(name) if kind == "string" else F.col(name) for name, kind in df.dtypes))
     kept.write.mode("errorifexists").options(**CSV_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
+
+
+@dataclass(frozen=True)
+class ProviderExport:
+    """Where a cloud provider's billing export lies, and which of its columns fills which ledger column."""
+
+    provider: str
+    path: str
+    columns: dict[str, str]
+    format: str = "csv"
+
+
+def scan_provider_export(spark: SparkSession, export: ProviderExport) -> DataFrame:
+    """All lines of one provider's export under ledger names, with nothing parsed but the cost.
+
+    CSV columns are found by the header, and all files must have the same one. Raises when there
+    are no files: a provider whose export failed to arrive is not a provider without costs.
+    """
+    reader = (spark.read.format(export.format).option("recursiveFileLookup", "true")
+              .option("pathGlobFilter", f"*.{export.format}"))
+    if export.format == "csv":
+        reader = reader.options(**READ_OPTIONS).option("enforceSchema", "false")
+    try:
+        lines = reader.load(export.path)
+    except AnalysisException as missing:
+        raise FileNotFoundError(f"no {export.format} export of {export.provider} under {export.path}") from missing
+    return lines.select(F.lit(export.provider).alias("provider"), *(
+        F.col(f"`{source}`").cast(LEDGER[name].dataType).alias(name) for name, source in export.columns.items()))

@@ -50,8 +50,8 @@ def test_merge_replaces_per_key_null_safe_and_is_idempotent(spark):
                              {"finding_id": "n4", "resource_id": "", "detected_at": T0 + dt.timedelta(days=9)}])
     merged = fnd.merge_findings(existing, incoming)
     ids = sorted(r["finding_id"] for r in merged.collect())
-    # null replaced null, '' replaced '' (latest wins), '/b' does not replace '/B', both '/a' stay.
-    assert ids == ["f001", "f002", "f004", "n1", "n2", "n4"]
+    # null replaced null, '' replaced '' (latest wins), '/b' does not replace '/B', and of the two '/a' one stays.
+    assert ids == ["f002", "f004", "n1", "n2", "n4"]
     twice = fnd.merge_findings(merged, incoming)
     assert sorted(r["finding_id"] for r in twice.collect()) == ids
 

@@ -12,6 +12,7 @@ from builders import AS_OF
 from costsieve.plans import jobs
 from costsieve.plans.context import RunContext
 from costsieve.plans.spec import default_spec, run_spec
+from costsieve.sinks import keyed
 from costsieve.sinks import tables as sink
 
 CTX = RunContext(AS_OF, 1)
@@ -27,8 +28,7 @@ def test_spec_runs_sources_transforms_loads_and_checks(spark, sf_small, scratch)
     spec["loads"]["fact_cost_copy"] = {"input": "ledger", "mode": "append"}
     warehouse = os.path.join(scratch, f"wh-{uuid.uuid4().hex[:6]}")
     out = run_spec(spark, spec, CTX, warehouse)
-    fact = spark.read.parquet(os.path.join(warehouse, "fact_cost", sorted(
-        d for d in os.listdir(os.path.join(warehouse, "fact_cost")) if d.startswith("v-"))[-1]))
+    fact = keyed.read_table(spark, os.path.join(warehouse, "fact_cost"))
     assert fact.count() == out["cost_lines"].count()
     assert set(out["ledger"].columns) >= {"provider", "resource_id", "billed_cost", "normalized_at"}
     findings = out["findings"]
@@ -87,7 +87,6 @@ def test_usage_date_rejects_are_counted(spark, sf_small):
 
 
 def test_spec_load_modes(spark, scratch):
-    from costsieve.sinks import tables as sink
     folder = os.path.join(scratch, f"loads-{uuid.uuid4().hex[:6]}")
     src = os.path.join(folder, "src")
     spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint").write.parquet(src)
@@ -97,7 +96,7 @@ def test_spec_load_modes(spark, scratch):
         spec = {"sources": {"s": {"format": "parquet", "path": src}},
                 "loads": {"t": {"input": "s", "mode": mode, **({"keys": keys} if keys else {})}}}
         run_spec(spark, spec, CTX, warehouse)
-        return sorted(map(tuple, sink.read_version(spark, os.path.join(warehouse, "t")).collect()))
+        return sorted(map(tuple, keyed.read_table(spark, os.path.join(warehouse, "t")).collect()))
 
     assert load("overwrite") == [("a", 1), ("b", 2)]
     assert load("append") == [("a", 1), ("a", 1), ("b", 2), ("b", 2)]
