@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costsieve.llm.frames import fold_rows, map_rows, text_rows
-from costsieve.llm.words import groups
+from costsieve.llm.words import groups, pieces
 
 PROFILE = 300
 LONGEST = 3
@@ -43,6 +43,15 @@ def ngrams(text: str) -> np.ndarray:
     return np.concatenate(found)
 
 
+def count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams and how often each occurs. Long texts are counted in pieces."""
+    parts = [np.unique(ngrams(piece), return_counts=True) for piece in pieces(text)]
+    if len(parts) == 1:
+        return parts[0]
+    grams, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+    return grams, np.bincount(place, np.concatenate([p[1] for p in parts])).astype(np.int64)
+
+
 def ranked(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The PROFILE most frequent n-grams, in order; ties by n-gram."""
     return grams[np.lexsort((grams, -counts))[:PROFILE]]
@@ -57,7 +66,7 @@ def language_profiles(rows: DataFrame) -> dict[str, np.ndarray]:
             for text, lang in zip(texts[part], langs[part], strict=True):
                 by_lang.setdefault(lang, []).append(text)
             for lang, own in by_lang.items():
-                for gram, n in zip(*(x.tolist() for x in np.unique(ngrams("\n".join(own)), return_counts=True))):
+                for gram, n in zip(*(x.tolist() for x in count_ngrams("\n".join(own)))):
                     state[lang, gram] = state.get((lang, gram), 0) + n
 
     def report(state: dict) -> Iterator[tuple]:
@@ -87,10 +96,10 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray], id_col:
         places[np.searchsorted(known, profiles[lang]), k] = np.arange(len(profiles[lang]))
 
     def predict(text: str) -> tuple:
-        grams = ngrams(text)
+        grams, counts = count_ngrams(text)
         if not len(grams) or not langs:
             return UNDETERMINED, 0.0, 1.0
-        own = ranked(*np.unique(grams, return_counts=True))
+        own = ranked(grams, counts)
         at = np.searchsorted(known, own)
         held = known[at] == own
         away = np.where(held[:, None], np.abs(places[at] - np.arange(len(own))[:, None]), PROFILE)

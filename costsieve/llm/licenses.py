@@ -34,6 +34,8 @@ MORE_NOTICES = {
     "permission is hereby granted free of charge": "mit",
     "redistribution and use in source and binary forms": "bsd",
 }
+# Identifiers that notices have another label for.
+LABELS = {"apache-2.0": "apache-2", "mpl-2.0": "mpl-2"}
 TAG = "spdx license identifier"
 # How freely a work may be reused, by the first part of a label; unknown names count as 0.
 FREEDOM = {"mit": 1.0, "apache": 1.0, "bsd": 1.0, "isc": 1.0, "cc0": 1.0, "unlicense": 1.0, "zlib": 1.0,
@@ -70,6 +72,7 @@ def evaluate(expression: str) -> tuple[list[str], float] | None:
         if operand_next and token == "(":
             waiting.append("(")
         elif operand_next and word not in PRECEDENCE and token != ")":
+            word = LABELS.get(word.rstrip("."), word.rstrip("."))
             if waiting[-1:] != ["with"]:
                 names.append(word)
             output.append((word, freedom(word)))
@@ -112,12 +115,14 @@ def read_licenses(text: str) -> tuple[int, list[dict], float]:
     words = text.encode("utf-8", "replace").translate(SEPARATORS).split()
     line = " " + b" ".join(words).decode("utf-8", "replace") + " "
     matches, grades, tags = [], [], False
+    counted = start = 0  # spaces up to the last place looked at; matches come in the order of their ends
     for end, (phrase, label) in automaton().iter(line):
         if phrase == TAG:
             tags = True
             continue
-        start = line.count(" ", 0, end - len(phrase))  # words before the phrase
-        matches.append({"phrase": phrase, "label": label, "word": start - 1, "notice": phrase in NOTICES})
+        counted, start = counted + line.count(" ", start, end), end
+        word = counted - len(phrase.split())  # words before the phrase
+        matches.append({"phrase": phrase, "label": label, "word": word, "notice": phrase in NOTICES})
         grades.append(freedom(label))
     for m in EXPRESSION.finditer(text) if tags else ():
         if read := evaluate(m[1]):

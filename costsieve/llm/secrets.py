@@ -38,6 +38,8 @@ PART = re.compile("[A-Za-z0-9]+")
 LEAST_STRING, LEAST_PART = 20, 8
 SPLIT = "'s|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+"
 FEW_CHARACTERS = 2.0
+# A random string that long has more different characters than this; sequences of four letters don't.
+FEW_DIFFERENT = 6
 
 
 @lru_cache(maxsize=1)
@@ -54,7 +56,7 @@ def characters_per_token(value: str, path: str) -> float:
 def random_spans(value: str, path: str) -> Iterator[tuple[int, int]]:
     """(start, end) of the random strings in a run of key characters: all of it, or else its
     stretches of random parts, which words and public forms end."""
-    if KNOWN_FORM.fullmatch(value):
+    if KNOWN_FORM.fullmatch(value) or len(set(value)) <= FEW_DIFFERENT:
         return
     if characters_per_token(value, path) < FEW_CHARACTERS:
         yield 0, len(value)

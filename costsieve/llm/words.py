@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 
-# Texts are hashed together up to about this many bytes; one text is never split.
+# Texts are hashed together up to about this many characters, and longer ones in pieces of that length.
 GROUP_BYTES = 1 << 20
 STEP = 0x9E3779B97F4A7C15  # odd, so its powers have inverses modulo 2**64
 WORD_BYTES = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 SPACE_BYTES = np.array([b <= 32 or b == 127 for b in range(256)])
+# Beyond ASCII: white space and marks end a word, and in scripts written without spaces each character is one.
+BREAK = re.compile("[\x80-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf\u2000-\u206f\u3000-\u3004\u3008-\u3020\uff00-\uff0f\uff1a-\uff20]")
+ALONE = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+WHITE_SPACE = re.compile(r"\s")
 BYTE_VALUES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
 
 
@@ -42,10 +47,37 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def pieces(text: str) -> Iterator[str]:
+    """A long text in pieces of about GROUP_BYTES characters, cut at white space."""
+    start = 0
+    while len(text) - start > GROUP_BYTES and (cut := WHITE_SPACE.search(text, start + GROUP_BYTES)):
+        yield text[start:cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
+def _prepared(text: str, marks: bool) -> bytes:
+    text = text if marks else text.lower()
+    if not text.isascii():
+        text = BREAK.sub(" ", text)
+        if ALONE.search(text):
+            text = ALONE.sub(r" \g<0> ", text)
+    return text.encode("utf-8", "replace")
+
+
 def hash_words(texts: list[str], marks: bool = False) -> Words:
-    """Runs of letters and digits (any character beyond ASCII counts as a letter), lower-cased.
-    With ``marks``, case is kept and runs of other visible characters are words too."""
-    raw = [(t if marks else t.lower()).encode("utf-8", "replace") for t in texts]
+    """Runs of letters and digits, lower-cased; in scripts written without spaces, single characters.
+    With ``marks``, case is kept and runs of other visible ASCII characters are words too."""
+    if len(texts) > 1 and sum(map(len, texts)) > 2 * GROUP_BYTES or any(len(t) > GROUP_BYTES for t in texts):
+        parts = [(k, _hash([piece], marks)) for k, text in enumerate(texts) for piece in pieces(text)]
+        text = np.concatenate([np.full(len(part.hashes), k) for k, part in parts])
+        hashes = np.concatenate([part.hashes for _, part in parts])
+        return Words(hashes, text, np.searchsorted(text, np.arange(len(texts) + 1)))
+    return _hash(texts, marks)
+
+
+def _hash(texts: list[str], marks: bool) -> Words:
+    raw = [_prepared(t, marks) for t in texts]
     data = np.frombuffer(b"\n".join(raw) + b"\n", np.uint8)
     kind = WORD_BYTES[data].astype(np.int8)
     if marks:

@@ -11,10 +11,10 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from costsieve.llm import near_dedup
+from costsieve.llm import near_dedup, words
 from costsieve.llm.bpe import Lexicon, compile_lexicon, encode_texts
 from costsieve.llm.exact_dedup import exact_duplicates
-from costsieve.llm.language import identify_languages, language_profiles
+from costsieve.llm.language import count_ngrams, identify_languages, language_profiles
 from costsieve.llm.licenses import evaluate, read_licenses, scan_licenses
 from costsieve.llm.near_dedup import compare, contrast_bands, near_duplicates
 from costsieve.llm.packing import pack_documents, plan_sequences
@@ -289,3 +289,23 @@ def test_alike_texts_share_one_of_their_first_differences():
 def test_weights_come_back():
     weights = np.array([1, 1, 0.8, 1, 2.5], np.float32)
     assert near_dedup.unpack_weights(near_dedup.pack_weights(weights), 5).tolist() == weights.tolist()
+
+
+def test_long_texts_in_pieces_and_scripts_without_spaces(monkeypatch):
+    text = " ".join(f"w{k} étude, 東京 x" for k in range(3000))
+    whole, marked = words.hash_words(["a", text, "b"]), words.hash_words([text], marks=True)
+    grams = count_ngrams(text)
+    monkeypatch.setattr(words, "GROUP_BYTES", 5000)
+    assert all((a == b).all() for a, b in zip(vars(whole).values(), vars(words.hash_words(["a", text, "b"])).values()))
+    assert (words.hash_words([text], marks=True).hashes == marked.hashes).all()
+    pieced = dict(zip(*(x.tolist() for x in count_ngrams(text))))
+    missed = {g: n - pieced.get(g, 0) for g, n in zip(*(x.tolist() for x in grams)) if n != pieced.get(g, 0)}
+    assert sum(missed.values()) <= len(text) // 5000  # one n-gram over the gap at each cut
+    assert len(words.hash_words(["東京都、大阪 ¿qué?"]).hashes) == 6
+
+
+def test_licence_names_and_many_notices():
+    _, matches, _ = read_licenses("SPDX-License-Identifier: Apache-2.0. Apache License, Version 2.0")
+    assert {m["label"] for m in matches} == {"apache-2"}
+    n_words, matches, _ = read_licenses("Used under the MIT license. " * 40_000)
+    assert n_words == 200_000 and [m["word"] for m in matches] == list(range(1, 200_000, 5))
