@@ -187,13 +187,15 @@ def unpack_weights(packed: bytes, size: int) -> np.ndarray:
 
 
 def _weighted_sets(rows: DataFrame, idf: np.ndarray) -> DataFrame:
+    """The shingles of every text, rising, cut to 32 bits: enough to tell those of two texts apart."""
     def build(batch: pa.RecordBatch) -> Iterator[tuple]:
         keys, texts = batch.column("id").to_pylist(), batch.column("text").to_pylist()
         for part in groups(texts):
             shingles, counts, bounds, _ = shingle_counts(texts[part])
             weights = weigh(shingles, counts, idf).astype(np.float32)
             for key, a, b in zip(keys[part], bounds[:-1], bounds[1:], strict=True):
-                yield key, shingles[a:b].tobytes(), pack_weights(weights[a:b])
+                short, first = np.unique(shingles[a:b].astype(np.uint32), return_index=True)
+                yield key, short.tobytes(), pack_weights(weights[a:b][first])
 
     return map_rows(rows, build, "id, shingles binary, weights binary")
 
@@ -206,14 +208,15 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         columns = [batch.column(c).to_pylist() for c in
                    ("id", "head", "popular", "shingles", "weights", "head_shingles", "head_weights")]
         for node, head, popular, own, weights, other, other_weights in zip(*columns, strict=True):
-            own, other = np.frombuffer(own, np.uint64), np.frombuffer(other, np.uint64)
+            own, other = np.frombuffer(own, np.uint32), np.frombuffer(other, np.uint32)
             weights = unpack_weights(weights, len(own))
             score, differ, gaps = compare((own, weights), (other, unpack_weights(other_weights, len(other))))
-            yield (node, head, popular, score >= SIMILAR, float(weights.sum()), differ.astype(np.uint32).tobytes(),
-                   pack_weights(gaps), contrast_bands(differ))
+            yield (node, head, popular, score >= SIMILAR, float(weights.sum()), differ.tobytes(),
+                   pack_weights(gaps), contrast_bands(differ.astype(np.uint64)))
 
-    both = pairs.join(sets.toDF("node", "shingles", "weights"), "node").join(
-        sets.toDF("head", "head_shingles", "head_weights"), "head").withColumnRenamed("node", "id")
+    # Few texts are heads, so theirs are picked out before any set is shuffled.
+    heads = sets.toDF("head", "head_shingles", "head_weights").join(pairs.select("head").distinct(), "head", "left_semi")
+    both = pairs.join(sets.toDF("node", "shingles", "weights"), "node").join(heads, "head").withColumnRenamed("node", "id")
     kind = pairs.schema["head"].dataType.simpleString()
     return map_rows(both, run, f"id, head {kind}, popular bigint, alike boolean, weight double, differences binary, "
                     "gaps binary, contrasts array<bigint>").withColumnRenamed("id", "node")
