@@ -39,10 +39,11 @@ def test_spec_run_all_merges_every_check_into_the_store(spark, sf_small):
     store = spark.read.parquet(os.path.join(sf_small, "findings_store.parquet")).collect()
     new = [r for r in merged if r["finding_id"] not in {s["finding_id"] for s in store}]
     new_keys = {(r["resource_id"], r["policy_name"]) for r in new}
-    kept = [s for s in store if (s["resource_id"], s["policy_name"]) not in new_keys]
+    latest = {(s["resource_id"], s["policy_name"]): s for s in sorted(store, key=lambda s: (s["detected_at"], s["finding_id"]))}
+    kept = [s for key, s in latest.items() if key not in new_keys]
     assert sorted(r["finding_id"] for r in merged) == sorted([s["finding_id"] for s in kept] +
                                                              [r["finding_id"] for r in new])
-    # One finding per key among the new ones, and every check that flags rows is present.
+    # One finding per key, and every check that flags rows is present.
     assert len(new_keys) == len(new)
     assert {"cost_anomaly", "zero_utilization", "untagged_resources"} <= {r["policy_name"] for r in new}
 
