@@ -38,6 +38,8 @@ from costsieve.llm.words import groups, hash_words, mix
 SHINGLE = 5
 SIMILAR = 0.8
 BANDS, ROWS = 12, 4
+# A head's texts are dealt over so many keys where they are picked by head.
+PARTS = 16
 # Shingles are counted in hash slots. A share of texts up to COMMON counts as rare.
 SLOTS = 1 << 16
 COMMON = 0.01
@@ -232,11 +234,19 @@ def first_differences(differences: np.ndarray, gaps: np.ndarray, common: np.ndar
     return differences[some], before[some], gaps.sum() - before[some]
 
 
+def _under_torn_heads(placed: DataFrame) -> DataFrame:
+    """Rows of ``placed`` whose ``head`` has texts of several classes. A head can have a third of all
+    texts, so each head's rows are dealt over PARTS keys."""
+    torn = placed.groupBy("head").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+    keys = torn.select("head", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    part = F.pmod(F.xxhash64("node"), F.lit(PARTS)).cast("int")
+    return placed.withColumn("part", part).join(keys, ["head", "part"], "left_semi").drop("part")
+
+
 def _remaining_links(compared: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
     """``node`` and ``head``: pairs of alike texts of different classes that were compared with one head."""
     placed = compared.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
-    torn = placed.groupBy("head").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-    rows = land(placed.join(torn, "head", "left_semi").select(
+    rows = land(_under_torn_heads(placed).select(
         F.col("node").alias("id"), "head", "class", "weight", "differences", "gaps"), "torn")
 
     def tally(state: np.ndarray, batch: pa.RecordBatch) -> None:
@@ -301,8 +311,7 @@ def _linked_classes(members: DataFrame, sets: DataFrame) -> DataFrame | None:
                        "classes")
         placed = land(compared.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node")), "placed")
         # Texts that differ from their head in the same way, where they are not all in one class.
-        torn = placed.groupBy("head").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-        keys = placed.join(torn, "head", "left_semi").select(
+        keys = _under_torn_heads(placed).select(
             "node", "popular", "class", "head", F.posexplode("contrasts").alias("band", "draws")).select(
             "node", "popular", "class", F.xxhash64("head", "band", "draws").alias("bucket"))
         torn = keys.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
