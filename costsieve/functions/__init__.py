@@ -7,6 +7,7 @@ from costsieve.functions.scalars import (
     fmt_double,
     lower_id,
     money_round,
+    parse_any_usage_date,
     parse_usage_date,
     region_key,
     strip_prefix,

@@ -88,6 +88,13 @@ def parse_usage_date(c: str | Column) -> Column:
     return F.when(shaped, F.substring(c, 1, 10).try_cast("date"))
 
 
+def parse_any_usage_date(c: str | Column) -> Column:
+    """Usage day as ``parse_usage_date`` reads it, or else from 'MM/DD/YYYY'."""
+    c = col(c)
+    american = F.concat_ws("-", F.substring(c, 7, 4), F.substring(c, 1, 2), F.substring(c, 4, 2))
+    return F.coalesce(parse_usage_date(c), F.when(c.rlike(r"^\d{2}/\d{2}/\d{4}$"), american.try_cast("date")))
+
+
 def whole_number(c: str | Column) -> Column:
     """Text read as a whole number after trimming; '', 'None' and other text give null."""
     trimmed = F.trim(col(c))

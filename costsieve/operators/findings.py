@@ -204,14 +204,18 @@ def plan_counts(plan: DataFrame) -> DataFrame:
     return plan.groupBy("supported").agg(F.count(F.lit(1)).alias("entries"))
 
 
-def state_addresses(state: DataFrame) -> DataFrame:
-    """One (cloud_id, address) per cloud id from state files: arn when present, else id;
-    when an id has several addresses the last in (state_file, address, index_key) wins."""
+def state_ids(state: DataFrame) -> DataFrame:
+    """Every instance in the state files with a cloud id: its arn when present, else its id."""
     inst = state.select("state_file", "address", F.explode("instances").alias("i"))
     cloud_id = F.coalesce(F.nullif(F.col("i.attributes.arn"), F.lit("")), F.nullif(F.col("i.attributes.id"), F.lit("")))
-    ids = inst.select("state_file", "address", F.col("i.index_key").alias("index_key"), cloud_id.alias("cloud_id")) \
+    return inst.select("state_file", "address", F.col("i.index_key").alias("index_key"), cloud_id.alias("cloud_id")) \
         .filter(F.col("cloud_id").isNotNull())
-    return (ids.groupBy("cloud_id")
+
+
+def state_addresses(state: DataFrame) -> DataFrame:
+    """One (cloud_id, address) per cloud id from state files; when an id has several
+    addresses the last in (state_file, address, index_key) wins."""
+    return (state_ids(state).groupBy("cloud_id")
             .agg(F.max_by("address", F.struct("state_file", "address", "index_key")).alias("terraform_address")))
 
 
@@ -227,3 +231,32 @@ def address_map(findings: DataFrame, state: DataFrame, ignore_case: bool = False
     joined = findings.join(addrs, fkey == F.col("cloud_id"), "inner")
     return joined.select("finding_id", "resource_id", "policy_name", "terraform_address",
                          F.lit("exact_state_id").alias("mapping_confidence"))
+
+
+def open_findings(findings: DataFrame) -> DataFrame:
+    """Resources (``rid``, lower case) with an open finding, the policies they break and the money at
+    risk. Only the latest finding of a resource and policy tells whether it is still open."""
+    latest = (findings.where("resource_id <> ''")
+              .groupBy(F.lower("resource_id").alias("rid"), F.replace("policy_name", F.lit("-"), F.lit("_")).alias("policy"))
+              .agg(F.max_by(F.struct("status", "estimated_impact"), F.struct("detected_at", "finding_id")).alias("last")))
+    return (latest.where("last.status = 'open'").groupBy("rid")
+            .agg(F.array_sort(F.collect_list("policy")).alias("policies"),
+                 F.sum(F.coalesce("last.estimated_impact", F.lit(0.0))).alias("impact")))
+
+
+def waste_worklist(findings: DataFrame, owners: DataFrame, state: DataFrame, bill: DataFrame) -> DataFrame:
+    """Every resource with an open finding once: what is wrong, whose it is, where it is declared
+    and what it cost. ``owners`` has a row (``rid``, ``owner``) for each listed resource; ``bill`` has
+    the lines to add up. Both the bill and the state are cut down to flagged resources first."""
+    flagged = open_findings(findings)
+    addresses = (state_ids(state).select(F.lower("cloud_id").alias("rid"), "address").join(flagged, "rid", "left_semi")
+                 .groupBy("rid").agg(F.array_sort(F.collect_set("address")).alias("addresses")))
+    billed = (bill.select(F.lower("resource_id").alias("rid"), "billed_cost").join(flagged, "rid", "left_semi")
+              .groupBy("rid").agg(F.sum("billed_cost").alias("billed_cost")))
+    listed = owners.withColumn("in_inventory", F.lit(True))
+    return (flagged.join(listed, "rid", "left").join(addresses, "rid", "left").join(billed, "rid", "left")
+            .select(F.col("rid").alias("resource_id"), "policies", "impact",
+                    F.coalesce("in_inventory", F.lit(False)).alias("in_inventory"),
+                    F.coalesce("owner", F.lit("unknown")).alias("owner"),
+                    F.coalesce("addresses", F.array().cast("array<string>")).alias("addresses"),
+                    F.coalesce("billed_cost", F.lit(0.0)).alias("billed_cost")))

@@ -52,6 +52,12 @@ def tagged_inventory(resources: DataFrame, provider: str = "azure") -> DataFrame
         tag_value("tags", "Owner").alias("owner"), tag_value("tags", "Environment").alias("environment"))
 
 
+def resource_owners(resources: DataFrame) -> DataFrame:
+    """``rid`` and ``owner`` of every resource, ids compared ignoring case (the last spelling counts)."""
+    return (tagged_inventory(resources).groupBy(lower_id("resource_id").alias("rid"))
+            .agg(F.max_by("owner", "resource_id").alias("owner")))
+
+
 def untagged(resources: DataFrame) -> DataFrame:
     """Resources carrying no tags at all (null or empty list)."""
     return (resources.filter(empty_or_null("tags"))

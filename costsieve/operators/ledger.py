@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costsieve.operators.row_ids import with_row_id
-from costsieve.functions import money_round, parse_usage_date
+from costsieve.functions import money_round, parse_any_usage_date, parse_usage_date
 from costsieve.schemas import EXPORT_COLUMN_MAP, LEDGER
 
 
@@ -93,6 +93,61 @@ def current_lines(ledger: DataFrame) -> DataFrame:
             .select("line_id", "row.*"))
 
 
+def bill_changes(ledger: DataFrame, cutoff: Column) -> DataFrame:
+    """Past days whose bill was changed by lines exported at or after ``cutoff``.
+
+    Both bills come from one pass: each line is reduced to its latest issue and its latest
+    issue before the cutoff. A line that moved to another resource, service, currency or day
+    changes the group it left and the one it joined; one issued again unchanged changes none.
+    """
+    group = ["resource_id", "service_name", "currency", "usage_date"]
+    lines = ledger.select(
+        "line_id", F.struct("exported_at", "export_file").alias("issue"), (F.col("exported_at") < cutoff).alias("early"),
+        F.struct(F.lower(ledger_resource_key()).alias("resource_id"), "service_name", "currency",
+                 parse_any_usage_date("usage_date").alias("usage_date")).alias("group"), F.col("billed_cost").alias("cost"))
+    issue = F.struct("group", "cost")
+    bills = lines.groupBy("line_id").agg(
+        F.max_by(issue, "issue").alias("new"), F.max_by(issue, F.when(F.col("early"), F.col("issue"))).alias("old"))
+    stayed = F.col("old").isNotNull() & F.col("old.group").eqNullSafe(F.col("new.group"))
+    nothing = F.lit(None).cast("double")
+
+    def part(of: str, old: Column, new: Column, changed: Column) -> Column:
+        return F.struct(F.col(f"{of}.group").alias("group"), old.alias("old"), new.alias("new"), changed.alias("changed"))
+
+    parts = F.when(stayed, F.array(part("new", F.col("old.cost"), F.col("new.cost"),
+                                        ~F.col("old.cost").eqNullSafe(F.col("new.cost"))))).otherwise(
+        F.array(part("new", nothing, F.col("new.cost"), F.lit(True)), part("old", F.col("old.cost"), nothing, F.lit(True))))
+    return (bills.select(F.inline(parts)).where(F.col("group.usage_date") < F.to_date(cutoff))
+            .select("group.*", "old", "new", "changed").groupBy(*group)
+            .agg(F.sum(F.coalesce("old", F.lit(0.0))).alias("old_cost"), F.sum(F.coalesce("new", F.lit(0.0))).alias("new_cost"),
+                 F.bool_or("changed").alias("changed"))
+            .where("changed").select(*group, "old_cost", "new_cost", (F.col("new_cost") - F.col("old_cost")).alias("change")))
+
+
+def owner_chargeback(bill: DataFrame, owners: DataFrame) -> DataFrame:
+    """The ``bill`` (each line once) per month, currency and owner. Lines that nobody owns are spread
+    over the owners in proportion to what each spends, or stay with 'unknown' where nobody spends.
+
+    Lines are summed per resource before owners are joined, so a resource with a large share
+    of the bill is a few rows by then.
+    """
+    month = F.trunc(parse_any_usage_date("usage_date"), "month")
+    spent = (bill.groupBy(F.lower("resource_id").alias("rid"), month.alias("month"), "currency")
+             .agg(F.sum(F.coalesce("billed_cost", F.lit(0.0))).alias("cost")))
+    owned = F.when(F.col("owner").isin("", "unknown"), None).otherwise(F.col("owner"))
+    direct = spent.join(owners, "rid", "left").groupBy("month", "currency", owned.alias("owner")).agg(F.sum("cost").alias("cost"))
+    payer = F.col("owner").isNotNull() & (F.col("cost") > 0)
+    totals = direct.groupBy(F.col("month").alias("of_month"), F.col("currency").alias("of_currency")).agg(
+        F.sum(F.when(payer, F.col("cost"))).alias("paid"), F.sum(F.when(F.col("owner").isNull(), F.col("cost"))).alias("shared"))
+    each = direct.join(totals, F.col("month").eqNullSafe(F.col("of_month")) & F.col("currency").eqNullSafe(F.col("of_currency")))
+    part = (F.when(F.col("owner").isNull(), F.col("shared"))
+            .when(payer, F.coalesce("shared", F.lit(0.0)) * F.col("cost") / F.col("paid")).otherwise(0.0))
+    return (each.where(F.col("owner").isNotNull() | F.col("paid").isNull())
+            .select("month", "currency", F.coalesce("owner", F.lit("unknown")).alias("owner"),
+                    F.when(F.col("owner").isNull(), 0.0).otherwise(F.col("cost")).alias("direct_cost"), part.alias("shared_cost"))
+            .withColumn("total_cost", F.col("direct_cost") + F.col("shared_cost")))
+
+
 def cost_by_day(ledger: DataFrame) -> DataFrame:
     """Billed cost per provider and usage day (rows with unreadable dates left out)."""
     days = with_usage_day(ledger).filter(F.col("usage_day").isNotNull())

@@ -149,3 +149,30 @@ def hourly_utilisation(points: DataFrame, machines: DataFrame, as_of: Column, lo
     return (wide.join(names, "rid", "left")
             .select(F.col("rid").alias("resource_id"), "resource_name", F.col("ts").alias("timestamp"),
                     *VM_MEASURES.values()))
+
+
+def hour_of_window(as_of: Column, lookback_days: int) -> Column:
+    """Number of the hour of ``ts`` in the window that ends at ``as_of``, from 0."""
+    start = as_of - F.make_interval(days=F.lit(lookback_days))
+    return F.floor((F.unix_micros("ts") - F.unix_micros(start)) / F.lit(3_600_000_000)).cast("int")
+
+
+def metric_gaps(resources: DataFrame, points: DataFrame, as_of: Column, lookback_days: int) -> DataFrame:
+    """How many hours of the window each resource reported in, and its longest silence.
+
+    Resources of a type that never reports are left out; silent ones of a reporting type are
+    kept. Points are reduced to one row per resource and hour first, so at most the hours of
+    the window meet in one list, however often a resource reports.
+    """
+    hours = 24 * lookback_days
+    heard = (window_points(points, None, as_of, lookback_days).where("average is not null or total is not null")
+             .groupBy("rid", hour_of_window(as_of, lookback_days).alias("hour")).agg(F.max("ts").alias("last"))
+             .groupBy("rid").agg(F.array_sort(F.collect_list("hour")).alias("heard"), F.max("last").alias("last_point_at")))
+    listed = resources.select("resource_id", "resource_type", lower_id("resource_id").alias("rid"),
+                              F.lower("resource_type").alias("type"))
+    types = listed.join(heard, "rid", "left_semi").select("type").distinct()
+    known = F.coalesce("heard", F.array().cast("array<int>"))
+    silences = F.zip_with(F.concat(F.array(F.lit(-1)), known), F.concat(known, F.array(F.lit(hours))), lambda a, b: b - a - 1)
+    return (listed.join(types, "type", "left_semi").join(heard, "rid", "left")
+            .select("resource_id", "resource_type", F.size(known).cast("bigint").alias("hours_reported"),
+                    F.array_max(silences).cast("bigint").alias("longest_gap_hours"), "last_point_at"))

@@ -38,6 +38,13 @@ def vm_hour_price_book(prices: DataFrame) -> DataFrame:
                  F.min("ordinal").alias("ordinal")))
 
 
+def vm_term_price_book(prices: DataFrame) -> DataFrame:
+    """The price of reserving one machine for a whole term, per region and VM size."""
+    items = prices.where("service_name = 'Virtual Machines' and price_type = 'Reservation' and arm_sku_name is not null")
+    return (items.groupBy(region_key("region").alias("region"), F.col("arm_sku_name").alias("vm_size"))
+            .agg(F.min_by("retail_price", "ordinal").alias("term_price")))
+
+
 def vm_sizing_price_book(prices: DataFrame) -> DataFrame:
     """First Virtual Machines item per (region, size) that is not a Windows product, with
     no unit, price-type or spot filter.

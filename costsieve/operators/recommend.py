@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costsieve.functions import HOURS_PER_MONTH, lower_id, money_round, region_key
-from costsieve.operators.prices import match_first_price
+from costsieve.operators.metrics import hour_of_window, window_points
+from costsieve.operators.prices import match_first_price, vm_hour_price_book, vm_term_price_book
 
 # Premium SSD tier per disk size: (largest size in GiB, tier number), smallest first.
 DISK_TIER_LADDER = ((4, 1), (8, 2), (16, 3), (32, 4), (64, 6), (128, 10), (256, 15))
@@ -90,3 +91,29 @@ def disk_downsize(disks: DataFrame, prices: DataFrame, min_saving: float = 5.0)
                     money_round("standard", 2).alias("standard_ssd_price_per_month"),
                     money_round(saving, 2).alias("estimated_monthly_savings_usd"),
                     money_round(saving, 2).alias("billed_cost")))
+
+
+def reservation_plan(machines: DataFrame, points: DataFrame, prices: DataFrame, as_of: Column, lookback_days: int,
+                     term_hours: int) -> DataFrame:
+    """How many machines of each region and size to reserve for a term, and what that saves.
+
+    A machine ran in the hours it reported its processor in. One more reservation is used in the
+    hours that saw at least so many machines, so all reservations between two levels of use
+    save the same: the search runs over the distinct levels of a group, at most one for each
+    hour of the window, never over machines.
+    """
+    fleet = machines.select("rid", region_key("location").alias("region"), F.col("props.vm_size").alias("vm_size")).distinct()
+    ran = (window_points(points, ["Percentage CPU"], as_of, lookback_days)
+           .select("rid", hour_of_window(as_of, lookback_days).alias("hour")).distinct())
+    levels = (ran.join(fleet, "rid").groupBy("region", "vm_size", "hour").agg(F.count("*").alias("machines"))
+              .groupBy("region", "vm_size", "machines").agg(F.count("*").alias("hours")))
+    group = Window.partitionBy("region", "vm_size")
+    used = F.sum("hours").over(group.orderBy(F.desc("machines")).rowsBetween(Window.unboundedPreceding, 0))
+    below = F.lead("machines", 1, 0).over(group.orderBy(F.desc("machines")))
+    priced = (levels.select("region", "vm_size", used.alias("used"), (F.col("machines") - below).alias("more"))
+              .join(vm_hour_price_book(prices).drop("ordinal"), ["region", "vm_size"])
+              .join(vm_term_price_book(prices), ["region", "vm_size"]))
+    saving = F.col("hourly_price") * term_hours * F.col("used") / (24 * lookback_days) - F.col("term_price")
+    return (priced.withColumn("saving", saving).where("saving > 0")
+            .groupBy("region", "vm_size", "hourly_price", "term_price")
+            .agg(F.sum("more").alias("reservations"), F.sum(F.col("more") * F.col("saving")).alias("savings")))

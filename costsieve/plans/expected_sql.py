@@ -876,3 +876,118 @@ SELECT resource_id, metric, CAST(timezone('UTC', ts) AS DATE) AS day, count(DIST
        sum(coalesce(total, 0)) AS sum_total
 FROM p GROUP BY ALL
 """
+
+# ----------------------------------------------------------------- bills, gaps and work lists
+
+_ANY_DAY = f"""coalesce({_DAY}, CASE WHEN regexp_full_match(usage_date_time, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+  THEN TRY_CAST(substr(usage_date_time, 7, 4) || '-' || substr(usage_date_time, 1, 2) || '-'
+                || substr(usage_date_time, 4, 2) AS DATE) END)"""
+
+
+def _bill(where: str = "TRUE") -> str:
+    return f"""SELECT *, {_ANY_DAY} AS day FROM cost_lines WHERE {where}
+QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY exported_at DESC, export_file DESC) = 1"""
+
+
+_OWNERS = f"""SELECT lower(resource_id) AS rid, arg_max(owner, resource_id) AS owner FROM ({TAGGED_INVENTORY}) GROUP BY 1"""
+
+BILL_CHANGES = f"""
+WITH k AS (SELECT max(exported_at) - INTERVAL 30 DAY AS k FROM cost_lines),
+both_bills AS (
+  SELECT 'old' AS bill, * FROM ({_bill("exported_at < (SELECT k FROM k)")})
+  UNION ALL SELECT 'new', * FROM ({_bill()})
+), lines AS (
+  SELECT lower(coalesce(nullif(instance_id, ''), 'unknown')) AS resource_id, service_name, currency, day AS usage_date,
+         line_id, count(*) AS bills, count(pre_tax_cost) AS costs, count(DISTINCT pre_tax_cost) AS amounts,
+         coalesce(sum(pre_tax_cost) FILTER (WHERE bill = 'old'), 0) AS old_cost,
+         coalesce(sum(pre_tax_cost) FILTER (WHERE bill = 'new'), 0) AS new_cost
+  FROM both_bills WHERE day < (SELECT CAST(timezone('UTC', k) AS DATE) FROM k) GROUP BY ALL
+)
+SELECT resource_id, service_name, currency, usage_date, sum(old_cost) AS old_cost, sum(new_cost) AS new_cost,
+       sum(new_cost) - sum(old_cost) AS change
+FROM lines GROUP BY ALL HAVING bool_or(bills = 1 OR costs = 1 OR amounts = 2)
+"""
+
+OWNER_CHARGEBACK = f"""
+WITH lines AS (
+  SELECT date_trunc('month', day)::DATE AS month, currency, coalesce(pre_tax_cost, 0) AS cost,
+         CASE WHEN owner NOT IN ('', 'unknown') THEN owner END AS owner
+  FROM ({_bill()}) b LEFT JOIN ({_OWNERS}) o ON o.rid = lower(b.instance_id)
+), owned AS (
+  SELECT month, currency, owner, sum(cost) AS direct FROM lines WHERE owner IS NOT NULL GROUP BY ALL
+), common AS (
+  SELECT month, currency, sum(cost) AS shared FROM lines WHERE owner IS NULL GROUP BY ALL
+), paid AS (
+  SELECT month, currency, sum(direct) AS paid FROM owned WHERE direct > 0 GROUP BY ALL
+)
+SELECT *, direct_cost + shared_cost AS total_cost FROM (
+  SELECT o.month, o.currency, o.owner, o.direct AS direct_cost,
+         CASE WHEN o.direct > 0 THEN coalesce(c.shared, 0) * o.direct / p.paid ELSE 0 END AS shared_cost
+  FROM owned o LEFT JOIN common c ON c.currency = o.currency AND c.month IS NOT DISTINCT FROM o.month
+  LEFT JOIN paid p ON p.currency = o.currency AND p.month IS NOT DISTINCT FROM o.month
+  UNION ALL
+  SELECT c.month, c.currency, 'unknown', 0, c.shared FROM common c
+  LEFT JOIN paid p ON p.currency = c.currency AND p.month IS NOT DISTINCT FROM c.month WHERE p.paid IS NULL
+)
+"""
+
+METRIC_GAPS = """
+WITH p AS (
+  SELECT lower(resource_id) AS rid, ts, date_diff('hour', TIMESTAMPTZ '{as_of}+00' - INTERVAL 7 DAY, date_trunc('hour', ts)) AS h
+  FROM metric_points
+  WHERE ts >= TIMESTAMPTZ '{as_of}+00' - INTERVAL 7 DAY AND ts < TIMESTAMPTZ '{as_of}+00'
+    AND coalesce(average, total) IS NOT NULL
+), marks AS (
+  SELECT rid, h FROM p UNION SELECT rid, -1 FROM p UNION SELECT rid, 168 FROM p
+), gaps AS (
+  SELECT rid, max(gap) AS gap FROM (SELECT rid, h - lag(h) OVER (PARTITION BY rid ORDER BY h) - 1 AS gap FROM marks) GROUP BY rid
+), heard AS (
+  SELECT rid, count(DISTINCT h) AS hours, max(ts) AS last FROM p GROUP BY rid
+)
+SELECT r.resource_id, r.resource_type, coalesce(hours, 0)::BIGINT AS hours_reported, coalesce(gap, 168)::BIGINT AS longest_gap_hours,
+       last AS last_point_at
+FROM resources r LEFT JOIN heard ON heard.rid = lower(r.resource_id) LEFT JOIN gaps ON gaps.rid = lower(r.resource_id)
+WHERE lower(r.resource_type) IN (SELECT lower(resource_type) FROM resources WHERE lower(resource_id) IN (SELECT rid FROM p))
+"""
+
+RESERVATION_PLAN = f"""
+WITH machines AS (
+  SELECT DISTINCT rid, {_rkey('location')} AS region, props.vm_size AS vm_size
+  FROM ({_of_type('Microsoft.Compute/virtualMachines')})
+), running AS (
+  SELECT region, vm_size, date_trunc('hour', ts) AS hour, count(DISTINCT rid) AS n
+  FROM metric_points JOIN machines ON rid = lower(resource_id)
+  WHERE metric = 'Percentage CPU' AND ts >= TIMESTAMPTZ '{{as_of}}+00' - INTERVAL 7 DAY AND ts < TIMESTAMPTZ '{{as_of}}+00'
+  GROUP BY ALL
+), kth AS (
+  SELECT region, vm_size, k, count(*) AS used FROM (SELECT region, vm_size, unnest(range(1, n + 1)) AS k FROM running) GROUP BY ALL
+), term AS (
+  SELECT {_rkey('region')} AS region, arm_sku_name AS vm_size, arg_min(retail_price, ordinal) AS term_price
+  FROM price_items WHERE service_name = 'Virtual Machines' AND price_type = 'Reservation' GROUP BY ALL
+), savings AS (
+  SELECT *, hourly_price * 8760 * used / 168 - term_price AS saving
+  FROM kth JOIN ({PRICE_BOOK}) USING (region, vm_size) JOIN term USING (region, vm_size)
+)
+SELECT region, vm_size, hourly_price, term_price, count(*)::BIGINT AS reservations, sum(saving) AS savings
+FROM savings WHERE saving > 0 GROUP BY ALL
+"""
+
+WASTE_WORKLIST = f"""
+WITH latest AS (
+  SELECT lower(resource_id) AS rid, replace(policy_name, '-', '_') AS policy, status, estimated_impact
+  FROM findings_store WHERE resource_id <> ''
+  QUALIFY row_number() OVER (PARTITION BY lower(resource_id), policy ORDER BY detected_at DESC, finding_id DESC) = 1
+), flagged AS (
+  SELECT rid, list(policy ORDER BY policy) AS policies, sum(coalesce(estimated_impact, 0)) AS impact
+  FROM latest WHERE status = 'open' GROUP BY rid
+), places AS (
+  SELECT lower(coalesce(nullif(i.attributes.arn, ''), nullif(i.attributes.id, ''))) AS rid, list(DISTINCT address ORDER BY address) AS addresses
+  FROM (SELECT address, unnest(instances) AS i FROM iac_state) GROUP BY 1
+), billed AS (
+  SELECT lower(instance_id) AS rid, sum(pre_tax_cost) AS cost FROM ({_bill()})
+  WHERE currency = 'USD' AND day >= TIMESTAMP '{{as_of}}' - INTERVAL 30 DAY AND day < TIMESTAMP '{{as_of}}' GROUP BY 1
+)
+SELECT f.rid AS resource_id, policies, impact, o.rid IS NOT NULL AS in_inventory, coalesce(o.owner, 'unknown') AS owner,
+       coalesce(addresses, []) AS addresses, coalesce(cost, 0) AS billed_cost
+FROM flagged f LEFT JOIN ({_OWNERS}) o ON o.rid = f.rid LEFT JOIN places p ON p.rid = f.rid LEFT JOIN billed b ON b.rid = f.rid
+"""

@@ -14,14 +14,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costsieve.functions import timestamp_lit
+from costsieve.functions import parse_any_usage_date, timestamp_lit
 from costsieve.operators import findings as fnd
 from costsieve.operators import ledger as led
-from costsieve.operators.inventory import of_type
+from costsieve.operators.inventory import of_type, resource_owners
 from costsieve.operators.inventory import tagged_inventory as tagged_rows
 from costsieve.operators.joins import join_inputs
 from costsieve.operators.metrics import hourly_utilisation
+from costsieve.operators.metrics import metric_gaps as gaps_of
 from costsieve.operators.prices import vm_hour_price_book as price_book
+from costsieve.operators.recommend import reservation_plan as plan_reservations
 from costsieve.plans import spec
 from costsieve.plans.audit import DEFAULT_AUDIT, AuditEntry, audit
 from costsieve.plans.checks import CHECKS
@@ -206,13 +208,33 @@ def cost_by_service_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return led.cost_by_service_month(_ledger(tables, ctx))
 
 
+def _issues(tables: Tables, *columns: str) -> DataFrame:
+    """Every issue of every billing line, with ``columns`` of the ledger."""
+    return led.normalize_ledger(tables.cost_lines, columns=["line_id", "export_file", "exported_at", *columns])
+
+
 def cost_ledger_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bill that counts: every line once, in its latest issue."""
     prepare(spark)
-    lines = led.normalize_ledger(Tables(spark, data_dir).cost_lines, columns=[
-        "line_id", "export_file", "exported_at", "provider", "resource_id", "service_name", "resource_group",
-        "billed_cost", "currency", "usage_date"])
-    return led.current_lines(lines)
+    return led.current_lines(_issues(Tables(spark, data_dir), "provider", "resource_id", "service_name", "resource_group",
+                                     "billed_cost", "currency", "usage_date"))
+
+
+def bill_changes(spark: SparkSession, data_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
+    """Past days that lines exported at or after ``cutoff`` (by default 30 days before the latest
+    export) changed in the bill, per resource, service and currency, to correct reports already sent."""
+    prepare(spark)
+    lines = _issues(Tables(spark, data_dir), "resource_id", "service_name", "billed_cost", "currency", "usage_date")
+    latest = lines.agg(F.max("exported_at") - F.make_interval(days=F.lit(30)))
+    return led.bill_changes(lines, timestamp_lit(cutoff) if cutoff else latest.scalar())
+
+
+def owner_chargeback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole bill per month, currency and owner, with costs that nobody owns spread over the owners."""
+    prepare(spark)
+    tables = Tables(spark, data_dir)
+    bill = led.current_lines(_issues(tables, "resource_id", "billed_cost", "currency", "usage_date"))
+    return led.owner_chargeback(bill, resource_owners(tables.resources))
 
 
 def cost_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,6 +312,20 @@ def vm_hour_price_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------------ metrics jobs
 
+def metric_gaps(spark: SparkSession, data_dir: str, lookback_days: int = 7) -> DataFrame:
+    """How completely each resource reported its metrics: idle checks read missing points as no use."""
+    tables, ctx = _open(spark, data_dir)
+    return gaps_of(tables.resources, tables.metric_points, ctx.ts, lookback_days)
+
+
+def reservation_plan(spark: SparkSession, data_dir: str, lookback_days: int = 7, term_hours: int = 8760) -> DataFrame:
+    """Machines of each size and region worth reserving for a term of ``term_hours``, judged by the
+    hours they ran in the lookback window."""
+    tables, ctx = _open(spark, data_dir)
+    machines = of_type(tables.resources, "Microsoft.Compute/virtualMachines")
+    return plan_reservations(machines, tables.metric_points, tables.price_items, ctx.ts, lookback_days, term_hours)
+
+
 def metrics_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide hourly VM utilisation table of the lookback window, written and returned."""
     tables, ctx = _open(spark, data_dir)
@@ -385,6 +421,16 @@ def iac_address_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return fnd.address_map(tables.findings_store, tables.iac_state)
 
 
+def waste_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every resource with open findings once, with its owner, its infrastructure-code addresses and
+    its bill of the last 30 days in dollars."""
+    tables, ctx = _open(spark, data_dir)
+    bill = led.current_lines(_issues(tables, "resource_id", "billed_cost", "currency", "usage_date"))
+    day = parse_any_usage_date("usage_date").cast("timestamp")
+    recent = bill.where((F.col("currency") == "USD") & (day >= ctx.ts - F.make_interval(days=F.lit(30))) & (day < ctx.ts))
+    return fnd.waste_worklist(tables.findings_store, resource_owners(tables.resources), tables.iac_state, recent)
+
+
 def findings_to_database(spark: SparkSession, data_dir: str, url: str, table: str, mode: str = "overwrite",
                          schema: str | None = None, properties: dict | None = None) -> DataFrame:
     """Write the findings store to a relational database over JDBC (overwrite, append, or
