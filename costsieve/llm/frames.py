@@ -16,9 +16,9 @@ from costsieve.session import prepare, run_dir, shared_dir
 
 # Limits of an Arrow batch: texts can be very long, so rows alone don't bound it.
 BATCH_ROWS = 2000
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 # Python workers hand rows back in slices of about this many bytes.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 
 def open_session(spark: SparkSession) -> SparkSession:

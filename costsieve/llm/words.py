@@ -10,7 +10,7 @@ from functools import lru_cache
 import numpy as np
 
 # Texts are hashed together up to about this many characters, and longer ones in pieces of that length.
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
 STEP = 0x9E3779B97F4A7C15  # odd, so its powers have inverses modulo 2**64
 WORD_BYTES = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 SPACE_BYTES = np.array([b <= 32 or b == 127 for b in range(256)])
