@@ -291,10 +291,21 @@ def apart(weight, other):
     return (weight + other) * ((1 - SIMILAR) / (1 + SIMILAR) + ROUNDING)
 
 
+def _mixed_buckets(added: DataFrame, earlier: DataFrame | None, classes: DataFrame) -> DataFrame:
+    """``bucket``, ``node`` and ``popular`` of texts that differ from their head in the same way, where they are
+    not all in one class. Only buckets with rows in ``added`` are looked at: classes never part, so in any
+    other bucket of ``earlier`` all texts have met its head."""
+    if earlier is not None:
+        added = added.unionByName(earlier.join(added.select("bucket").distinct(), "bucket", "left_semi"))
+    placed = added.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
+    mixed = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+    return placed.join(mixed, "bucket", "left_semi").select("bucket", "node", "popular")
+
+
 def _linked_classes(members: DataFrame, sets: DataFrame) -> DataFrame | None:
     """``node`` and ``component`` of texts with links, from ``members``: the ``node`` and how ``popular``
     it is for every ``bucket``. None if no two texts met."""
-    compared = classes = None
+    compared = classes = earlier = None
     while True:
         heads = members.groupBy("bucket").agg(F.min(F.struct(-F.col("popular"), "node"))["node"].alias("head"))
         fresh = members.join(heads, "bucket").where("node <> head").select("node", "head", "popular").distinct()
@@ -309,13 +320,10 @@ def _linked_classes(members: DataFrame, sets: DataFrame) -> DataFrame | None:
         compared = found if compared is None else compared.unionByName(found)
         classes = land(connected_components(compared.where("alike").select(F.col("node").alias("a"), F.col("head").alias("b"))),
                        "classes")
-        placed = land(compared.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node")), "placed")
-        # Texts that differ from their head in the same way, where they are not all in one class.
-        keys = _under_torn_heads(placed).select(
-            "node", "popular", "class", "head", F.posexplode("contrasts").alias("band", "draws")).select(
-            "node", "popular", "class", F.xxhash64("head", "band", "draws").alias("bucket"))
-        torn = keys.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-        members = land(keys.join(torn, "bucket", "left_semi").select("bucket", "node", "popular"), "members")
+        added = land(found.select("node", "popular", "head", F.posexplode("contrasts").alias("band", "draws")).select(
+            "node", "popular", F.xxhash64("head", "band", "draws").alias("bucket")), "contrasts")
+        members = land(_mixed_buckets(added, earlier, classes), "members")
+        earlier = added if earlier is None else earlier.unionByName(added)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

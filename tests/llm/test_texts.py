@@ -211,6 +211,28 @@ def test_versions_unlike_the_original_find_each_other(docs):
     assert all(group[k] == group[own] for k, own in found.items())
 
 
+def test_groups_without_a_new_text_are_not_compared_again(docs, monkeypatch):
+    """Versions of one original that share an edit, and are unlike it and each other, meet once."""
+    landed, land = [], near_dedup.land
+    monkeypatch.setattr(near_dedup, "land", lambda df, name: landed.append((name, land(df, name))) or landed[-1][1])
+    original = [f"w{k}" for k in range(300)]
+    texts = [" ".join(original)]
+    for version in range(60):  # made-up edits: four that all versions share, and up to twelve of their own
+        words = original.copy()
+        for k in range(4 + version % 13):
+            words[5 + 20 * k % 290] = f"shared{k}" if k < 4 else f"own{version}x{k}"
+        texts.append(" ".join(words))
+    near_duplicates(docs(texts)).count()
+    met = {}
+    for rows in [df for name, df in landed if name == "members"][2:]:
+        buckets = {}
+        for r in rows.collect():
+            buckets.setdefault(r.bucket, set()).add(r.node)
+        assert all(nodes > met.get(bucket, set()) for bucket, nodes in buckets.items())
+        met |= buckets
+    assert met
+
+
 def test_texts_with_differences_of_their_own_are_more_like_the_head():
     """What lets near copies skip pairs: unless two texts share a difference from the head, neither is more like the other."""
     chance = np.random.default_rng(8)
