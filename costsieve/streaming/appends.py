metric_stream_daily: look for copies in more tasks, not larger ones

Symptom: metric_stream_daily spilled to disk while it dropped points that were delivered twice, and more so the larger the files were.
Evidence: on 7,303,014 points with 8 cores and 2 GB of heap, 388 MB went to disk: 85 MB where whole files were sorted as they were read, 303 MB where points were sorted again by key and by day. A task held up to 361 MB.
Fix: rows of a batch are dealt by key first and looked through once, in tasks of at most about 200,000 rows. The days of a batch are read off its rows, without dropping copies a first time. cost_export_stream shares this code; only its results were compared.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 554 -> 540 s, shuffle 1.92 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.39 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 705 -> 151 MB; at 6 GB of input CPU 2357 -> 2109 s, shuffle 17.07 -> 8.54 GB, spill 1.84 -> 0.00 GB, read 9.27 -> 8.32 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 1074 -> 872 MB; with hot keys, at 1 GB of input CPU 578 -> 581 s, shuffle 1.88 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.39 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 705 -> 151 MB.

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+# Rows that one task looks for copies in, and keys of the table that it compares them with.
+# The rows take more room: they are whole, and sorted twice, by key and by day.
+ROWS_PER_TASK = 200_000
+KEYS_PER_TASK = 2_000_000
+
 
 def read_appended(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
     """The table's rows with the number of the ``batch`` that wrote each; empty before the first batch."""
@@ -22,13 +28,20 @@ def append_new(batch: DataFrame, batch_id: int, table: str, keys: list[str], day
     Copies of a row fall on the same ``day``, so only those days of the table are
     read. A batch owns one folder: when it is retried after a failure, it ignores
     and replaces what it wrote before. Returns the days of the batch.
+
+    Rows are dealt by key before copies are dropped, not after: few rows have copies,
+    so dropping them where the files are read would sort whole files for little. More
+    rows get more tasks, not larger ones, which would spill.
     """
-    rows = batch.dropDuplicates(keys)
-    days = [r[0] for r in rows.select(day).distinct().collect()]
+    sizes = dict(batch.groupBy(day).count().collect())
+    days = list(sizes)
     known = read_appended(batch.sparkSession, table, batch.schema).where(F.col("batch") != batch_id)
     same_days = F.col(day).isin([d for d in days if d is not None])
     if None in days:
         same_days = F.coalesce(same_days, F.lit(True))
-    rows.join(known.where(same_days).select(*keys), keys, "left_anti").select(*batch.columns) \
+    known = known.where(same_days).select(*keys)
+    tasks = max(1, math.ceil(sum(sizes.values()) / ROWS_PER_TASK), math.ceil(known.count() / KEYS_PER_TASK))
+    rows = batch.repartition(tasks, *keys).dropDuplicates(keys)
+    rows.join(known, keys, "left_anti").select(*batch.columns) \
         .write.mode("overwrite").partitionBy(day).parquet(f"{table}/batch={batch_id}")
     return days

@@ -112,3 +112,27 @@ def test_retried_batch_replaces_its_own_rows(spark, scratch):
         append_new(batch, 0, table, ["k"], "day")
     append_new(batch, 1, table, ["k"], "day")
     assert sorted((r.k, r.batch) for r in read_appended(spark, table, batch.schema).collect()) == [(1, 0), (2, 0)]
+
+
+def test_larger_batches_get_more_tasks(spark, scratch, monkeypatch):
+    from costsieve.streaming import appends
+    monkeypatch.setattr(appends, "ROWS_PER_TASK", 100, raising=False)
+    table = os.path.join(scratch, f"tasks-{uuid.uuid4().hex[:6]}")
+    batch = spark.range(2000).selectExpr("id % 1500 as k", "date'2026-01-01' as day")
+    appends.append_new(batch, 0, table, ["k"], "day")
+    written = appends.read_appended(spark, table, batch.schema)
+    assert written.count() == written.select("k").distinct().count() == 1500
+    assert len(written.inputFiles()) > 15
+
+
+def test_a_key_counts_once_whatever_its_copies_say_and_missing_keys_are_never_known(spark, scratch):
+    from costsieve.streaming.appends import append_new, read_appended
+    table = os.path.join(scratch, f"odd-{uuid.uuid4().hex[:6]}")
+    day, next_day = dt.date(2026, 1, 1), dt.date(2026, 1, 2)
+    rows = [(1, "a", day), (1, "b", next_day), (2, None, None), (None, "a", day), (None, "b", day)]
+    batch = spark.createDataFrame(rows, "k int, text string, day date")
+    for number in range(2):
+        assert set(append_new(batch, number, table, ["k"], "day")) == {day, next_day, None}
+    append_new(batch.limit(0), 2, table, ["k"], "day")
+    got = [(r.k, r.batch) for r in read_appended(spark, table, batch.schema).collect()]
+    assert sorted(got, key=str) == [(1, 0), (2, 0), (None, 0), (None, 1)]
