@@ -68,14 +68,17 @@ def _commit(spark: SparkSession, root: str, version: int, schema: StructType, ke
 
 
 def _write_files(df: DataFrame, root: str, key: str | None) -> list[DataFile]:
-    """Write ``df`` as new data files, close keys together, and return those that hold rows."""
+    """Write ``df`` as new data files, close keys together, and return them; none where there are no rows.
+    The files are read again only for the range of keys that each one holds, where ``key`` has ranges."""
     spark, folder = df.sparkSession, f"{root}/data/{uuid.uuid4().hex}"
     (df.repartitionByRange(key).sortWithinPartitions(key) if key else df).write.parquet(folder)
     written = spark.read.schema(df.schema).parquet(folder)
     ranged = key is not None and isinstance(df.schema[key].dataType, (IntegralType, StringType))
-    low, high = (F.min(key), F.max(key)) if ranged else (F.lit(None), F.lit(None))
-    rows = written.groupBy(F.col("_metadata.file_name").alias("name")).agg(low.alias("low"), high.alias("high")).collect()
-    return [DataFile(f"{folder}/{r.name}", r.low, r.high) for r in sorted(rows)] if rows else []
+    if not ranged:
+        names = [] if written.isEmpty() else sorted(path.rsplit("/", 1)[1] for path in written.inputFiles())
+        return [DataFile(f"{folder}/{name}") for name in names]
+    rows = written.groupBy(F.col("_metadata.file_name").alias("name")).agg(F.min(key).alias("low"), F.max(key).alias("high")).collect()
+    return [DataFile(f"{folder}/{r.name}", r.low, r.high) for r in sorted(rows)]
 
 
 def _read_files(spark: SparkSession, schema: StructType, files: list[DataFile]) -> DataFrame:

@@ -78,3 +78,16 @@ def test_empty_tables_keep_their_columns(spark, tmp_path):
     assert keyed.merge_into_table(nothing, root, ["k"]).count() == 0
     assert keyed.merge_into_table(spark.createDataFrame([("é", 1), ("", 2)], "k string, v int"), root, ["k"]).count() == 2
     assert keyed.merge_into_table(spark.createDataFrame([("", 3)], "k string, v int"), root, ["k"]).count() == 2
+
+
+def test_files_without_key_ranges_are_listed_without_reading_their_rows(spark, tmp_path, monkeypatch):
+    rows = spark.range(0, 100, 1, 4).selectExpr("nullif(id, 99) as id", "id / 2.0D as cost").where("cost >= 20")
+    monkeypatch.setattr(type(rows), "groupBy", None)  # summing up the files would read them all
+    for name, key in (("none", None), ("cost", "cost")):
+        root = str(tmp_path / name)
+        assert keyed.replace_table(rows, root, key).count() == 60
+        twice = keyed.append_to_table(rows, root)
+        assert twice.count() == 120 and twice.where("id is null").count() == 2
+        files = keyed.table_state(spark, root).files
+        assert {(f.low, f.high) for f in files} == {(None, None)}
+        assert keyed.append_to_table(rows.limit(0), root).count() == 120 and keyed.table_state(spark, root).files == files
