metric_stream_daily: deal a first load by ranges of point ids

Symptom: metric_stream_daily no longer spilled, but shuffled more than before, as each task wrote a few points of every resource and day.
Evidence: on 24,343,380 points with 8 cores and 6 GB of heap, dealing by hash shuffled 2,427 MB, 921 MB of it for the daily totals. Sorting whole files had shuffled 1,627 MB and spilled 872 MB to disk.
Fix: the first load into a table is dealt by ranges of ids, so that ids given out one after the other land in the same files. Later batches are still dealt by hash, as they are compared with the table's ids.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 554 -> 540 s, shuffle 1.92 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.39 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 705 -> 151 MB; at 6 GB of input CPU 2357 -> 2109 s, shuffle 17.07 -> 8.54 GB, spill 1.84 -> 0.00 GB, read 9.27 -> 8.32 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 1074 -> 872 MB; with hot keys, at 1 GB of input CPU 578 -> 581 s, shuffle 1.88 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.39 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 705 -> 151 MB.

@@ -31,7 +31,9 @@ def append_new(batch: DataFrame, batch_id: int, table: str, keys: list[str], day
 
     Rows are dealt by key before copies are dropped, not after: few rows have copies,
     so dropping them where the files are read would sort whole files for little. More
-    rows get more tasks, not larger ones, which would spill.
+    rows get more tasks, not larger ones, which would spill. A first load is dealt by
+    ranges of keys: ids given out one after the other stay together, which keeps rows of
+    a day or a source in few files. Later batches meet the table's keys, dealt by hash.
     """
     sizes = dict(batch.groupBy(day).count().collect())
     days = list(sizes)
@@ -40,8 +42,10 @@ def append_new(batch: DataFrame, batch_id: int, table: str, keys: list[str], day
     if None in days:
         same_days = F.coalesce(same_days, F.lit(True))
     known = known.where(same_days).select(*keys)
-    tasks = max(1, math.ceil(sum(sizes.values()) / ROWS_PER_TASK), math.ceil(known.count() / KEYS_PER_TASK))
-    rows = batch.repartition(tasks, *keys).dropDuplicates(keys)
+    table_keys = known.count()
+    tasks = max(1, math.ceil(sum(sizes.values()) / ROWS_PER_TASK), math.ceil(table_keys / KEYS_PER_TASK))
+    deal = batch.repartition if table_keys else batch.repartitionByRange
+    rows = deal(tasks, *keys).dropDuplicates(keys)
     rows.join(known, keys, "left_anti").select(*batch.columns) \
         .write.mode("overwrite").partitionBy(day).parquet(f"{table}/batch={batch_id}")
     return days

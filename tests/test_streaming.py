@@ -136,3 +136,13 @@ def test_a_key_counts_once_whatever_its_copies_say_and_missing_keys_are_never_kn
     append_new(batch.limit(0), 2, table, ["k"], "day")
     got = [(r.k, r.batch) for r in read_appended(spark, table, batch.schema).collect()]
     assert sorted(got, key=str) == [(1, 0), (2, 0), (None, 0), (None, 1)]
+
+
+def test_a_first_load_keeps_ids_given_out_in_order_in_few_files(spark, scratch, monkeypatch):
+    from costsieve.streaming import appends
+    monkeypatch.setattr(appends, "ROWS_PER_TASK", 100)
+    table = os.path.join(scratch, f"ranges-{uuid.uuid4().hex[:6]}")
+    batch = spark.range(2000).selectExpr("id as k", "date_add(date'2026-01-01', int(id div 200)) as day")
+    assert len(appends.append_new(batch, 0, table, ["k"], "day")) == 10
+    written = appends.read_appended(spark, table, batch.schema)
+    assert written.count() == 2000 and len(written.inputFiles()) < 50  # of 200, if every task had rows of every day
